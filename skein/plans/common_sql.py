@@ -41,7 +41,7 @@ CLEAN_WORDS_EXPR = r"""list_filter(
             lower(regexp_replace(regexp_replace(body, '[\p{Z}\p{Cc}]', ' ', 'g'), '[0-9]', '', 'g')),
             '\p{P}', '', 'g'),
         ' '),
-    t -> length(t) >= 4)"""
+    lambda t: length(t) >= 4)"""
 
 # Stop words as matched: trimmed, lower-cased, non-empty, distinct.
 STOP_WORDS_CTE = r"""

@@ -211,7 +211,7 @@ toks AS (
         regexp_split_to_array(
             regexp_replace(regexp_replace(lower(body), '[-—]', ' ', 'g'), '[^\p{L}''`’ \t\n\x0B\f\r]', '', 'g'),
             '[ \t\n\x0B\f\r]+'),
-        t -> t <> '') AS t
+        lambda t: t <> '') AS t
     FROM latest WHERE body IS NOT NULL
 )
 SELECT id, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS token FROM toks
@@ -241,7 +241,7 @@ seqs AS (
         regexp_split_to_array(
             regexp_replace(regexp_replace(lower(body), '[-—]', ' ', 'g'), '[^\p{L}''`’ \t\n\x0B\f\r]', '', 'g'),
             '[ \t\n\x0B\f\r]+'),
-        t -> t <> ''), ' ') AS sequence, copies
+        lambda t: t <> ''), ' ') AS sequence, copies
     FROM bodies
 )
 SELECT day, sequence, CAST(sum(copies) AS BIGINT) AS copies FROM seqs WHERE sequence <> '' GROUP BY day, sequence
