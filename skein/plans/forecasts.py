@@ -230,9 +230,9 @@ def forecast_temperature_quantiles(
 
 # Whole degrees Celsius from a Fahrenheit column ``x``, half to even on the
 # value as written (six decimals).
-_C = "CAST(round_even(((CAST(round({x} * 1000000) AS BIGINT) - 32000000) * 5)::DOUBLE / 9000000, 0) AS INTEGER)"
+CELSIUS_SQL = "CAST(round_even(((CAST(round({x} * 1000000) AS BIGINT) - 32000000) * 5)::DOUBLE / 9000000, 0) AS INTEGER)"
 
-_RECORDS_CTE = r"""
+CURRENT_RECORDS_CTE = r"""
 rec AS (
     SELECT city, fetched_at, latitude, longitude, unnest(hourly.data, recursive := true)
     FROM forecasts
@@ -245,7 +245,7 @@ cur AS (
 
 FORECAST_HOURLY_ROWS_SQL = (
     "WITH "
-    + _RECORDS_CTE
+    + CURRENT_RECORDS_CTE
     + """
 SELECT city, fetched_at, latitude, longitude, time, summary, icon, precipProbability, temperature,
     apparentTemperature, humidity, windSpeed, pressure FROM rec
@@ -254,21 +254,21 @@ SELECT city, fetched_at, latitude, longitude, time, summary, icon, precipProbabi
 
 NORMALIZED_FORECAST_SQL = (
     "WITH "
-    + _RECORDS_CTE
+    + CURRENT_RECORDS_CTE
     + f"""
 SELECT city, fetched_at, to_timestamp(time) AS time, summary, precipProbability * 100 AS precipProbability,
-    {_C.format(x="temperature")} AS temperature, {_C.format(x="apparentTemperature")} AS apparentTemperature,
+    {CELSIUS_SQL.format(x="temperature")} AS temperature, {CELSIUS_SQL.format(x="apparentTemperature")} AS apparentTemperature,
     humidity * 100 AS humidity, windSpeed, pressure FROM rec
 """
 )
 
 FORECAST_HOURLY_UPSERT_SQL = (
     "WITH "
-    + _RECORDS_CTE
+    + CURRENT_RECORDS_CTE
     + f"""
 SELECT tcity AS city, to_timestamp(time) AS time, fetched_at, latitude, longitude, summary,
     precipProbability * 100 AS precipProbability,
-    {_C.format(x="temperature")} AS temperature, {_C.format(x="apparentTemperature")} AS apparentTemperature,
+    {CELSIUS_SQL.format(x="temperature")} AS temperature, {CELSIUS_SQL.format(x="apparentTemperature")} AS apparentTemperature,
     humidity * 100 AS humidity, windSpeed, pressure FROM cur
 """
 )
@@ -301,7 +301,7 @@ r AS (SELECT city, unnest(hourly.data, recursive := true) FROM lf)
     + f"""
 SELECT c.city, l.latitude, l.longitude, to_timestamp(r.time) AS time, r.summary,
     r.precipProbability * 100 AS precipProbability,
-    {_C.format(x="r.temperature")} AS temperature, {_C.format(x="r.apparentTemperature")} AS apparentTemperature,
+    {CELSIUS_SQL.format(x="r.temperature")} AS temperature, {CELSIUS_SQL.format(x="r.apparentTemperature")} AS apparentTemperature,
     r.humidity * 100 AS humidity, r.windSpeed, r.pressure
 FROM cit c JOIN loc l USING (city) JOIN r USING (city)
 """
@@ -309,10 +309,10 @@ FROM cit c JOIN loc l USING (city) JOIN r USING (city)
 
 FORECAST_METRIC_SERIES_SQL = (
     "WITH "
-    + _RECORDS_CTE
+    + CURRENT_RECORDS_CTE
     + f""",
 w AS (
-    SELECT tcity AS city, to_timestamp(time) AS time, CAST({_C.format(x="temperature")} AS DOUBLE) AS temperature,
+    SELECT tcity AS city, to_timestamp(time) AS time, CAST({CELSIUS_SQL.format(x="temperature")} AS DOUBLE) AS temperature,
         precipProbability * 100 AS precipProbability, humidity * 100 AS humidity, windSpeed, pressure FROM cur
 )
 SELECT city, time, metric, value FROM (
@@ -323,7 +323,7 @@ SELECT city, time, metric, value FROM (
 
 FORECAST_METRIC_RANGES_SQL = (
     "WITH "
-    + _RECORDS_CTE
+    + CURRENT_RECORDS_CTE
     + """,
 w AS (
     SELECT tcity AS city, precipProbability * 100 AS precipProbability, humidity * 100 AS humidity, windSpeed, pressure
@@ -342,10 +342,10 @@ FROM l GROUP BY city, metric
 
 DAILY_FORECAST_EXTREMES_SQL = (
     "WITH "
-    + _RECORDS_CTE
+    + CURRENT_RECORDS_CTE
     + f"""
 SELECT tcity AS city, DATE '1970-01-01' + CAST(floor(time / 86400) AS INTEGER) AS day,
-    min({_C.format(x="temperature")}) AS min_temp, max({_C.format(x="temperature")}) AS max_temp,
+    min({CELSIUS_SQL.format(x="temperature")}) AS min_temp, max({CELSIUS_SQL.format(x="temperature")}) AS max_temp,
     max(precipProbability * 100) AS max_precip, CAST(count(*) AS BIGINT) AS hours
 FROM cur GROUP BY 1, 2
 """
