@@ -1,0 +1,98 @@
+"""Mergeable frequency summaries (Misra-Gries) for approximate top-k per group.
+
+Each task keeps at most ``k`` counters per group: counts from each Arrow batch
+are added to its counters, and whenever a group holds more than ``k`` the
+(k+1)-th largest count is subtracted from all and non-positive counters are
+dropped. Task summaries are then summed per (group, item) and reduced the
+same way. Every estimate is an undercount by at most ``N / (k + 1)``, where N
+is the group's total weight, and every item heavier than that keeps a
+counter. Memory per task is O(k) per group, whatever the number of distinct
+items, so a group holding a third of the rows costs the same as any other.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from skein.functions.python_tasks import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction of one group's counters to at most ``k``."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summaries(group: str, item: str, weight: str | None, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict[object, pd.Series] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            w = pdf[weight] if weight else pd.Series(1, index=pdf.index)
+            sums = w.groupby([pdf[group], pdf[item]]).sum()
+            for g, part in sums.groupby(level=0):
+                part = part.droplevel(0)
+                prev = state.get(g)
+                merged = part if prev is None else prev.add(part, fill_value=0)
+                state[g] = _reduce(merged, k)
+        for g, counts in state.items():
+            if len(counts):
+                yield pd.DataFrame(
+                    {group: [g] * len(counts), item: counts.index.to_list(), "count": counts.to_numpy()}
+                )
+
+    return run
+
+
+def heavy_hitters(
+    df: DataFrame, group: str, item: str, k: int = 2000, weight: str | None = None
+) -> DataFrame:
+    """(group, item, count_est) Misra-Gries counters, at most ``k`` per group.
+
+    ``count_est`` undercounts the exact weight by at most N / (k + 1), N being
+    the group's total weight.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    schema = T.StructType(
+        [
+            T.StructField(group, fields[group]),
+            T.StructField(item, fields[item]),
+            T.StructField("count", T.LongType()),
+        ]
+    )
+    cols = [group, item] + ([weight] if weight else [])
+    local = df.select(*cols).where(F.col(item).isNotNull()).mapInPandas(_summaries(group, item, weight, k), schema)
+    merged = local.groupBy(group, item).agg(F.sum("count").alias("count"))
+    # Merge step of the summary: subtract each group's (k+1)-th largest
+    # counter. The window holds at most k counters per task per group.
+    w = Window.partitionBy(group).orderBy(F.desc("count"))
+    ranked = merged.withColumn("_r", F.row_number().over(w))
+    cut = (
+        ranked.where(F.col("_r") == k + 1)
+        .select(group, F.col("count").alias("_cut"))
+    )
+    return (
+        ranked.join(cut, group, "left")
+        .select(group, item, (F.col("count") - F.coalesce("_cut", F.lit(0))).alias("count_est"))
+        .where(F.col("count_est") > 0)
+    )
+
+
+def top_estimates(
+    summary: DataFrame, group: str, item: str, n: int, rank: str = "rank"
+) -> DataFrame:
+    """The ``n`` largest estimates per group, ranked by estimate descending, ties by item."""
+    w = Window.partitionBy(group).orderBy(F.desc("count_est"), F.asc(item))
+    return summary.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= n)

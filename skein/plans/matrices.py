@@ -8,11 +8,14 @@ rows, and product requests are checked before they are served.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skein.functions.python_tasks import ship_by_value
 from skein.operators.matrix import (
     cells_to_rows,
     dense_cells,
@@ -26,6 +29,8 @@ from skein.operators.matrix import (
 from skein.session import checkpoint_dir
 from skein.sources.tables import read_table
 
+ship_by_value(sys.modules[__name__])
+
 # Largest Gram-matrix side solved with one dense eigen-decomposition per
 # matrix (1024 x 1024 doubles is 8 MB); larger matrices use power iteration.
 MAX_DENSE_EIGEN_DIM = 1024
@@ -266,23 +271,25 @@ def _oriented(cells: DataFrame, shapes: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def power_iteration_norms(
-    b: DataFrame, dims: DataFrame, tol: float = 1e-13, max_iter: int = 2000, checkpoint_every: int = 10
+    b: DataFrame, dims: DataFrame, tol: float = 1e-13, max_iter: int = 3000, check_every: int = 5
 ) -> DataFrame:
     """Largest singular value of each matrix in ``b`` (cells) by power iteration on B-transpose B.
 
-    Each pass is two sparse matrix-vector products (joins and sums). The loop
-    stops when the Rayleigh quotient of every matrix changes by less than
-    ``tol`` relative; the vectors are checkpointed to the session's
-    checkpoint folder every few passes so the lineage stays short.
+    Each pass is two sparse matrix-vector products (joins and sums). The
+    operand is checkpointed once, and the vector at every convergence check,
+    to the session's checkpoint folder, so plans stay small and a lost
+    executor only costs the passes since the last check. The loop stops when
+    every matrix's Rayleigh quotient changes by at most ``tol`` (relative)
+    between checks.
     """
-    spark = b.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(b.sparkSession)
+    b = b.checkpoint(eager=True)
     # Start vector with distinct positive components, so it is not orthogonal
     # to the top singular vector for structured matrices.
     v = dims.select("matrix_id", F.explode(F.sequence(F.lit(1), F.col("dim"))).alias("j")).select(
         "matrix_id", "j", (F.lit(1.0) + F.col("j") * F.lit(1e-3)).alias("x")
     )
-    v = _normalize(v)
+    v = _normalize(v).checkpoint(eager=True)
     prev = None
     est = None
     for it in range(1, max_iter + 1):
@@ -296,11 +303,10 @@ def power_iteration_norms(
             .groupBy("matrix_id", F.col("col").alias("j"))
             .agg(F.sum(F.col("val") * F.col("y")).alias("x"))
         )
-        est = u.groupBy("matrix_id").agg(F.sum(F.col("x") * F.col("x")).alias("eig"))
         v = _normalize(w)
-        if it % checkpoint_every == 0:
+        if it % check_every == 0:
             v = v.checkpoint(eager=True)
-            est = est.checkpoint(eager=True)
+            est = u.groupBy("matrix_id").agg(F.sum(F.col("x") * F.col("x")).alias("eig")).checkpoint(eager=True)
             if prev is not None:
                 change = (
                     est.join(prev.withColumnRenamed("eig", "_prev"), "matrix_id", "full")
