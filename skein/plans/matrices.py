@@ -72,6 +72,24 @@ def valid_dense(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return shapes, kept
 
 
+def validated_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(shapes of every matrix with validity, non-zero cells of the valid ones).
+
+    Both results come from one validation plan, so a job that needs the
+    request status and the cells validates each matrix once.
+    """
+    matrices, entries, rows = _tables(spark, data_dir)
+    shapes = valid_shapes(matrices, entries, rows)
+    valid = shapes.where("is_valid")
+    sparse_cells = entries.join(
+        valid.where(F.col("layout") == "sparse").select("matrix_id"), "matrix_id", "left_semi"
+    ).select("matrix_id", "row", "col", "val")
+    dense_kept = rows.join(
+        valid.where(F.col("layout") == "dense").select("matrix_id"), "matrix_id", "left_semi"
+    )
+    return shapes, sparse_cells.unionByName(dense_cells(dense_kept, ["matrix_id"]))
+
+
 def sparse_matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored sparse matrix: entry count, each kind of violation and validity."""
     matrices, entries, _ = _tables(spark, data_dir)
@@ -128,11 +146,11 @@ def complete_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_status(spark: SparkSession, data_dir: str, shapes: DataFrame | None = None) -> DataFrame:
     """Each distinct request with both matrices' shapes, its status and result layout."""
-    matrices, entries, rows = _tables(spark, data_dir)
     requests = read_table(spark, data_dir, "matmul_requests").dropDuplicates(["request_id"])
-    shapes = valid_shapes(matrices, entries, rows)
+    if shapes is None:
+        shapes, _ = validated_matrices(spark, data_dir)
 
     def side(prefix: str) -> DataFrame:
         return shapes.select(
@@ -166,23 +184,16 @@ def matmul_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_status(spark, data_dir).select("request_id", "status", "result_layout")
 
 
-def _matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-zero cells of every valid matrix of either layout: (matrix_id, row, col, val)."""
-    _, sparse_cells = valid_sparse(spark, data_dir)
-    _, rows = valid_dense(spark, data_dir)
-    return sparse_cells.unionByName(dense_cells(rows, ["matrix_id"]))
-
-
 def product_cells(
     spark: SparkSession, data_dir: str, left_layout: str | None = None, right_layout: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """(ok requests, non-zero product cells) for ok requests with the given layouts."""
-    ok = request_status(spark, data_dir).where(F.col("status") == "ok")
+    shapes, cells = validated_matrices(spark, data_dir)
+    ok = request_status(spark, data_dir, shapes).where(F.col("status") == "ok")
     if left_layout is not None:
         ok = ok.where(F.col("left_layout") == left_layout)
     if right_layout is not None:
         ok = ok.where(F.col("right_layout") == right_layout)
-    cells = _matrix_cells(spark, data_dir)
     left = ok.select("request_id", F.col("left_id").alias("matrix_id")).join(cells, "matrix_id")
     right = ok.select("request_id", F.col("right_id").alias("matrix_id")).join(cells, "matrix_id")
     product = multiply_cells(left.drop("matrix_id"), right.drop("matrix_id"), ["request_id"])
