@@ -48,11 +48,11 @@ def rank_chart(comments: DataFrame, n: int = 25) -> DataFrame:
     with_prev = previous_period_best_rank(
         ranked, "month", "subreddit", current=top_n_per_period(ranked, n)
     )
-    # One row: the earliest month, which is left out of the chart.
-    first = ranked.agg(F.min("month").alias("_first"))
+    # The earliest month is left out of the chart: a scalar subquery, run once.
+    first = ranked.agg(F.min("month")).scalar()
     comment, change = movement("rank", "prev_rank")
     return (
-        with_prev.join(F.broadcast(first), F.col("month") > F.col("_first"), "inner")
+        with_prev.where(F.col("month") > first)
         .select(
             "month",
             "rank",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +12,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
     folder). Jobs that keep state between runs or cut long lineages need it;
-    a machine-local temporary folder would be lost with its executor.
+    on a cluster a machine-local folder would be lost with its executor, so
+    an unset value is an error there. Only a local-mode session, which runs
+    on one machine, falls back to a new scratch folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (e.g. on HDFS or S3)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder (e.g. on HDFS or S3)"
+            )
+        # A local session runs on one machine, so a fresh folder there is shared
+        # by every task of the session.
+        path = tempfile.mkdtemp(prefix="skein-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
