@@ -214,20 +214,52 @@ def row_major_positions(cells: DataFrame, keys: Sequence[str], name: str = "pos"
 
 
 def multiply_cells(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], drop_zeros: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    drop_zeros: bool = True,
+    work_per_task: int = 4_000_000,
+    max_salt: int = 256,
 ) -> DataFrame:
     """Product of cell tables: left (keys, row, col, val) times right (keys, row, col, val).
 
     Joins on (keys, inner index) and sums the partial products per output
     cell. Cells that sum to zero are dropped, including floating-point
     cancellations far below the magnitudes of their terms.
+
+    An inner index shared by many cells on both sides (say a column filled
+    in every row) makes left count x right count partial products under one
+    join key. Such keys are salted: their left cells are spread over up to
+    ``max_salt`` buckets and their right cells copied to each bucket, so each
+    task does at most about ``work_per_task`` multiplications for them.
     """
     keys = list(keys)
     a = left.select(*keys, F.col("row").alias("_i"), F.col("col").alias("_k"), F.col("val").alias("_a"))
     b = right.select(*keys, F.col("row").alias("_k"), F.col("col").alias("_j"), F.col("val").alias("_b"))
+    inner = [*keys, "_k"]
+    left_n = a.groupBy(*inner).agg(F.count(F.lit(1)).alias("_nl"))
+    right_n = b.groupBy(*inner).agg(F.count(F.lit(1)).alias("_nr"))
+    work = F.col("_nl") * F.col("_nr")
+    heavy = (
+        left_n.join(right_n, inner)
+        .where(work > work_per_task)
+        .select(*inner, F.least(F.ceil(work / work_per_task), F.lit(max_salt)).cast("int").alias("_salts"))
+    )
+    a = a.join(heavy, inner, "left").withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("_i"), F.col("_salts"))).cast("int"),
+    ).drop("_salts")
+    b = b.join(heavy, inner, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("_salts") - 1)
+            )
+        ),
+    ).drop("_salts")
     term = F.col("_a") * F.col("_b")
     summed = (
-        a.join(b, [*keys, "_k"])
+        a.join(b, [*inner, "_salt"])
         .groupBy(*keys, "_i", "_j")
         .agg(F.sum(term).alias("val"), F.sum(F.abs(term)).alias("_mag"))
     )

@@ -229,3 +229,26 @@ def test_complete_cells_count(spark, example_dir):
     per = {r["matrix_id"]: r["count"] for r in cells.groupBy("matrix_id").count().collect()}
     assert per == {1: 20, 2: 20, 12: 9}
     assert cells.where(F.col("val") != 0).count() == 16
+
+
+def test_salted_product_of_a_hot_inner_index(spark):
+    from skein.operators.matrix import multiply_cells
+
+    # Column 1 of the left matrix is filled in every row, and row 1 of the
+    # right matrix in every column: one inner index carries 60 x 40 products.
+    rng = np.random.default_rng(11)
+    a = random_sparse(rng, 60, 5, 0.3)
+    a[:, 0] = rng.integers(1, 5, size=60)
+    b = random_sparse(rng, 5, 40, 0.3)
+    b[0, :] = rng.integers(1, 5, size=40)
+
+    def cells(m):
+        return [(1, r + 1, c + 1, float(m[r, c])) for r in range(m.shape[0]) for c in range(m.shape[1]) if m[r, c]]
+
+    schema = "k long, row int, col int, val double"
+    left, right = spark.createDataFrame(cells(a), schema), spark.createDataFrame(cells(b), schema)
+    out = multiply_cells(left, right, ["k"], work_per_task=100, max_salt=8).collect()
+    got = np.zeros((60, 40))
+    for r in out:
+        got[r["row"] - 1, r["col"] - 1] = r["val"]
+    assert np.array_equal(got, a @ b)
