@@ -34,6 +34,10 @@ def sparse_validation(matrices: DataFrame, entries: DataFrame) -> DataFrame:
     Rules: a positive shape; values finite and non-zero; indices within the
     shape; one entry per cell; and, in ``pos`` order, each cell strictly after
     the previous one in row-major order. A matrix without entries is valid.
+
+    Entries are aggregated once per cell (spreading a large matrix over all
+    tasks) and the cell counts rolled up per matrix; the ordering check joins
+    each entry to the one at ``pos - 1``.
     """
     sparse = matrices.where(F.col("layout") == "sparse").select("matrix_id", "nrow", "ncol")
     e = entries.join(sparse, "matrix_id").select("matrix_id", "pos", "row", "col", "val", "nrow", "ncol")
@@ -44,37 +48,25 @@ def sparse_validation(matrices: DataFrame, entries: DataFrame) -> DataFrame:
         | (F.coalesce(F.col("nrow") >= 1, F.lit(False)) & (F.col("row") > F.col("nrow")))
         | (F.coalesce(F.col("ncol") >= 1, F.lit(False)) & (F.col("col") > F.col("ncol")))
     )
-    per_entry = e.groupBy("matrix_id").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_if(out_of_bounds).alias("out_of_bounds"),
-        F.count_if(F.col("val") == 0).alias("zeros"),
-        F.count_if(~is_finite(F.col("val"))).alias("nonfinite"),
-    )
-    duplicates = (
-        e.groupBy("matrix_id", "row", "col")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("matrix_id")
-        .agg(F.sum(F.col("_n") - 1).alias("duplicates"))
+    per_cell = e.groupBy("matrix_id", "row", "col").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(out_of_bounds).alias("_oob"),
+        F.count_if(F.col("val") == 0).alias("_zeros"),
+        F.count_if(~is_finite(F.col("val"))).alias("_nonfinite"),
+        F.min("pos").alias("_min_pos"),
+        F.max("pos").alias("_max_pos"),
     )
-    unordered = (
-        previous_in_order(e.select("matrix_id", "pos", "row", "col"), "matrix_id", "pos")
-        .where(
-            F.col("_prev_row").isNotNull()
-            & ~(
-                (F.col("row") > F.col("_prev_row"))
-                | ((F.col("row") == F.col("_prev_row")) & (F.col("col") > F.col("_prev_col")))
-            )
-        )
-        .groupBy("matrix_id")
-        .agg(F.count(F.lit(1)).alias("unordered"))
+    per_matrix = per_cell.groupBy("matrix_id").agg(
+        F.sum("_n").alias("entries"),
+        F.sum("_oob").alias("out_of_bounds"),
+        F.sum("_zeros").alias("zeros"),
+        F.sum("_nonfinite").alias("nonfinite"),
+        F.sum(F.col("_n") - 1).alias("duplicates"),
+        ((F.max("_max_pos") - F.min("_min_pos") + 1) == F.sum("_n")).alias("_contiguous"),
     )
+    unordered = unordered_entries(e.select("matrix_id", "pos", "row", "col"), per_matrix)
     counts = ["entries", "out_of_bounds", "zeros", "nonfinite", "duplicates", "unordered"]
-    report = (
-        sparse.join(per_entry, "matrix_id", "left")
-        .join(duplicates, "matrix_id", "left")
-        .join(unordered, "matrix_id", "left")
-    )
+    report = sparse.join(per_matrix, "matrix_id", "left").join(unordered, "matrix_id", "left")
     bad_shape = (
         F.col("nrow").isNull() | F.col("ncol").isNull() | (F.col("nrow") < 1) | (F.col("ncol") < 1)
     )
@@ -91,34 +83,51 @@ def sparse_validation(matrices: DataFrame, entries: DataFrame) -> DataFrame:
     return report.withColumn("is_valid", valid)
 
 
-def previous_in_order(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Attach ``_prev_row``/``_prev_col`` of the preceding row by ``order`` within ``key``.
+def _not_after(row: Column, col: Column, prev_row: Column, prev_col: Column) -> Column:
+    """True when (row, col) is not strictly after (prev_row, prev_col) in row-major order."""
+    return ~((row > prev_row) | ((row == prev_row) & (col > prev_col)))
+
 
-    ``order`` is unique within a key. When a key's positions are contiguous
-    (the usual case) the predecessor is found by an equi-join on
-    ``order - 1``, which spreads even a very large matrix over all tasks.
-    Keys with gaps fall back to a ``lag`` window over that key alone.
+def unordered_entries(e: DataFrame, per_matrix: DataFrame) -> DataFrame:
+    """(matrix_id, unordered): entries not strictly after their predecessor in ``pos`` order.
+
+    ``pos`` is unique within a matrix. For matrices whose positions are
+    contiguous (``per_matrix._contiguous``) the predecessor is found by an
+    equi-join on ``pos - 1``, which spreads even a very large matrix over all
+    tasks. Matrices with gaps fall back to a ``lag`` window over that matrix.
     """
-    spans = df.groupBy(key).agg(
-        ((F.max(order) - F.min(order) + 1) == F.count(F.lit(1))).alias("_contiguous")
-    )
-    tagged = df.join(spans, key)
-    dense = tagged.where(F.col("_contiguous")).drop("_contiguous")
-    gapped = tagged.where(~F.col("_contiguous")).drop("_contiguous")
-    prev = dense.select(
-        key,
-        (F.col(order) + 1).alias(order),
+    prev = e.select(
+        "matrix_id",
+        (F.col("pos") + 1).alias("pos"),
         F.col("row").alias("_prev_row"),
         F.col("col").alias("_prev_col"),
     )
-    by_join = dense.join(prev, [key, order], "left")
-    w = Window.partitionBy(key).orderBy(order)
-    by_window = gapped.select(
-        *gapped.columns,
-        F.lag("row").over(w).alias("_prev_row"),
-        F.lag("col").over(w).alias("_prev_col"),
+    by_join = (
+        e.join(prev, ["matrix_id", "pos"])
+        .where(_not_after(F.col("row"), F.col("col"), F.col("_prev_row"), F.col("_prev_col")))
+        .groupBy("matrix_id")
+        .agg(F.count(F.lit(1)).alias("_by_join"))
+    )
+    gapped = per_matrix.where(~F.col("_contiguous")).select("matrix_id")
+    w = Window.partitionBy("matrix_id").orderBy("pos")
+    by_window = (
+        e.join(gapped, "matrix_id", "left_semi")
+        .select("row", "col", "matrix_id", F.lag("row").over(w).alias("pr"), F.lag("col").over(w).alias("pc"))
+        .where(F.col("pr").isNotNull() & _not_after(F.col("row"), F.col("col"), F.col("pr"), F.col("pc")))
+        .groupBy("matrix_id")
+        .agg(F.count(F.lit(1)).alias("_by_window"))
+    )
+    return (
+        per_matrix.select("matrix_id", "_contiguous")
+        .join(by_join, "matrix_id", "left")
+        .join(by_window, "matrix_id", "left")
+        .select(
+            "matrix_id",
+            F.when(F.col("_contiguous"), F.coalesce("_by_join", F.lit(0)))
+            .otherwise(F.coalesce("_by_window", F.lit(0)))
+            .alias("unordered"),
+        )
     )
-    return by_join.unionByName(by_window)
 
 
 def dense_validation(matrices: DataFrame, rows: DataFrame) -> DataFrame:

@@ -75,11 +75,13 @@ def valid_dense(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def validated_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(shapes of every matrix with validity, non-zero cells of the valid ones).
 
-    Both results come from one validation plan, so a job that needs the
-    request status and the cells validates each matrix once.
+    The validation result (one row per matrix) is checkpointed, so the
+    request status, the cells and the product's skew check all read it
+    instead of validating each matrix again.
     """
+    checkpoint_dir(spark)
     matrices, entries, rows = _tables(spark, data_dir)
-    shapes = valid_shapes(matrices, entries, rows)
+    shapes = valid_shapes(matrices, entries, rows).checkpoint(eager=True)
     valid = shapes.where("is_valid")
     sparse_cells = entries.join(
         valid.where(F.col("layout") == "sparse").select("matrix_id"), "matrix_id", "left_semi"

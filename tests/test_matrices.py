@@ -252,3 +252,18 @@ def test_salted_product_of_a_hot_inner_index(spark):
     for r in out:
         got[r["row"] - 1, r["col"] - 1] = r["val"]
     assert np.array_equal(got, a @ b)
+
+
+def test_ordering_check_with_gaps_in_positions(spark):
+    mats = [(1, "sparse", 3, 3, NOW), (2, "sparse", 3, 3, NOW), (3, "sparse", 3, 3, NOW)]
+    entries = [
+        # Ordered, positions with gaps.
+        (1, 2, 1, 1, 1.0), (1, 5, 2, 2, 2.0), (1, 9, 3, 3, 3.0),
+        # Gaps and one step backwards.
+        (2, 1, 1, 2, 1.0), (2, 4, 1, 1, 2.0), (2, 6, 3, 3, 3.0),
+        # Contiguous and ordered.
+        (3, 1, 1, 1, 1.0), (3, 2, 1, 3, 2.0), (3, 3, 2, 1, 3.0),
+    ]
+    data = write_tables(spark, {"matrices": mats, "matrix_entries": entries, "dense_rows": []})
+    rep = {r["matrix_id"]: (r["unordered"], r["is_valid"]) for r in matrices.sparse_matrix_validation(spark, data).collect()}
+    assert rep == {1: (0, True), 2: (1, False), 3: (0, True)}
