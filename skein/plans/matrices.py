@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
+from skein.operators.blocks import multiply_dense_blocks
 from skein.operators.matrix import (
+    CANCELLATION_TOLERANCE,
     cells_to_rows,
     dense_cells,
     dense_validation,
@@ -72,8 +74,8 @@ def valid_dense(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return shapes, kept
 
 
-def validated_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(shapes of every matrix with validity, non-zero cells of the valid ones).
+def validated_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(shapes of every matrix with validity, non-zero cells of the valid ones, valid dense rows).
 
     The validation result (one row per matrix) is checkpointed, so the
     request status, the cells and the product's skew check all read it
@@ -89,7 +91,7 @@ def validated_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     dense_kept = rows.join(
         valid.where(F.col("layout") == "dense").select("matrix_id"), "matrix_id", "left_semi"
     )
-    return shapes, sparse_cells.unionByName(dense_cells(dense_kept, ["matrix_id"]))
+    return shapes, sparse_cells.unionByName(dense_cells(dense_kept, ["matrix_id"])), dense_kept
 
 
 def sparse_matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +154,7 @@ def request_status(spark: SparkSession, data_dir: str, shapes: DataFrame | None
     """Each distinct request with both matrices' shapes, its status and result layout."""
     requests = read_table(spark, data_dir, "matmul_requests").dropDuplicates(["request_id"])
     if shapes is None:
-        shapes, _ = validated_matrices(spark, data_dir)
+        shapes, _, _ = validated_matrices(spark, data_dir)
 
     def side(prefix: str) -> DataFrame:
         return shapes.select(
@@ -189,17 +191,43 @@ def matmul_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_cells(
     spark: SparkSession, data_dir: str, left_layout: str | None = None, right_layout: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """(ok requests, non-zero product cells) for ok requests with the given layouts."""
-    shapes, cells = validated_matrices(spark, data_dir)
+    """(ok requests, non-zero product cells) for ok requests with the given layouts.
+
+    Dense x dense pairs go through the block product; every pair with a
+    sparse side joins non-zero cells on the inner index.
+    """
+    shapes, cells, dense_rows = validated_matrices(spark, data_dir)
     ok = request_status(spark, data_dir, shapes).where(F.col("status") == "ok")
     if left_layout is not None:
         ok = ok.where(F.col("left_layout") == left_layout)
     if right_layout is not None:
         ok = ok.where(F.col("right_layout") == right_layout)
-    left = ok.select("request_id", F.col("left_id").alias("matrix_id")).join(cells, "matrix_id")
-    right = ok.select("request_id", F.col("right_id").alias("matrix_id")).join(cells, "matrix_id")
+    both_dense = (F.col("left_layout") == "dense") & (F.col("right_layout") == "dense")
+    by_cells = ok.where(~both_dense)
+    left = by_cells.select("request_id", F.col("left_id").alias("matrix_id")).join(cells, "matrix_id")
+    right = by_cells.select("request_id", F.col("right_id").alias("matrix_id")).join(cells, "matrix_id")
     product = multiply_cells(left.drop("matrix_id"), right.drop("matrix_id"), ["request_id"])
-    return ok, product
+    blocks = dense_block_product(ok.where(both_dense), dense_rows)
+    block_cells = blocks.select(
+        "request_id", "row", F.posexplode(F.arrays_zip("values", "magnitudes")).alias("_p", "_v")
+    ).select(
+        "request_id",
+        "row",
+        (F.col("_p") + 1).cast("int").alias("col"),
+        F.col("_v.values").alias("val"),
+        F.col("_v.magnitudes").alias("_mag"),
+    )
+    block_cells = block_cells.where(
+        F.abs(F.col("val")) > F.col("_mag") * CANCELLATION_TOLERANCE
+    ).drop("_mag")
+    return ok, product.unionByName(block_cells)
+
+
+def dense_block_product(ok: DataFrame, dense_rows: DataFrame) -> DataFrame:
+    """Block product of the dense x dense requests in ``ok``: (request_id, row, values, magnitudes)."""
+    left = ok.select("request_id", F.col("left_id").alias("matrix_id")).join(dense_rows, "matrix_id")
+    right = ok.select("request_id", F.col("right_id").alias("matrix_id")).join(dense_rows, "matrix_id")
+    return multiply_dense_blocks(left.drop("matrix_id"), right.drop("matrix_id"), ["request_id"])
 
 
 def matrix_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,8 +251,12 @@ def _dense_product(spark: SparkSession, data_dir: str, left: str, right: str) ->
 
 
 def dense_dense_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense x dense requests as dense result rows."""
-    return _dense_product(spark, data_dir, "dense", "dense")
+    """Dense x dense requests as dense result rows, by block product."""
+    shapes, _, dense_rows = validated_matrices(spark, data_dir)
+    ok = request_status(spark, data_dir, shapes).where(
+        (F.col("status") == "ok") & (F.col("left_layout") == "dense") & (F.col("right_layout") == "dense")
+    )
+    return dense_block_product(ok, dense_rows).select("request_id", "row", "values")
 
 
 def dense_sparse_product(spark: SparkSession, data_dir: str) -> DataFrame:

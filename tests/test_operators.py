@@ -77,3 +77,22 @@ def test_latest_by_key_keeps_newest_and_collapses_copies(spark):
     df = spark.createDataFrame(rows, "id string, v long, text string")
     got = {r["id"]: (r["v"], r["text"]) for r in latest_by_key(df, ["id"], "v").collect()}
     assert got == {"a": (3, "new"), "b": (2, "only")}
+
+
+def test_block_product_with_ragged_tiles(spark):
+    from skein.operators.blocks import multiply_dense_blocks
+
+    rng = np.random.default_rng(5)
+    mats = {1: (rng.normal(size=(7, 10)), rng.normal(size=(10, 5))), 2: (rng.normal(size=(3, 3)), rng.normal(size=(3, 9)))}
+    left = [(k, i + 1, [float(x) for x in a[i]]) for k, (a, _) in mats.items() for i in range(a.shape[0])]
+    right = [(k, i + 1, [float(x) for x in b[i]]) for k, (_, b) in mats.items() for i in range(b.shape[0])]
+    schema = "k long, row int, values array<double>"
+    out = multiply_dense_blocks(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), ["k"], block=4)
+    got = {}
+    for r in out.collect():
+        got.setdefault(r["k"], {})[r["row"]] = (r["values"], r["magnitudes"])
+    for k, (a, b) in mats.items():
+        prod = np.array([got[k][i][0] for i in range(1, a.shape[0] + 1)])
+        mag = np.array([got[k][i][1] for i in range(1, a.shape[0] + 1)])
+        assert np.allclose(prod, a @ b, rtol=1e-12, atol=1e-12)
+        assert np.allclose(mag, np.abs(a) @ np.abs(b), rtol=1e-12)
