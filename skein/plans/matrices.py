@@ -33,6 +33,11 @@ from skein.sources.tables import read_table
 
 ship_by_value(sys.modules[__name__])
 
+# Dense x dense requests with more multiply-adds than this (left nrow x
+# inner size x right ncol) use block tiles; smaller ones the cell join,
+# whose fixed cost is lower.
+BLOCK_PRODUCT_WORK = 1 << 26
+
 # Largest Gram-matrix side solved with one dense eigen-decomposition per
 # matrix (1024 x 1024 doubles is 8 MB); larger matrices use power iteration.
 MAX_DENSE_EIGEN_DIM = 1024
@@ -189,12 +194,17 @@ def matmul_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_cells(
-    spark: SparkSession, data_dir: str, left_layout: str | None = None, right_layout: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    left_layout: str | None = None,
+    right_layout: str | None = None,
+    block_work: int = BLOCK_PRODUCT_WORK,
 ) -> tuple[DataFrame, DataFrame]:
     """(ok requests, non-zero product cells) for ok requests with the given layouts.
 
-    Dense x dense pairs go through the block product; every pair with a
-    sparse side joins non-zero cells on the inner index.
+    Large dense x dense pairs (more than ``block_work`` multiply-adds) go
+    through the block product; every other pair joins non-zero cells on the
+    inner index.
     """
     shapes, cells, dense_rows = validated_matrices(spark, data_dir)
     ok = request_status(spark, data_dir, shapes).where(F.col("status") == "ok")
@@ -202,12 +212,15 @@ def product_cells(
         ok = ok.where(F.col("left_layout") == left_layout)
     if right_layout is not None:
         ok = ok.where(F.col("right_layout") == right_layout)
-    both_dense = (F.col("left_layout") == "dense") & (F.col("right_layout") == "dense")
-    by_cells = ok.where(~both_dense)
+    work = F.col("left_nrow").cast("long") * F.col("left_ncol") * F.col("right_ncol")
+    by_blocks = (F.col("left_layout") == "dense") & (F.col("right_layout") == "dense") & (work > block_work)
+    by_cells = ok.where(~by_blocks)
     left = by_cells.select("request_id", F.col("left_id").alias("matrix_id")).join(cells, "matrix_id")
     right = by_cells.select("request_id", F.col("right_id").alias("matrix_id")).join(cells, "matrix_id")
     product = multiply_cells(left.drop("matrix_id"), right.drop("matrix_id"), ["request_id"])
-    blocks = dense_block_product(ok.where(both_dense), dense_rows)
+    if ok.where(by_blocks).isEmpty():
+        return ok, product
+    blocks = dense_block_product(ok.where(by_blocks), dense_rows)
     block_cells = blocks.select(
         "request_id", "row", F.posexplode(F.arrays_zip("values", "magnitudes")).alias("_p", "_v")
     ).select(
@@ -250,13 +263,11 @@ def _dense_product(spark: SparkSession, data_dir: str, left: str, right: str) ->
     return cells_to_rows(product, shapes, ["request_id"])
 
 
-def dense_dense_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense x dense requests as dense result rows, by block product."""
-    shapes, _, dense_rows = validated_matrices(spark, data_dir)
-    ok = request_status(spark, data_dir, shapes).where(
-        (F.col("status") == "ok") & (F.col("left_layout") == "dense") & (F.col("right_layout") == "dense")
-    )
-    return dense_block_product(ok, dense_rows).select("request_id", "row", "values")
+def dense_dense_product(spark: SparkSession, data_dir: str, block_work: int = BLOCK_PRODUCT_WORK) -> DataFrame:
+    """Dense x dense requests as dense result rows (block tiles for large requests)."""
+    ok, product = product_cells(spark, data_dir, "dense", "dense", block_work)
+    shapes = ok.select("request_id", F.col("left_nrow").alias("nrow"), F.col("right_ncol").alias("ncol"))
+    return cells_to_rows(product, shapes, ["request_id"])
 
 
 def dense_sparse_product(spark: SparkSession, data_dir: str) -> DataFrame:

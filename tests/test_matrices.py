@@ -267,3 +267,9 @@ def test_ordering_check_with_gaps_in_positions(spark):
     data = write_tables(spark, {"matrices": mats, "matrix_entries": entries, "dense_rows": []})
     rep = {r["matrix_id"]: (r["unordered"], r["is_valid"]) for r in matrices.sparse_matrix_validation(spark, data).collect()}
     assert rep == {1: (0, True), 2: (1, False), 3: (0, True)}
+
+
+def test_dense_requests_through_block_tiles(spark, example_dir):
+    by_cells = to_numpy_rows(matrices.dense_dense_product(spark, example_dir).collect(), "request_id", 5)
+    by_blocks = to_numpy_rows(matrices.dense_dense_product(spark, example_dir, block_work=0).collect(), "request_id", 5)
+    assert np.array_equal(by_cells[103], AB) and np.array_equal(by_blocks[103], AB)
