@@ -75,17 +75,16 @@ def heavy_hitters(
     cols = [group, item] + ([weight] if weight else [])
     local = df.select(*cols).where(F.col(item).isNotNull()).mapInPandas(_summaries(group, item, weight, k), schema)
     merged = local.groupBy(group, item).agg(F.sum("count").alias("count"))
-    # Merge step of the summary: subtract each group's (k+1)-th largest
-    # counter. The window holds at most k counters per task per group.
+    # Merge step of the summary: keep each group's k + 1 largest counters
+    # (a per-task group limit runs before the shuffle) and subtract the
+    # (k+1)-th from the others.
     w = Window.partitionBy(group).orderBy(F.desc("count"))
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = (
-        ranked.where(F.col("_r") == k + 1)
-        .select(group, F.col("count").alias("_cut"))
-    )
+    top = merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
+    cut = F.max(F.when(F.col("_r") == k + 1, F.col("count"))).over(Window.partitionBy(group))
     return (
-        ranked.join(cut, group, "left")
-        .select(group, item, (F.col("count") - F.coalesce("_cut", F.lit(0))).alias("count_est"))
+        top.withColumn("_cut", F.coalesce(cut, F.lit(0)))
+        .where(F.col("_r") <= k)
+        .select(group, item, (F.col("count") - F.col("_cut")).alias("count_est"))
         .where(F.col("count_est") > 0)
     )
 
