@@ -44,10 +44,19 @@ def comment_line_stream(spark: SparkSession, source: str, files_per_batch: int =
     )
 
 
+# Batches logged between compactions of the version log.
+COMPACT_EVERY = 20
+
+
 def _newest_per_id(batch: DataFrame) -> DataFrame:
     return latest_comments(batch, [c for c in VERSION_FIELDS if c != "id"])
 
 
+def _latest_versions(logged: DataFrame) -> DataFrame:
+    latest = latest_by_key(logged, ["id"], "retrieved_on", [c for c in VERSION_FIELDS if c != "id"])
+    return latest.select(*VERSION_FIELDS)
+
+
 class CommentVersionStream:
     """The comment version log of one source, under a state folder."""
 
@@ -57,16 +66,16 @@ class CommentVersionStream:
         self.state_dir = state_dir.rstrip("/")
         self.log = BatchLog(f"{self.state_dir}/versions", VERSION_SCHEMA)
 
-    def run(self, files_per_batch: int = 1) -> CommentVersionStream:
+    def run(self, files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> CommentVersionStream:
         stream = comment_line_stream(self.spark, self.source, files_per_batch)
-        run_available(stream, self.log, _newest_per_id, f"{self.state_dir}/checkpoint")
+        last = run_available(stream, self.log, _newest_per_id, f"{self.state_dir}/checkpoint")
+        if last >= 0 and last - self.log.compacted_upto(self.spark) >= compact_every:
+            self.log.compact(self.spark, last, _latest_versions)
         return self
 
     def current(self) -> DataFrame:
         """Current version of each id seen so far, with parsed time and rejection reason."""
-        logged = self.log.read(self.spark).drop("batch_id")
-        latest = latest_by_key(logged, ["id"], "retrieved_on", [c for c in VERSION_FIELDS if c != "id"])
-        return classify_versions(latest.select(*VERSION_FIELDS))
+        return classify_versions(self.log.current(self.spark, _latest_versions))
 
 
 def version_stream(spark: SparkSession, data_dir: str) -> CommentVersionStream:

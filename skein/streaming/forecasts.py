@@ -33,10 +33,21 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
+# Batches logged between compactions of the record log.
+COMPACT_EVERY = 20
+
+
 def _newest_per_hour(batch: DataFrame) -> DataFrame:
     return current_hourly_records(batch)
 
 
+def _latest_records(logged: DataFrame) -> DataFrame:
+    carried = [f.name for f in RECORD_SCHEMA.fields if f.name not in ("city", "time", "fetched_at")]
+    return latest_by_key(logged, ["city", "time"], "fetched_at", carried).select(
+        *[f.name for f in RECORD_SCHEMA.fields]
+    )
+
+
 def forecast_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(FORECAST_SCHEMA)
@@ -52,15 +63,15 @@ class ForecastUpsertStream:
         self.state_dir = state_dir.rstrip("/")
         self.log = BatchLog(f"{self.state_dir}/records", RECORD_SCHEMA)
 
-    def run(self, files_per_batch: int = 1) -> ForecastUpsertStream:
+    def run(self, files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> ForecastUpsertStream:
         stream = forecast_stream(self.spark, self.source, files_per_batch)
-        run_available(stream, self.log, _newest_per_hour, f"{self.state_dir}/checkpoint")
+        last = run_available(stream, self.log, _newest_per_hour, f"{self.state_dir}/checkpoint")
+        if last >= 0 and last - self.log.compacted_upto(self.spark) >= compact_every:
+            self.log.compact(self.spark, last, _latest_records)
         return self
 
     def table(self) -> DataFrame:
-        logged = self.log.read(self.spark).drop("batch_id")
-        carried = [f.name for f in RECORD_SCHEMA.fields if f.name not in ("city", "time", "fetched_at")]
-        return latest_by_key(logged, ["city", "time"], "fetched_at", carried)
+        return self.log.current(self.spark, _latest_records)
 
 
 def streaming_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -46,6 +47,45 @@ class BatchLog:
         except AnalysisException:
             return spark.createDataFrame([], full)
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.path}_compacted"
+
+    def compacted_upto(self, spark: SparkSession) -> int:
+        """Last batch folded into a compaction, or -1."""
+        try:
+            rows = spark.read.schema("upto long").json(f"{self.compacted_path}/_done").collect()
+        except AnalysisException:
+            return -1
+        return max((r.upto for r in rows if r.upto is not None), default=-1)
+
+    def current(self, spark: SparkSession, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``reduce`` over the newest compaction plus the batches logged after it.
+
+        Only folders of later batches are read (partition pruning on
+        ``batch_id``), so reading stays cheap however long the stream runs.
+        """
+        upto = self.compacted_upto(spark)
+        tail = self.read(spark).where(F.col("batch_id") > upto).drop("batch_id")
+        if upto >= 0:
+            base = spark.read.schema(self.schema).parquet(f"{self.compacted_path}/upto={upto}")
+            tail = base.unionByName(tail)
+        return reduce(tail)
+
+    def compact(self, spark: SparkSession, last_batch: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the reduced table up to ``last_batch`` as a new compaction.
+
+        Nothing is deleted; a compaction is used only after its marker is
+        written, so a stop part-way leaves the previous one in force.
+        """
+        if last_batch <= self.compacted_upto(spark):
+            return
+        table = self.current(spark, reduce).select(*[f.name for f in self.schema.fields])
+        table.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={last_batch}")
+        spark.createDataFrame([(last_batch,)], "upto long").write.mode("append").json(
+            f"{self.compacted_path}/_done"
+        )
+
 
 def run_available(
     stream: DataFrame,
@@ -53,10 +93,11 @@ def run_available(
     transform: Callable[[DataFrame], DataFrame],
     checkpoint: str,
     name: str | None = None,
-) -> None:
+) -> int:
     """Process everything the source holds now, in micro-batches, then stop.
 
     Calling it again resumes from the checkpoint and only reads new input.
+    Returns the id of the last batch this run processed, or -1.
     """
     writer = stream.writeStream.foreachBatch(log.writer(transform)).option("checkpointLocation", checkpoint)
     if name:
@@ -65,3 +106,5 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    batches = [p.get("batchId", -1) for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+    return max(batches, default=-1)

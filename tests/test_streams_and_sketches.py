@@ -40,6 +40,23 @@ def test_comment_stream_survives_restart(spark, sf_small):
     assert ingested.count() == ingested.select("id").distinct().count()
 
 
+def test_compacted_log_gives_the_same_table(spark, sf_small):
+    lines = read_comments(spark, sf_small)
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    table = os.path.join(source, "comments.parquet")
+    months = sorted(r.batch_month for r in lines.select("batch_month").distinct().collect())
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    stream = comment_streams.CommentVersionStream(spark, table + "*", state)
+    for i, month in enumerate(months):
+        lines.where(F.col("batch_month") == month).write.mode("append").parquet(table)
+        # Compact after every second batch, so reads mix a compaction and a tail.
+        stream.run(compact_every=2)
+    assert stream.log.compacted_upto(spark) >= 1
+    streamed = comment_streams.community_months(stream.current())
+    batch = communities.community_month_counts(spark, sf_small)
+    assert sorted_rows(streamed.select(*batch.columns)) == sorted_rows(batch)
+
+
 def test_forecast_stream_matches_batch_upsert(spark, odd_dir):
     streamed = forecast_streams.streaming_forecast_upsert(spark, odd_dir)
     batch = forecasts.forecast_hourly_upsert(spark, odd_dir).select(*streamed.columns)
