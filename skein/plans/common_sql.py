@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference queries of the comment jobs.
+"""Shared DuckDB SQL fragments that state what the comment jobs return.
 
-The reference SQL states in plain SQL what each comment query returns; the
+Each statement says in plain SQL what one comment query returns; the
 tests run it in DuckDB over the same tables and compare. These fragments are
 the common first steps: the latest line per comment id and its parsed time.
 """

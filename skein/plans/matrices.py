@@ -416,7 +416,7 @@ def sparse_spectral_norm(
     )
 
 
-# Shared first steps of the matrix reference SQL: validity of every matrix,
+# Shared first steps of the matrix DuckDB SQL: validity of every matrix,
 # the non-zero cells of valid ones and the status of every request.
 _MATRIX_CTE = r"""
 sm AS (SELECT matrix_id, nrow, ncol FROM matrices WHERE layout = 'sparse'),

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with DuckDB SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def test_every_module_has_cases():
 
 @pytest.mark.parametrize("mod,name", CASES + STREAM_CASES, ids=[c[1] for c in CASES + STREAM_CASES])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, mod, name, which):
+def test_matches_duckdb_sql(spark, request, mod, name, which):
     data_dir = request.getfixturevalue(which)
     sql = getattr(mod, name.upper() + "_SQL")
     assert_same(getattr(mod, name)(spark, data_dir), data_dir, sql)
