@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skein.functions.time import calendar_parts, epoch_seconds, to_timestamp, utc_date, utc_time_text
 from skein.operators.versions import dated_comments, latest_comments
 from skein.plans.common_sql import LATEST_TIMED_COMMENTS_CTE
+from skein.plans.ingest import ingest
 from skein.sources.tables import COMMENT_COLUMNS, read_comments
 
 # The three days the vocabulary job looks at.
@@ -22,8 +23,13 @@ VOCABULARY_DAYS = ("2015-02-02", "2015-02-14", "2015-02-27")
 
 
 def comment_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per comment id: its most recently retrieved line, all columns unchanged."""
-    return latest_comments(read_comments(spark, data_dir)).select(*COMMENT_COLUMNS)
+    """One row per comment id: its most recently retrieved line, all columns unchanged.
+
+    The table is the ingest store's versions table: batches are upserted by
+    id (newer ``retrieved_on`` wins) and loading a batch again changes
+    nothing.
+    """
+    return ingest(spark, data_dir).versions().select(*COMMENT_COLUMNS)
 
 
 def comment_time_strings(spark: SparkSession, data_dir: str) -> DataFrame:

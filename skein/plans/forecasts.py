@@ -10,69 +10,27 @@ are compared after trimming white space, so ``London,UK\t`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.time import to_timestamp, utc_date
 from skein.functions.units import fahrenheit_to_celsius, fraction_to_percent, trimmed_key
+from skein.operators.forecast import (
+    RECORD_FIELDS,
+    current_hourly_records,
+    display_units,
+    explode_hourly,
+    latest_locations,
+)
 from skein.operators.versions import latest_by_key
-from skein.sources.tables import HOURLY_RECORD_SCHEMA, read_table
-
-RECORD_FIELDS = [f.name for f in HOURLY_RECORD_SCHEMA.fields]
+from skein.plans.common_sql import CELSIUS_SQL, CURRENT_RECORDS_CTE
+from skein.sources.tables import read_table
+from skein.streaming.forecasts import forecast_upsert_table
 
 # Display-unit metrics of the current-forecast series, in chart order.
 SERIES_METRICS = ["temperature", "precipProbability", "humidity", "windSpeed", "pressure"]
 
 
-def explode_hourly(responses: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per hourly record: ``keys`` of the response plus the record's fields.
-
-    A null ``hourly`` or an empty ``data`` array gives no rows.
-    """
-    return responses.select(*keys, F.inline(F.col("hourly.data")))
-
-
-def display_units(records: DataFrame) -> list[Column]:
-    """Record fields in display units: timestamp, percentages and whole degrees Celsius."""
-    return [
-        to_timestamp("time").alias("time"),
-        F.col("summary"),
-        fraction_to_percent("precipProbability").alias("precipProbability"),
-        fahrenheit_to_celsius("temperature").alias("temperature"),
-        fahrenheit_to_celsius("apparentTemperature").alias("apparentTemperature"),
-        fraction_to_percent("humidity").alias("humidity"),
-        F.col("windSpeed"),
-        F.col("pressure"),
-    ]
-
-
-def current_hourly_records(forecasts: DataFrame) -> DataFrame:
-    """For each (trimmed city, hour): the record of the latest-fetched response holding it.
-
-    Exactly repeated responses change nothing; when two different responses
-    tie on ``fetched_at`` either may supply the record.
-    """
-    records = explode_hourly(
-        forecasts.withColumn("city", trimmed_key("city")),
-        ["city", "fetched_at", "latitude", "longitude"],
-    )
-    carried = ["latitude", "longitude", *[c for c in RECORD_FIELDS if c != "time"]]
-    return latest_by_key(records, ["city", "time"], "fetched_at", carried)
-
-
-def latest_locations(locations: DataFrame) -> DataFrame:
-    """Latest successful geocoding response per trimmed city: (city, latitude, longitude, fetched_at)."""
-    ok = locations.where((F.col("status") == 200) & F.col("coord").isNotNull()).select(
-        trimmed_key("city").alias("city"),
-        "fetched_at",
-        F.col("coord.lat").alias("latitude"),
-        F.col("coord.lon").alias("longitude"),
-    )
-    return latest_by_key(ok, ["city"], "fetched_at", ["latitude", "longitude"]).select(
-        "city", "latitude", "longitude", "fetched_at"
-    )
-
-
 def forecast_hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly record of every saved response, raw fields, repeated responses kept."""
     forecasts = read_table(spark, data_dir, "forecasts")
@@ -88,8 +46,13 @@ def normalized_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table per city: for each hour the values of the latest-fetched response."""
-    current = current_hourly_records(read_table(spark, data_dir, "forecasts"))
+    """The hourly table per city: for each hour the values of the latest-fetched response.
+
+    Responses are loaded through the resumable upsert log keyed by (city,
+    hour), so a stopped load resumes without duplicating rows and a response
+    loaded again changes nothing.
+    """
+    current = forecast_upsert_table(spark, data_dir)
     units = display_units(current)
     return current.select(
         "city",
@@ -101,6 +64,18 @@ def forecast_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trimmed city: responses received, responses rejected for having no hourly data, records."""
+    forecasts = read_table(spark, data_dir, "forecasts")
+    n = F.coalesce(F.size("hourly.data"), F.lit(0))
+    n = F.when(n < 0, F.lit(0)).otherwise(n)
+    return forecasts.groupBy(trimmed_key("city").alias("city")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(n == 0).alias("rejected"),
+        F.sum(n).cast("long").alias("records"),
+    )
+
+
 def location_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geocoding response with coordinates as a (latitude, longitude) row."""
     locations = read_table(spark, data_dir, "locations")
@@ -228,21 +203,6 @@ def forecast_temperature_quantiles(
     )
 
 
-# Whole degrees Celsius from a Fahrenheit column ``x``, half to even on the
-# value as written (six decimals).
-CELSIUS_SQL = "CAST(round_even(((CAST(round({x} * 1000000) AS BIGINT) - 32000000) * 5)::DOUBLE / 9000000, 0) AS INTEGER)"
-
-CURRENT_RECORDS_CTE = r"""
-rec AS (
-    SELECT city, fetched_at, latitude, longitude, unnest(hourly.data, recursive := true)
-    FROM forecasts
-),
-cur AS (
-    SELECT regexp_replace(city, '^\s+|\s+$', '', 'g') AS tcity, * FROM rec
-    QUALIFY row_number() OVER (PARTITION BY regexp_replace(city, '^\s+|\s+$', '', 'g'), time ORDER BY fetched_at DESC) = 1
-)
-"""
-
 FORECAST_HOURLY_ROWS_SQL = (
     "WITH "
     + CURRENT_RECORDS_CTE
@@ -351,6 +311,13 @@ FROM cur GROUP BY 1, 2
 """
 )
 
+FORECAST_LOAD_REPORT_SQL = r"""
+SELECT regexp_replace(city, '^\s+|\s+$', '', 'g') AS city, CAST(count(*) AS BIGINT) AS responses,
+    CAST(count(*) FILTER (WHERE coalesce(len(hourly.data), 0) = 0) AS BIGINT) AS rejected,
+    CAST(sum(coalesce(len(hourly.data), 0)) AS BIGINT) AS records
+FROM forecasts GROUP BY 1
+"""
+
 UNMATCHED_CITIES_SQL = r"""
 WITH cit AS (SELECT DISTINCT regexp_replace(city, '^\s+|\s+$', '', 'g') AS city FROM cities),
 loc AS (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skein.functions.text import clean_words
 from skein.functions.time import iso_weekday, utc_date, utc_hour
 from skein.operators.versions import dated_comments, latest_comments
-from skein.plans.forecasts import current_hourly_records
+from skein.operators.forecast import current_hourly_records
 from skein.plans.vocabulary import remove_stop_words, stopword_set
 from skein.session import checkpoint_dir
 from skein.sources.tables import read_comments, read_table

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from skein.functions.time import to_timestamp
 from skein.functions.units import fahrenheit_to_celsius, fraction_to_percent
 from skein.operators.versions import latest_by_key
-from skein.plans.forecasts import CELSIUS_SQL, CURRENT_RECORDS_CTE, current_hourly_records
+from skein.operators.forecast import current_hourly_records
+from skein.plans.common_sql import CELSIUS_SQL, CURRENT_RECORDS_CTE
 from skein.session import checkpoint_dir
 from skein.sources.tables import FORECAST_SCHEMA, HOURLY_RECORD_SCHEMA, table_path
 from skein.streaming.sink import BatchLog, run_available, stream_path
@@ -74,12 +75,17 @@ class ForecastUpsertStream:
         return self.log.current(self.spark, _latest_records)
 
 
-def streaming_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly forecast table kept current by the response stream, newest fetch winning."""
+def forecast_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run (or resume) the upsert of the responses of ``data_dir``; the hourly records, raw units."""
     source = stream_path(table_path(data_dir, "forecasts"))
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
     state = f"{checkpoint_dir(spark)}/streams/forecast_upsert/{key}"
-    table = ForecastUpsertStream(spark, source, state).run().table()
+    return ForecastUpsertStream(spark, source, state).run().table()
+
+
+def streaming_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly forecast table kept current by the response stream, newest fetch winning."""
+    table = forecast_upsert_table(spark, data_dir)
     return table.select(
         "city",
         to_timestamp("time").alias("time"),
