@@ -46,11 +46,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
@@ -67,8 +67,24 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(v) for v in r) for r in rows]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 6)
+    if isinstance(x, tuple):
+        return str(tuple(_sortable(y) for y in x))
+    return x
+
+
 def _key(r):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r)
+    return tuple((x is None, str(type(x)), _sortable(x)) for x in r)
+
+
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(df: DataFrame, data_dir: str, sql: str, float_tol: float = 1e-6) -> int:
@@ -80,8 +96,5 @@ def assert_same(df: DataFrame, data_dir: str, sql: str, float_tol: float = 1e-6)
     assert len(srows) == len(drows), (len(srows), len(drows))
     for a, b in zip(srows, drows):
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= float_tol * max(1.0, abs(x), abs(y)), (a, b)
-            else:
-                assert x == y, (a, b)
+            assert _close(x, y, float_tol), (a, b)
     return len(srows)
