@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from skein.operators.sketches import heavy_hitters
@@ -77,7 +78,9 @@ def test_heavy_hitters_bound_with_a_hot_key(spark):
     assert est["hot"] >= n // 3 - n / (k + 1)
 
 
-def test_approximate_reports_within_bounds(spark, sf_small):
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_approximate_reports_within_bounds(spark, request, which):
+    sf_small = request.getfixturevalue(which)
     est = approx.approx_top_communities_per_month(spark, sf_small).collect()
     exact = communities.community_month_rank(spark, sf_small).collect()
     by_month = {}
