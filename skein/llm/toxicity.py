@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
 from skein.llm.tables import fold_of, read_table, stored
-from skein.llm.words import WordReader, text_slices
+from skein.llm.words import HashIndex, WordReader, text_slices
 
 #: Terms that may stand for each other, with a neutral one at the end.
 IDENTITY_GROUPS = (
@@ -58,18 +58,14 @@ def text_features(reader: WordReader, data: np.ndarray, offsets: np.ndarray) ->
     return np.tile(words.rows(), 1 + len(HEADS)), hashes
 
 
-def known_features(reader: WordReader, features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and indexes in ``features`` (sorted) of those that occur in each text, each once."""
-    maybe = np.zeros(1 << 20, bool)
-    maybe[features >> np.uint64(44)] = True
+def known_features(reader: WordReader, features: HashIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and places in ``features`` of those that occur in each text, each once."""
     found = [np.empty(0, np.int64)]
     for rows, data, offsets in text_slices(texts):
         row, hashes = text_features(reader, data, offsets)
-        near = np.flatnonzero(maybe[hashes >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(features, hashes[near]), len(features) - 1)
-        near, at = near[hit := features[at] == hashes[near]], at[hit]
-        found.append(np.unique((row[near] + rows.start) * len(features) + at))
-    return np.divmod(np.concatenate(found), max(1, len(features)))
+        near, at = features.find(hashes)
+        found.append(np.unique((row[near] + rows.start) * len(features.sorted) + at))
+    return np.divmod(np.concatenate(found), len(features.sorted))
 
 
 def _train(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, twin: np.ndarray, n: int, fairness: float, caution: float, decay: float, steps: int) -> tuple[np.ndarray, float]:
@@ -139,12 +135,12 @@ def fit(labelled: DataFrame, per_class: int = 4000, max_features: int = 4096, fa
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), -30.0 if good > bad else 30.0)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader(fold_case=True)
+        reader, index = WordReader(fold_case=True), HashIndex(features)
         for batch in batches:
             texts = [x or "" for x in batch.column(1).to_pylist()]
             swapped = [swap_identities(x) for x in texts]
-            row, at = known_features(reader, features, pa.array(texts, pa.string()))
-            twin_row, twin_at = known_features(reader, features, pa.array([b if a.lower() != b.lower() else "" for a, b in zip(texts, swapped, strict=True)], pa.string()))
+            row, at = known_features(reader, index, pa.array(texts, pa.string()))
+            twin_row, twin_at = known_features(reader, index, pa.array([b if a.lower() != b.lower() else "" for a, b in zip(texts, swapped, strict=True)], pa.string()))
             lists = lambda r, a: pa.ListArray.from_arrays(pa.array(np.searchsorted(r, np.arange(len(texts) + 1)), pa.int32()), pa.array(a, pa.int32()))
             changed = pa.array([a.lower() != b.lower() for a, b in zip(texts, swapped, strict=True)])
             yield pa.RecordBatch.from_arrays([batch.column(0), lists(row, at), changed, lists(twin_row, twin_at)], ["toxic", "own", "changed", "twin"])
@@ -162,9 +158,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that each text is toxic; a null text is scored as an empty one."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = WordReader(fold_case=True)
+        reader, index = WordReader(fold_case=True), HashIndex(model.features)
         for texts in batches:
-            row, at = known_features(reader, model.features, texts)
+            row, at = known_features(reader, index, texts)
             total = np.bincount(row, model.weights[at], minlength=len(texts)) + model.bias
             yield pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 

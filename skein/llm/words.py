@@ -68,24 +68,41 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-class WordReader:
-    """Finds and hashes words; keeps its tables, so make one for each task."""
+class ByteHasher:
+    """Hashes any stretches of a byte string; keeps its tables, so make one for each task."""
+
+    def __init__(self) -> None:
+        self.value = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+        self.power = self.inverse = np.ones(1, np.uint64)
+
+    def terms(self, data: np.ndarray) -> np.ndarray:
+        if len(self.power) < len(data):
+            n = max(len(data), SLICE_BYTES)
+            self.power = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, _BASE, np.uint64)], dtype=np.uint64)
+            self.inverse = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, pow(_BASE, -1, 1 << 64), np.uint64)], dtype=np.uint64)
+        terms = self.value[data]
+        terms *= self.power[: len(data)]
+        return terms
+
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.concatenate([np.zeros(1, np.uint64), self.terms(data)]), dtype=np.uint64)
+
+    def between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from each start up to its end, given the ``sums`` of the string."""
+        return mixed((sums[ends] - sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+class WordReader(ByteHasher):
+    """Finds and hashes words."""
 
     def __init__(self, fold_case: bool) -> None:
+        super().__init__()
         byte = np.arange(256)
         self.space = (byte == 32) | ((byte >= 9) & (byte <= 13))
         if fold_case:
-            byte = np.where((byte >= 65) & (byte <= 90), byte + 32, byte)
-        self.value = mixed((byte + 1).astype(np.uint64) * np.uint64(_BASE))
+            self.value = self.value[np.where((byte >= 65) & (byte <= 90), byte + 32, byte)]
         self.value[self.space] = 0
-        self.power = self.inverse = np.ones(1, np.uint64)
-        self.terms = np.empty(0, np.uint64)
-
-    def _powers(self, n: int) -> None:
-        if len(self.power) < n:
-            n = max(n, SLICE_BYTES)
-            self.power = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, _BASE, np.uint64)], dtype=np.uint64)
-            self.inverse = np.cumprod(np.r_[np.uint64(1), np.full(n - 1, pow(_BASE, -1, 1 << 64), np.uint64)], dtype=np.uint64)
+        self.last = np.empty(0, np.uint64)
 
     def read(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         if not len(data):
@@ -103,21 +120,16 @@ class WordReader:
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         if not len(starts):
             return Words(starts, ends, np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
-        self._powers(len(data))
-        value = self.value[data]
-        value *= self.power[: len(data)]
-        self.terms = value
-        hashes = np.add.reduceat(value, starts) * self.inverse[starts]
+        self.last = self.terms(data)
+        hashes = np.add.reduceat(self.last, starts) * self.inverse[starts]
         return Words(starts, ends, mixed(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets))
 
 
     def heads(self, words: Words, sizes: tuple[int, ...]) -> Iterator[np.ndarray]:
         """For the words read last: hashes of their first bytes, as many as each of ``sizes`` says."""
-        sums = np.zeros(len(self.terms) + 1, np.uint64)
-        np.cumsum(self.terms, out=sums[1:])
-        before, inverse = sums[words.starts], self.inverse[words.starts]
+        sums = np.cumsum(np.concatenate([np.zeros(1, np.uint64), self.last]), dtype=np.uint64)
         for size in sizes:
-            yield mixed((sums[np.minimum(words.starts + size, words.ends)] - before) * inverse + np.uint64(size << 32))
+            yield self.between(sums, words.starts, np.minimum(words.starts + size, words.ends)) ^ np.uint64(size)
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -131,6 +143,46 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mixed(out)
 
 
+class HashIndex:
+    """Finds hashes in a fixed set, which is kept sorted."""
+
+    def __init__(self, chosen: np.ndarray) -> None:
+        self.sorted = np.sort(chosen)
+        bucket = (self.sorted >> np.uint64(44)).astype(np.int64)
+        sizes = np.bincount(bucket, minlength=1 << 20)
+        self.first, self.filled, self.most = (np.cumsum(sizes) - sizes).astype(np.int32), sizes > 0, sizes.max(initial=0)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which values are in the set, and the place of each of those in it."""
+        bucket = (values >> np.uint64(44)).astype(np.int64)
+        near = np.flatnonzero(self.filled[bucket])
+        seen, at = values[near], self.first[bucket[near]]
+        place = np.full(len(near), -1)
+        for k in range(self.most):
+            now = np.minimum(at + k, len(self.sorted) - 1)
+            place = np.where(self.sorted[now] == seen, now, place)
+        hit = place >= 0
+        return near[hit], place[hit]
+
+
+def member_of(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit hash is among ``chosen`` (sorted); quick where few are."""
+    out = np.zeros(len(values), bool)
+    if len(chosen):
+        maybe = np.zeros(1 << 20, bool)
+        maybe[chosen >> np.uint64(44)] = True
+        near = np.flatnonzero(maybe[values >> np.uint64(44)])
+        out[near] = chosen[np.minimum(np.searchsorted(chosen, values[near]), len(chosen) - 1)] == values[near]
+    return out
+
+
+def repeated(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Whether each hash occurs twice or more within its row."""
+    keys = hashes ^ mixed(rows.astype(np.uint64))
+    ordered = np.sort(keys)
+    return member_of(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+
+
 def ngram_rows(words: Words, n: int) -> np.ndarray:
     """The starts of ``n`` consecutive words that lie within one row."""
     starts = np.arange(max(0, len(words.hashes) - n + 1))
