@@ -25,19 +25,13 @@ from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
 from skein.llm.tables import read_table
-from skein.llm.words import WordReader, member_of, mixed, ngram_hashes, text_slices
+from skein.llm.words import WordReader, member_of, mixed, ngram_hashes, stretch, text_slices
 
 WINDOW = 13
 TASK_BYTES = 16 << 20  # text whose windows one task sorts, about
 PACKED = "bucket int, docs binary, lengths binary, starts binary, sizes binary, words binary"
 
 
-def stretch(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its size says, end to end."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def window_runs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that share a minimiser: first word, number of words, minimiser."""
     pairs = ngram_hashes(hashes, 2)

@@ -183,6 +183,24 @@ def repeated(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return member_of(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
 
 
+def stretch(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, end to end."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's runs of ``n`` words, and their bounds; a shorter text has one run of all its words."""
+    size = np.diff(words.bounds)
+    counts = np.where(size >= n, size - n + 1, size > 0)
+    bounds = np.r_[0, np.cumsum(counts)]
+    out = np.zeros(bounds[-1], np.uint64)
+    for length in range(1, n + 1):
+        rows = np.flatnonzero(size == length if length < n else size >= n)
+        out[stretch(bounds[rows], counts[rows])] = ngram_hashes(words.hashes, length)[stretch(words.bounds[rows], counts[rows])]
+    return out, bounds
+
+
 def ngram_rows(words: Words, n: int) -> np.ndarray:
     """The starts of ``n`` consecutive words that lie within one row."""
     starts = np.arange(max(0, len(words.hashes) - n + 1))
