@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
 from skein.llm.tables import read_table
-from skein.llm.words import ByteHasher, HashIndex, mixed, text_slices
+from skein.llm.words import ByteHasher, HashIndex, by_level, mixed, text_slices
 
 SPACE = "▁"  # how pieces write a space
 MODEL_FILE = "piece_bpe_32k.model"
@@ -92,17 +92,12 @@ class Sampler:
     def lattice(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For words end to end in ``data``: running shares of the pieces by length, and the pieces.
 
-        The tables hold the first bytes of all words, then all second bytes,
-        and so on, the longest word first. Also returns where each of these
-        levels starts, and the place of each word in them.
+        The tables hold the words' bytes by level. Also returns where each level
+        starts, and the place of each word in them.
         """
         starts, n = np.r_[0, ends[:-1]], len(data)
         lengths = ends - starts
-        order = np.argsort(-lengths, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        active = np.searchsorted(-lengths[order], -np.arange(lengths.max()), "left")
-        levels = np.r_[0, np.cumsum(active)]
+        rank, levels, active = by_level(lengths)
         slot = levels[np.arange(n) - np.repeat(starts, lengths)] + np.repeat(rank, lengths)
 
         sums, until = self.hasher.sums(data), np.repeat(ends, lengths)
@@ -124,7 +119,7 @@ class Sampler:
         alone = np.flatnonzero(np.repeat(~whole[leads], size[leads]))  # bytes of characters without a piece
         chance[0, slot[alone]], piece[0, slot[alone]] = self.byte_chance[data[alone]], self.bytes[data[alone]]
 
-        ways = np.zeros((longest, len(order)))  # to the places before, the nearest first
+        ways = np.zeros((longest, len(rank)))  # to the places before, the nearest first
         ways[0] = 1
         for level, count in zip(levels, active, strict=False):
             share = np.cumsum(chance[:, level : level + count] * ways[:, :count], axis=0)

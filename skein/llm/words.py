@@ -189,6 +189,19 @@ def stretch(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def by_level(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A layout that holds the first items of all sequences, then all second ones, and so on, the longest first.
+
+    Returns each sequence's place in every level, where the levels start, and
+    how many sequences reach each level.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
+    return rank, np.r_[0, np.cumsum(active)], active
+
+
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``n`` words, and their bounds; a shorter text has one run of all its words."""
     size = np.diff(words.bounds)
