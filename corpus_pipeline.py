@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import line_dedup, mixing, piece_sampling, toxicity
+from skein.llm import line_dedup, mixing, near_dedup, piece_sampling, toxicity
 from skein.llm.tables import read_table, stored
 
 
@@ -21,6 +21,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the first document of each group that shares most of its five-word runs; those without doc_id stay."""
+    gone = near_dedup.near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("__gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == F.col("__gone"), "left_anti")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents by source up to the sources' word budgets, some of them twice."""
     return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
@@ -35,6 +41,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_repeated_lines),
+    ("near duplicates", drop_near_duplicates),
     ("mixing", mix_sources),
     ("pieces", encode_pieces),
 ]
