@@ -29,7 +29,7 @@ from skein.llm.words import WordReader, member_of, mixed, ngram_hashes, stretch,
 
 WINDOW = 13
 TASK_BYTES = 16 << 20  # text whose windows one task sorts, about
-PACKED = "bucket int, docs binary, lengths binary, starts binary, sizes binary, words binary"
+PACKED = "bucket int, runs int, words int, packed binary"
 
 
 def window_runs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,9 +75,11 @@ def pack(docs: DataFrame, buckets: int) -> DataFrame:
                 packed = words.hashes.astype(np.uint32)[stretch(starts, moving)]
                 cuts, ends = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)], np.r_[0, np.cumsum(moving)]
                 columns = [doc.astype(np.int64), length.astype(np.int32), place.astype(np.int32), sizes.astype(np.int32)]
-                parts = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for x in columns]
-                parts.append([packed[ends[a] : ends[b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)])
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]] % buckets, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], ["bucket", "docs", "lengths", "starts", "sizes", "words"])
+                raw = [b"".join([*(x[a:b].tobytes() for x in columns), packed[ends[a] : ends[b]].tobytes()]) for a, b in zip(cuts, cuts[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bucket[cuts[:-1]] % buckets, pa.int32()), pa.array(np.diff(cuts), pa.int32()), pa.array(np.diff(ends[cuts]), pa.int32()),
+                    pa.array([pa.compress(x, "zstd", asbytes=True) for x in raw], pa.binary()),
+                ], ["bucket", "runs", "words", "packed"])
 
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, PACKED)
 
@@ -112,16 +114,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         def ranges(doc: np.ndarray, length: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(length, pa.int32()), pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["doc_id", "n_words", "start", "end"])
 
-        read = lambda batch, k, kind: np.frombuffer(b"".join(batch.column(k).to_pylist()), kind)
         held = []
         for batch in batches:
-            sizes = np.array([len(x.as_py()) for x in batch.column(5)])
-            for done, part in ((True, batch.filter(pa.array(sizes == 0))), (False, batch.filter(pa.array(sizes > 0)))):
-                doc, length, start, size = read(part, 1, np.int64), read(part, 2, np.int32), read(part, 3, np.int32), read(part, 4, np.int32)
-                if done:
-                    yield ranges(doc, length, start, start + size)
+            for n, n_words, packed in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)), strict=True):
+                raw = pa.decompress(packed, 20 * n + 4 * n_words, "zstd", asbytes=True)
+                doc, (length, start, size) = np.frombuffer(raw, np.int64, n), np.frombuffer(raw, np.int32, 3 * n, 8 * n).reshape(3, n)
+                if n_words:
+                    held.append((doc, length, start, size, np.frombuffer(raw, np.uint32, n_words, 20 * n)))
                 else:
-                    held.append((doc, length, start, size, read(part, 5, np.uint32)))
+                    yield ranges(doc, length, start, start + size)
         if held:
             doc, length, start, size, words = map(np.concatenate, zip(*held, strict=True))
             held.clear()
