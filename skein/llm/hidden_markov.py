@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
@@ -50,8 +50,8 @@ class Vocabulary(NamedTuple):
         """The chance of each symbol, whatever the state."""
         own = np.zeros(OWN)
         mine = self.symbols < OWN
-        own[self.symbols[mine]] = self.counts[mine]
-        weights = np.r_[own + 1, self.class_words]
+        own[self.symbols[mine]] = self.counts[mine] + 1
+        weights = np.r_[own, self.class_words]
         return weights / weights.sum()
 
 
@@ -82,10 +82,10 @@ def count_words(training: DataFrame) -> DataFrame:
                 words, first, counts = np.unique(words, return_index=True, return_counts=True)
                 held.append((words, classes[first], counts))
                 size += len(words)
-                if size > 2_000_000:
+                if size > 600_000:
                     held = merged()
                     size = len(held[0][0])
-                    if size > 1_000_000:
+                    if size > 300_000:
                         yield flush(held.pop())
                         size = 0
         if held:
@@ -94,16 +94,18 @@ def count_words(training: DataFrame) -> DataFrame:
     return training.select(F.col("text").cast("binary")).mapInArrow(count, "word long, class int, n long").groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
 
 
-def vocabulary(counts: DataFrame, known: int = 1 << 18) -> Vocabulary:
-    """The ``known`` commonest words, and sums over all words."""
-    top = counts.orderBy(F.desc("n"), "word").limit(known).toPandas()
+def vocabulary(counts: DataFrame, known: int = 1 << 17) -> Vocabulary:
+    """The commonest words, ``known`` at most and none without its equals, and sums over all words."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("up_to", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = sizes.where(F.col("up_to") <= known).agg(F.min("n")).first()[0]
+    top = counts.where(F.col("n") >= F.lit(least)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, ends = top["word"].to_numpy(np.int64).view(np.uint64), np.int64(END)
     own = top["word"].to_numpy()[top["word"].to_numpy() != ends][: OWN - 1]
     symbols = OWN + top["class"].to_numpy(np.int64)
     symbols[np.isin(top["word"], own)] = np.arange(1, len(own) + 1)
     symbols[top["word"] == ends] = 0
-    sums = counts.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
+    sums = counts.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).toArrow().to_pandas()
     class_words = np.ones(CLASSES)
     class_words[sums["class"]] += sums["n"]
     mine = symbols < OWN
@@ -142,10 +144,10 @@ def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np
 
 
 def updated(sums: np.ndarray, prior: np.ndarray, states: int) -> Model:
-    """The next model from expected counts; the prior chance of symbols keeps every emission possible."""
+    """The next model from expected counts; each state emits one symbol in 20 by its prior chance, so all stay possible."""
     start, move, emit = np.split(sums, [states, states + states**2])
-    move, emit = move.reshape(states, states) + 1, emit.reshape(-1, states) + 100 * prior[:, None]
-    return Model((start + 1) / (start + 1).sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
+    move, emit = move.reshape(states, states) + 1, emit.reshape(-1, states) + prior[:, None]
+    return Model((start + 1) / (start + 1).sum(), move / move.sum(1, keepdims=True), 0.95 * emit / emit.sum(0) + 0.05 * prior[:, None])
 
 
 def to_symbols(known: HashIndex, of_known: np.ndarray, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,7 +187,7 @@ def train(training: DataFrame, vocabulary: Vocabulary, states: int = 8, passes:
             if not isinstance(sums, int):
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)], ["at", "n"])
 
-        found = training.select(F.col("text").cast("binary")).mapInArrow(count, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+        found = training.select(F.col("text").cast("binary")).mapInArrow(count, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
         sums = np.zeros(states + states**2 + len(prior) * states)
         sums[found["at"]] = found["n"]
         model = updated(sums, prior, states)
@@ -224,7 +226,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
         logs = np.log10(vocabulary.counts + 1)
         for texts in batches:
             parts = []
-            for _, data, offsets in text_slices(texts, 1 << 22):
+            for _, data, offsets in text_slices(texts):
                 words, classes, bounds = read_tokens(reader, data, offsets)
                 symbols, at, place = to_symbols(index, vocabulary.symbols, words, classes)
                 seen, share = np.zeros(len(words)), np.zeros(len(words))

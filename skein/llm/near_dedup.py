@@ -8,10 +8,11 @@
    the threshold; if the chance is below ``miss``, they are dropped.
 4. What is left is checked on the full sets of shingles.
 
-Members of a bucket are first compared with its smallest member only, which
-links nearly all true duplicates at a cost in proportion to their number. Then
-those in the same bucket that aren't connected yet are compared with each
-other, in blocks, so no link is lost.
+Members of a bucket are first compared with one of them only, which links nearly
+all true duplicates at a cost in proportion to their number. Then those in the
+same bucket that aren't connected yet are compared with each other, in blocks:
+first each is linked with its nearest one, then all pairs that are still apart
+are checked, so no link is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from skein.llm.tables import read_table, stored
 from skein.llm.words import WordReader, mixed, shingles, text_slices
 
 BANDS, BAND_ROWS = 20, 5
+HASHES = 200  # in a signature; the bands use the first ones
 BATCH = 25  # hashes compared between two looks at the posterior
 BLOCK = 1000  # members of a bucket that are compared with each other at once
 
@@ -39,7 +41,7 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold_case=True)
-        factors = (mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        factors = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         for batch in batches:
             for rows, data, offsets in text_slices(batch.column(1)):
                 found, bounds = shingles(reader.read(data, offsets), n)
@@ -54,7 +56,7 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
                         least[full, k] = np.minimum.reduceat(short * factor, bounds[full])
                 marks = ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
                 keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(size), 0)
-                for part in np.moveaxis(least.reshape(-1, BANDS, BAND_ROWS), 2, 0):
+                for part in np.moveaxis(least[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS), 2, 0):
                     keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + part)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows.start : rows.stop], pa.array(size), pa.array(digest[0].view(np.int64)), pa.array(digest[1].view(np.int64)), pa.array([m.tobytes() for m in marks], pa.binary()), lists], ["doc_id", "size", "low", "high", "marks", "keys"])
@@ -67,7 +69,7 @@ def least_matches(threshold: float, miss: float) -> dict[int, int]:
     grid = np.linspace(0, 1, 4001)[1:-1]
     agree = threshold + (1 - threshold) / 256  # different texts agree in one byte of 256 by chance
     out = {}
-    for seen in range(BATCH, BANDS * BAND_ROWS + 1, BATCH):
+    for seen in range(BATCH, HASHES + 1, BATCH):
         for matches in range(seen + 1):
             log = matches * np.log(grid) + (seen - matches) * np.log1p(-grid)
             density = np.exp(log - log.max())
@@ -100,9 +102,11 @@ def probable_pairs(pairs: DataFrame, marks: DataFrame, least: dict[int, int]) ->
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "marks_a", "marks_b").mapInArrow(prune, "a long, b long, matches long")
 
 
-def unconnected_pairs(members: DataFrame, least: dict[int, int]) -> DataFrame:
+def unconnected_pairs(members: DataFrame, least: dict[int, int], nearest: bool) -> DataFrame:
     """Probable pairs within buckets (key) between members (id, component, marks) of different components.
 
+    With ``nearest``, only the likeliest one for each member and block.
+
     A large bucket is cut into blocks; every two blocks meet in a cell.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
@@ -117,7 +121,9 @@ def unconnected_pairs(members: DataFrame, least: dict[int, int]) -> DataFrame:
     def compare(ids: np.ndarray, parts: np.ndarray, side: np.ndarray, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for k in np.flatnonzero(side < 2):
             others = np.flatnonzero((parts != parts[k]) & ((side == 2) if side[k] else (ids > ids[k])))
-            alive, _ = may_match(np.broadcast_to(marks[k], (len(others), marks.shape[1])), marks[others], least)
+            alive, matches = may_match(np.broadcast_to(marks[k], (len(others), marks.shape[1])), marks[others], least)
+            if nearest and len(alive):
+                alive = alive[[matches.argmax()]]
             if len(alive):
                 yield np.full(len(alive), ids[k]), ids[others[alive]]
 
@@ -177,24 +183,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = usable.groupBy("size", "low", "high").agg(F.min("doc_id").alias("id"))
     ones = usable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "marks", "keys")
     placed = ones.select("id", F.explode("keys").alias("key"))
-    buckets = placed.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot <> last").drop("last")
+    buckets = placed.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stored(placed.join(buckets, "key"), "buckets")
     involved = shared.select(F.col("id").alias("of")).distinct()
     marks = stored(ones.join(involved, F.col("id") == F.col("of"), "left_semi").select("id", "marks"), "marks")
     sets = stored(shingle_sets(docs.join(involved, F.col("doc_id") == F.col("of"), "left_semi"), shingle_words), "shingles")
 
     least = least_matches(percent / 100, miss)
-    stars = probable_pairs(shared.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), marks, least)
-    nearest = stars.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
+    stars = probable_pairs(shared.where("id <> pivot").select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct(), marks, least)
+    either = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b"), "matches"))
+    nearest = either.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
     links = stored(confirmed(nearest, sets, percent), "links")
+    for only_nearest in (True, False):
+        found = components(links)
+        grown = shared.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(marks, "id")
+        links = links.unionByName(stored(confirmed(unconnected_pairs(grown, least, only_nearest), sets, percent), "links"))
     found = components(links)
 
-    grown = shared.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(marks, "id")
-    rest = stored(confirmed(unconnected_pairs(grown, least), sets, percent), "links")
-    found = components(links.unionByName(rest))
-
     known = signed.select("doc_id", "size", "low", "high").join(classes, ["size", "low", "high"], "left").join(found.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
-    component = F.coalesce("component", "id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id"))
     return known.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 

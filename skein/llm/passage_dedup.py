@@ -89,7 +89,8 @@ def seen_earlier(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, words:
     first = np.r_[0, np.cumsum(sizes)[:-1]]
     at = stretch(first, sizes - WINDOW + 1)
     run = np.repeat(np.arange(len(sizes)), sizes - WINDOW + 1)
-    hashes = ngram_hashes(words.astype(np.uint64), WINDOW)[at]
+    step = 1 << 19  # at a time, as they take eight times the memory of what comes in
+    hashes = np.concatenate([ngram_hashes(words[k : k + step + WINDOW - 1].astype(np.uint64), WINDOW) for k in range(0, len(words) - WINDOW + 1, step)])[at]
     ordered = np.sort(hashes)
     twice = np.flatnonzero(member_of(hashes, np.unique(ordered[1:][ordered[1:] == ordered[:-1]])))
     order = twice[np.lexsort((docs[run[twice]], hashes[twice]))]
