@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
-# Latest epoch second that still fits a four-digit year (9999-12-31 23:59:59 UTC).
-MAX_EPOCH_SECONDS = 253402300799
+# Latest whole second that a timestamp holds, in the year 294247.
+MAX_EPOCH_SECONDS = 9223372036854
 
 # English weekday names, Monday first (ISO weekday 1 to 7).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -29,7 +29,7 @@ def epoch_seconds(text: Column | str) -> Column:
 
     White space around the value is ignored; what remains must be ASCII digits
     only. Values such as ``1.42e+09``, ``n/a``, ``''`` or ``1422079027.0`` give
-    null, as do numbers beyond the year 9999.
+    null, as do numbers beyond what a timestamp holds.
     """
     digits = F.regexp_extract(_col(text), r"^\s*([0-9]+)\s*$", 1)
     value = F.when(digits != "", digits.try_cast("long"))

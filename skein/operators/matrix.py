@@ -19,10 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative size below which a summed cell is treated as a floating-point
-# cancellation (compared with the sum of the magnitudes of its terms).
-CANCELLATION_TOLERANCE = 1e-12
-
 
 def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
@@ -192,13 +188,13 @@ def cells_to_rows(cells: DataFrame, shapes: DataFrame, keys: Sequence[str]) -> D
     """
     keys = list(keys)
     index = shapes.select(*keys, "ncol", F.explode(F.sequence(F.lit(1), F.col("nrow"))).alias("row"))
-    grouped = cells.groupBy(*keys, "row").agg(
-        F.map_from_entries(F.collect_list(F.struct("col", "val"))).alias("_m")
-    )
-    values = F.transform(
-        F.sequence(F.lit(1), F.col("ncol")),
-        lambda j: F.coalesce(F.try_element_at(F.col("_m"), j), F.lit(0.0)),
-    )
+    # In column order, each cell brings the zeros before it, so a row takes time in proportion to its length.
+    cells_in_row = F.sort_array(F.collect_list(F.struct("col", "val")))
+    grouped = cells.groupBy(*keys, "row").agg(cells_in_row.alias("_c"))
+    before = lambda i: F.when(i > 0, F.element_at("_c", F.greatest(i, F.lit(1)))["col"]).otherwise(0)
+    parts = F.transform("_c", lambda c, i: F.concat(F.array_repeat(F.lit(0.0), c["col"] - before(i) - 1), F.array(c["val"])))
+    tail = F.array_repeat(F.lit(0.0), (F.col("ncol") - F.element_at("_c", -1)["col"]).cast("int"))
+    values = F.when(F.col("_c").isNull(), F.array_repeat(F.lit(0.0), F.col("ncol").cast("int"))).otherwise(F.concat(F.flatten(parts), tail))
     return index.join(grouped, [*keys, "row"], "left").select(
         *keys, F.col("row").cast("int").alias("row"), values.alias("values")
     )
@@ -233,8 +229,8 @@ def multiply_cells(
     """Product of cell tables: left (keys, row, col, val) times right (keys, row, col, val).
 
     Joins on (keys, inner index) and sums the partial products per output
-    cell. Cells that sum to zero are dropped, including floating-point
-    cancellations far below the magnitudes of their terms.
+    cell. Cells that sum to exactly zero are dropped; every other one stays,
+    however small it is against its terms.
 
     An inner index shared by many cells on both sides (say a column filled
     in every row) makes left count x right count partial products under one
@@ -267,13 +263,9 @@ def multiply_cells(
         ),
     ).drop("_salts")
     term = F.col("_a") * F.col("_b")
-    summed = (
-        a.join(b, [*inner, "_salt"])
-        .groupBy(*keys, "_i", "_j")
-        .agg(F.sum(term).alias("val"), F.sum(F.abs(term)).alias("_mag"))
-    )
+    summed = a.join(b, [*inner, "_salt"]).groupBy(*keys, "_i", "_j").agg(F.sum(term).alias("val"))
     if drop_zeros:
-        summed = summed.where(F.abs(F.col("val")) > F.col("_mag") * CANCELLATION_TOLERANCE)
+        summed = summed.where(F.col("val") != 0)
     return summed.select(
         *keys, F.col("_i").cast("int").alias("row"), F.col("_j").cast("int").alias("col"), "val"
     )

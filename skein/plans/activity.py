@@ -332,7 +332,7 @@ WITH parsed AS (
 ),
 dated AS (
     SELECT batch_month, start,
-        CASE WHEN e <= 253402300799 THEN DATE '1970-01-01' + CAST(floor(e / 86400) AS INTEGER) END AS day
+        CASE WHEN e <= 9223372036854 THEN DATE '1970-01-01' + CAST(floor(e / 86400) AS INTEGER) END AS day
     FROM parsed
 )
 SELECT batch_month, CAST(count(*) AS BIGINT) AS lines,

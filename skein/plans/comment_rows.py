@@ -86,7 +86,7 @@ WITH parsed AS (
     FROM comments
 )
 SELECT id, subreddit, created_utc,
-    CASE WHEN e <= 253402300799 THEN strftime(make_timestamp(e * 1000000), '%Y-%m-%d %H:%M:%S') END AS time_text
+    CASE WHEN e <= 9223372036854 THEN strftime(make_timestamp(e * 1000000), '%Y-%m-%d %H:%M:%S') END AS time_text
 FROM parsed
 """
 

@@ -18,7 +18,7 @@ parsed AS (
 ),
 timed AS (
     SELECT *,
-        CASE WHEN raw_epoch <= 253402300799 THEN raw_epoch END AS epoch
+        CASE WHEN raw_epoch <= 9223372036854 THEN raw_epoch END AS epoch
     FROM parsed
 ),
 dated AS (

@@ -2,26 +2,29 @@
 
 Layout under the store folder:
 
-* ``lines/batch_month=YYYY-MM/`` - every received line of each loaded batch.
-  A batch is written with dynamic partition overwrite, so loading it again
-  replaces it instead of doubling it.
-* ``_ledger/`` - one small record per batch whose lines are fully written.
-  A restarted ingest skips ledgered batches and redoes any batch that was
-  cut off mid-write.
+* ``lines/<load>/batch_month=YYYY-MM/`` - the received lines that no earlier
+  load had. A line is known by its comment id and the time it was retrieved,
+  so lines added to a month later on are found, whether the month comes again
+  as a whole or only the new lines do.
+* ``_ledger/`` - one small record per load and month, written after the lines.
+  Lines of a load that was cut off are not in the ledger and count for
+  nothing; the next load brings them again.
 * ``snapshots/<id>/versions`` - the current line per comment id (newest
   ``retrieved_on``), with its parsed time and a rejection reason; written
   once, so the clean and quarantine tables below are plain scans of it.
 * ``snapshots/<id>/clean`` - good comments, partitioned by month.
 * ``snapshots/<id>/quarantine`` - rejected comments with the reason.
 
-A snapshot id is derived from the set of loaded batches, so the published
-tables depend only on which batches were loaded, never on their order.
+A snapshot id is derived from the set of loads. What is published depends only
+on which lines were loaded, never on their order.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +49,7 @@ CLEAN_COLUMNS = [
     "batch_month",
 ]
 
-LEDGER_SCHEMA = T.StructType([T.StructField("batch_month", T.StringType())])
+LEDGER_SCHEMA = T.StructType([T.StructField("load", T.StringType()), T.StructField("batch_month", T.StringType())])
 
 
 def rejection_reason(epoch: str = "epoch", community: str = "subreddit"):
@@ -82,50 +85,51 @@ class CommentStore:
     def ledger_path(self) -> str:
         return f"{self.root}/_ledger"
 
-    def loaded_batches(self) -> list[str]:
+    def loads(self) -> list[str]:
         try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).json(self.ledger_path).distinct().collect()
+            rows = self.spark.read.schema(LEDGER_SCHEMA).json(self.ledger_path).select("load").distinct().collect()
         except AnalysisException:
             return []
-        return sorted(r.batch_month for r in rows if r.batch_month)
+        return sorted(r.load for r in rows if r.load)
+
+    def lines(self) -> DataFrame:
+        """All lines of finished loads."""
+        paths = [f"{self.lines_path}/{load}" for load in self.loads()]
+        parts = [self.spark.read.schema(COMMENT_SCHEMA).parquet(path) for path in paths]
+        empty = self.spark.createDataFrame([], COMMENT_SCHEMA)
+        return reduce(DataFrame.unionByName, parts, empty) if parts else empty
 
     def load(self, lines: DataFrame, batches: Sequence[str] | None = None) -> list[str]:
-        """Write the lines of every not-yet-loaded batch; return the batches written.
+        """Write the lines that aren't stored yet; return the months they belong to.
 
-        The batch names (one per month) are the only values brought to the
-        driver.
+        Only the names of these months are brought to the driver.
         """
-        if batches is None:
-            batches = [r.batch_month for r in lines.select("batch_month").distinct().collect()]
-        done = set(self.loaded_batches())
-        pending = sorted(b for b in batches if b is not None and b not in done)
-        if not pending:
-            return []
-        (
-            lines.select(*COMMENT_COLUMNS)
-            .where(F.col("batch_month").isin(pending))
-            .write.partitionBy("batch_month")
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.lines_path)
-        )
-        self.spark.createDataFrame([(b,) for b in pending], LEDGER_SCHEMA).write.mode("append").json(
-            self.ledger_path
-        )
-        return pending
+        new = lines.select(*COMMENT_COLUMNS)
+        if batches is not None:
+            new = new.where(F.col("batch_month").isin(list(batches)))
+        if self.loads():
+            new = new.join(self.lines().select("id", "retrieved_on"), ["id", "retrieved_on"], "left_anti").select(*COMMENT_COLUMNS)
+        load = uuid.uuid4().hex
+        path = f"{self.lines_path}/{load}"
+        new.write.partitionBy("batch_month").parquet(path)
+        written = self.spark.read.schema(COMMENT_SCHEMA).parquet(path)
+        months = sorted(r.batch_month for r in written.select("batch_month").distinct().collect())
+        if months:
+            self.spark.createDataFrame([(load, m) for m in months], LEDGER_SCHEMA).write.mode("append").json(self.ledger_path)
+        return months
 
     @property
     def published_path(self) -> str:
         return f"{self.root}/_published"
 
     def snapshot_id(self) -> str:
-        return hashlib.sha1(",".join(self.loaded_batches()).encode()).hexdigest()[:16]
+        return hashlib.sha1(",".join(self.loads()).encode()).hexdigest()[:16]
 
     def snapshot_path(self) -> str:
         return f"{self.root}/snapshots/{self.snapshot_id()}"
 
     def is_published(self) -> bool:
-        """Whether the snapshot for the loaded batches was completely written."""
+        """Whether the snapshot for the finished loads was completely written."""
         try:
             rows = self.spark.read.schema("snapshot string").json(self.published_path).collect()
         except AnalysisException:
@@ -133,10 +137,9 @@ class CommentStore:
         return self.snapshot_id() in {r.snapshot for r in rows}
 
     def publish(self) -> str:
-        """Rebuild current versions, clean and quarantine tables for the loaded batches."""
+        """Rebuild current versions, clean and quarantine tables for all stored lines."""
         path = self.snapshot_path()
-        lines = self.spark.read.schema(COMMENT_SCHEMA).parquet(self.lines_path)
-        versions = classify_versions(latest_comments(lines))
+        versions = classify_versions(latest_comments(self.lines()))
         versions.write.mode("overwrite").parquet(f"{path}/versions")
         written = self.spark.read.parquet(f"{path}/versions")
         (
@@ -161,7 +164,8 @@ class CommentStore:
         return path
 
     def clean(self) -> DataFrame:
-        clean = self.spark.read.parquet(f"{self.snapshot_path()}/clean")
+        schema = self.versions().select(*CLEAN_COLUMNS).schema  # as there are no files if every comment is bad
+        clean = self.spark.read.schema(schema).parquet(f"{self.snapshot_path()}/clean")
         return clean.withColumn("month", F.col("month").cast("date")).select(*CLEAN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
@@ -204,7 +208,7 @@ WITH latest AS (
 parsed AS (
     SELECT *, TRY_CAST(NULLIF(regexp_extract(created_utc, '^\s*([0-9]+)\s*$', 1), '') AS BIGINT) AS e FROM latest
 ),
-timed AS (SELECT *, CASE WHEN e <= 253402300799 THEN e END AS epoch FROM parsed)
+timed AS (SELECT *, CASE WHEN e <= 9223372036854 THEN e END AS epoch FROM parsed)
 SELECT id, subreddit, to_timestamp(epoch) AS created_at,
     CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch / 86400) AS INTEGER)) AS DATE) AS month,
     gilded, body, author, score, retrieved_on, batch_month
@@ -219,7 +223,7 @@ WITH latest AS (
 parsed AS (
     SELECT *, TRY_CAST(NULLIF(regexp_extract(created_utc, '^\s*([0-9]+)\s*$', 1), '') AS BIGINT) AS e FROM latest
 ),
-timed AS (SELECT *, CASE WHEN e <= 253402300799 THEN e END AS epoch FROM parsed)
+timed AS (SELECT *, CASE WHEN e <= 9223372036854 THEN e END AS epoch FROM parsed)
 SELECT id, batch_month, created_utc, CASE WHEN epoch IS NULL THEN 'bad_time' ELSE 'no_community' END AS reason
 FROM timed WHERE epoch IS NULL OR subreddit IS NULL
 """

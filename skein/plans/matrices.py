@@ -12,13 +12,12 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
 from skein.operators.blocks import multiply_dense_blocks
 from skein.operators.matrix import (
-    CANCELLATION_TOLERANCE,
     cells_to_rows,
     dense_cells,
     dense_validation,
@@ -230,9 +229,7 @@ def product_cells(
         F.col("_v.values").alias("val"),
         F.col("_v.magnitudes").alias("_mag"),
     )
-    block_cells = block_cells.where(
-        F.abs(F.col("val")) > F.col("_mag") * CANCELLATION_TOLERANCE
-    ).drop("_mag")
+    block_cells = block_cells.where(F.col("val") != 0).drop("_mag")
     return ok, product.unionByName(block_cells)
 
 
@@ -336,7 +333,7 @@ def power_iteration_norms(
     to the session's checkpoint folder, so plans stay small and a lost
     executor only costs the passes since the last check. The loop stops when
     every matrix's Rayleigh quotient changes by at most ``tol`` (relative)
-    between checks.
+    between checks; if that takes over ``max_iter`` passes, an error is raised.
     """
     checkpoint_dir(b.sparkSession)
     b = b.checkpoint(eager=True)
@@ -377,12 +374,17 @@ def power_iteration_norms(
                 if change is None or change <= tol:
                     break
             prev = est
+    else:
+        raise RuntimeError(f"power iteration did not settle within {max_iter} passes")
     return est.select("matrix_id", F.sqrt("eig").alias("norm"))
 
 
 def _normalize(v: DataFrame) -> DataFrame:
-    norm = F.sqrt(F.sum(F.col("x") * F.col("x")).over(Window.partitionBy("matrix_id")))
-    return v.select("matrix_id", "j", F.when(norm > 0, F.col("x") / norm).otherwise(F.lit(0.0)).alias("x"))
+    norms = v.groupBy("matrix_id").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("_norm"))
+    norm = F.col("_norm")
+    return v.join(norms, "matrix_id").select(
+        "matrix_id", "j", F.when(norm > 0, F.col("x") / norm).otherwise(F.lit(0.0)).alias("x")
+    )
 
 
 def sparse_spectral_norm(
@@ -501,11 +503,11 @@ ok AS (
     FROM status WHERE status = 'ok'
 ),
 prod AS (
-    SELECT o.request_id, a.row, b.col, sum(a.val * b.val) AS val, sum(abs(a.val * b.val)) AS mag
+    SELECT o.request_id, a.row, b.col, sum(a.val * b.val) AS val
     FROM ok o JOIN cells a ON a.matrix_id = o.left_id JOIN cells b ON b.matrix_id = o.right_id AND b.row = a.col
     GROUP BY ALL
 ),
-nzprod AS (SELECT request_id, row, col, val FROM prod WHERE abs(val) > mag * 1e-12)
+nzprod AS (SELECT request_id, row, col, val FROM prod WHERE val <> 0)
 """
 
 
@@ -627,10 +629,10 @@ SPARSE_GRAM_MATRICES_SQL = (
     + _MATRIX_CTE
     + """,
 g AS (
-    SELECT a.matrix_id, a.col AS row, b.col AS col, sum(a.val * b.val) AS val, sum(abs(a.val * b.val)) AS mag
+    SELECT a.matrix_id, a.col AS row, b.col AS col, sum(a.val * b.val) AS val
     FROM scells a JOIN scells b ON a.matrix_id = b.matrix_id AND a.row = b.row GROUP BY ALL
 )
-SELECT matrix_id, CAST(row AS INTEGER) AS row, CAST(col AS INTEGER) AS col, val FROM g WHERE abs(val) > mag * 1e-12
+SELECT matrix_id, CAST(row AS INTEGER) AS row, CAST(col AS INTEGER) AS col, val FROM g WHERE val <> 0
 """
 )
 
@@ -648,9 +650,8 @@ a2 AS (
 a4 AS (
     SELECT a.matrix_id, a.row, b.col, sum(a.val * b.val) AS val
     FROM a2 a JOIN a2 b ON a.matrix_id = b.matrix_id AND a.col = b.row GROUP BY ALL
-),
-big AS (SELECT matrix_id, max(abs(val)) AS m FROM a4 GROUP BY matrix_id)
+)
 SELECT matrix_id, CAST(row AS INTEGER) AS row, CAST(col AS INTEGER) AS col, val
-FROM a4 JOIN big USING (matrix_id) WHERE abs(val) > m * 1e-12
+FROM a4 WHERE val <> 0
 """
 )

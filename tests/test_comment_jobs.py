@@ -105,3 +105,27 @@ def test_ingest_is_order_free_and_idempotent(spark, sf_small):
     right = b.clean().orderBy("id").collect()
     assert left == right
     assert len(left) == a.versions().where(F.col("reason").isNull()).count()
+
+
+def test_ingest_finds_lines_added_to_a_loaded_month(spark):
+    import tempfile
+
+    from skein.sources.tables import read_comments
+
+    first = {"id": "a", "created_utc": "1420070400", "subreddit": "x", "retrieved_on": 1, "batch_month": "2015-01"}
+    later = [first | {"retrieved_on": 2, "body": "edited"}, first | {"id": "b"}, first | {"id": "c", "created_utc": "1420070400000"}]
+    read = lambda *rows: read_comments(spark, write_tables(spark, {"comments": comment_rows(list(rows))}))
+    store = ingest.CommentStore(spark, tempfile.mkdtemp(prefix="store-c-"))
+    assert store.load(read(first)) == ["2015-01"]
+    store.publish()
+    assert store.load(read(*later)) == ["2015-01"]
+    store.publish()
+    assert {r.id: r.body for r in store.versions().select("id", "body").collect()} == {"a": "edited", "b": "text", "c": "text"}
+    assert store.clean().count() == 3  # a time in milliseconds is a time, if a late one
+    assert store.load(read(first, *later)) == []
+
+
+def test_ingest_of_bad_comments_only(spark):
+    data = write_tables(spark, {"comments": comment_rows([{"id": "a", "created_utc": "n/a", "subreddit": "x"}])})
+    assert ingest.comment_ingest(spark, data).count() == 0
+    assert [r.reason for r in ingest.comment_quarantine(spark, data).collect()] == ["bad_time"]

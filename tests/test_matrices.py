@@ -13,29 +13,20 @@ from tables import write_tables
 
 NOW = dt.datetime(2024, 1, 1)
 
-# The 5 x 4 conversion example and its 8 non-zeros in row-major order.
+# Two non-zeros a row at most, at either end and in between.
 DENSE_5X4 = np.array(
     [
-        [0, -1.2144736, 0, 2.1060456],
-        [0.9140117, 0, 0, 0],
-        [0, 0, 0.7074838, -0.8678475],
-        [-1.5930475, -0.7063034, 0, 0],
-        [0, 1.6195045, 0, 0],
+        [1.25, 0, 0, -3.5],
+        [0, 0, 2.75, 0],
+        [-0.125, 4.0, 0, 0],
+        [0, 0, 0, 6.5],
+        [0, -7.25, 0.5, 0],
     ]
 )
 
-# Multiplication example: A is 5 x 4, B is 4 x 5, both as (row, col, val).
-A_CELLS = [(1, 2, 1), (1, 4, 2), (2, 1, 3), (3, 3, 4), (3, 4, 5), (4, 1, 6), (4, 2, 7), (5, 2, 8)]
-B_CELLS = [(1, 2, 3), (1, 4, 6), (2, 1, 1), (2, 4, 7), (2, 5, 8), (3, 3, 4), (4, 1, 2), (4, 3, 5)]
-AB = np.array(
-    [
-        [5, 0, 10, 7, 8],
-        [0, 9, 0, 18, 0],
-        [10, 0, 41, 0, 0],
-        [7, 18, 0, 85, 56],
-        [8, 0, 0, 56, 64],
-    ]
-)
+# Factors of a product: A is 5 x 4, B is 4 x 5, both as (row, col, val).
+A_CELLS = [(1, 1, 4), (1, 3, -2), (2, 2, 5), (3, 1, 1), (3, 4, 7), (4, 3, 3), (5, 2, -6), (5, 4, 2)]
+B_CELLS = [(1, 1, 2), (1, 5, 9), (2, 3, -1), (3, 1, 4), (3, 2, 6), (4, 2, 8), (4, 4, -3), (4, 5, 1)]
 
 
 def sparse_rows(mid, cells):
@@ -49,6 +40,9 @@ def dense_of(cells, shape):
     return m
 
 
+AB = dense_of(A_CELLS, (5, 4)) @ dense_of(B_CELLS, (4, 5))
+
+
 @pytest.fixture(scope="module")
 def example_dir(spark):
     dense_rows = [(13, i + 1, [float(x) for x in row]) for i, row in enumerate(DENSE_5X4)]
@@ -273,3 +267,18 @@ def test_dense_requests_through_block_tiles(spark, example_dir):
     by_cells = to_numpy_rows(matrices.dense_dense_product(spark, example_dir).collect(), "request_id", 5)
     by_blocks = to_numpy_rows(matrices.dense_dense_product(spark, example_dir, block_work=0).collect(), "request_id", 5)
     assert np.array_equal(by_cells[103], AB) and np.array_equal(by_blocks[103], AB)
+
+
+def test_small_cells_stay_beside_large_terms(spark):
+    from skein.operators.matrix import multiply_cells
+
+    left = spark.createDataFrame([(1, 1, k, v) for k, v in ((1, 1e13), (2, 1.0), (3, -1e13), (4, 0.0))], "m int, row int, col int, val double")
+    right = spark.createDataFrame([(1, k, 1, 1.0) for k in (1, 2, 3, 4)], "m int, row int, col int, val double")
+    assert [r["val"] for r in multiply_cells(left, right, ["m"]).collect()] == [1.0]
+
+
+def test_power_iteration_says_if_it_does_not_settle(spark):
+    cells = spark.createDataFrame([(1, 1, 1, 3.0), (1, 2, 2, 2.9)], "matrix_id int, row int, col int, val double")
+    dims = spark.createDataFrame([(1, 2)], "matrix_id int, dim int")
+    with pytest.raises(RuntimeError):
+        matrices.power_iteration_norms(cells, dims, max_iter=4, check_every=2)

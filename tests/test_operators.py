@@ -20,8 +20,8 @@ from skein.operators.relational import (
 )
 from skein.operators.versions import latest_by_key
 
-A = [(1, 2, 1.0), (1, 4, 2.0), (2, 1, 3.0), (3, 3, 4.0), (3, 4, 5.0), (4, 1, 6.0), (4, 2, 7.0), (5, 2, 8.0)]
-B = [(1, 2, 3.0), (1, 4, 6.0), (2, 1, 1.0), (2, 4, 7.0), (2, 5, 8.0), (3, 3, 4.0), (4, 1, 2.0), (4, 3, 5.0)]
+A = [(1, 1, 4.0), (1, 3, -2.0), (2, 2, 5.0), (3, 4, 7.0), (4, 3, 3.0), (5, 2, -6.0), (5, 4, 2.0)]
+B = [(1, 1, 2.0), (1, 5, 9.0), (2, 3, -1.0), (3, 2, 6.0), (4, 4, -3.0), (4, 5, 1.0)]
 
 
 def dense(cells, shape):
