@@ -10,9 +10,9 @@
 
 Members of a bucket are first compared with one of them only, which links nearly
 all true duplicates at a cost in proportion to their number. Then those in the
-same bucket that aren't connected yet are compared with each other, in blocks:
-first each is linked with its nearest one, then all pairs that are still apart
-are checked, so no link is lost.
+same bucket that aren't connected yet are compared with each other, in blocks,
+down to their full sets. Only links that join two groups come out of it, so no
+group is missed and a large one doesn't fill the disk with pairs.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 from skein.functions.python_tasks import ship_by_value
 from skein.llm.components import components
 from skein.llm.tables import read_table, stored
-from skein.llm.words import WordReader, mixed, shingles, text_slices
+from skein.llm.words import WordReader, mixed, shingles, stretch, text_slices
 
 BANDS, BAND_ROWS = 20, 5
 HASHES = 200  # in a signature; the bands use the first ones
 BATCH = 25  # hashes compared between two looks at the posterior
-BLOCK = 1000  # members of a bucket that are compared with each other at once
+BLOCK = 1000  # members of a bucket that are compared with each other at once,
+BLOCK_SHINGLES = 2_000_000  # and shingles they have together, about
 
 
 def signatures(docs: DataFrame, n: int) -> DataFrame:
@@ -102,30 +103,42 @@ def probable_pairs(pairs: DataFrame, marks: DataFrame, least: dict[int, int]) ->
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "marks_a", "marks_b").mapInArrow(prune, "a long, b long, matches long")
 
 
-def unconnected_pairs(members: DataFrame, least: dict[int, int], nearest: bool) -> DataFrame:
-    """Probable pairs within buckets (key) between members (id, component, marks) of different components.
+def missing_links(members: DataFrame, sets: DataFrame, least: dict[int, int], percent: int) -> DataFrame:
+    """True links within buckets (key) between members (id, component, size, marks) of different components.
 
-    With ``nearest``, only the likeliest one for each member and block.
-
-    A large bucket is cut into blocks; every two blocks meet in a cell.
+    A large bucket is cut into blocks; every two blocks meet in a cell, where
+    signatures are compared first and full sets next. A link joins two
+    components, which count as one from then on, so a cell of ``n`` members
+    gives less than ``n`` links, however many pairs are alike.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int")
     cells = (
-        members.join(sizes, "key").withColumns({"blocks": blocks, "own": own})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"), "marks")
+        members.join(buckets.select("key", blocks.alias("blocks")), "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .join(sets, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"), "marks", "shingles")
     )
 
-    def compare(ids: np.ndarray, parts: np.ndarray, side: np.ndarray, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def links(group: pa.Table) -> Iterator[tuple[int, int]]:
+        ids, parts, side = (group.column(k).to_numpy().copy() for k in (1, 2, 3))
+        marks = np.frombuffer(b"".join(group.column(4).to_pylist()), np.uint8).reshape(len(group), -1)
+        lists = group.column(5).combine_chunks()
+        found, bounds = lists.flatten().to_numpy().view(np.uint64), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+        size = np.diff(bounds)
         for k in np.flatnonzero(side < 2):
             others = np.flatnonzero((parts != parts[k]) & ((side == 2) if side[k] else (ids > ids[k])))
-            alive, matches = may_match(np.broadcast_to(marks[k], (len(others), marks.shape[1])), marks[others], least)
-            if nearest and len(alive):
-                alive = alive[[matches.argmax()]]
-            if len(alive):
-                yield np.full(len(alive), ids[k]), ids[others[alive]]
+            others = others[100 * np.minimum(size[others], size[k]) >= percent * np.maximum(size[others], size[k])]
+            others = others[may_match(np.broadcast_to(marks[k], (len(others), marks.shape[1])), marks[others], least)[0]]
+            if not len(others):
+                continue
+            mine = found[bounds[k] : bounds[k + 1]]
+            theirs = found[stretch(bounds[others], size[others])]
+            same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+            both = np.add.reduceat(same.astype(np.int64), np.r_[0, np.cumsum(size[others])[:-1]])
+            alike = others[100 * both >= percent * (size[k] + size[others] - both)]
+            joined, at = np.unique(parts[alike], return_index=True)
+            yield from ((ids[k], ids[x]) for x in alike[at])
+            parts[np.isin(parts, joined)] = parts[k]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[pa.Table]:
@@ -142,11 +155,10 @@ def unconnected_pairs(members: DataFrame, least: dict[int, int], nearest: bool)
                 yield pa.Table.from_batches(held)
 
         for group in groups():
-            marks = np.frombuffer(b"".join(group.column(4).to_pylist()), np.uint8).reshape(len(group), -1)
-            for a, b in compare(*(group.column(k).to_numpy() for k in (1, 2, 3)), marks):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            pairs = np.array(list(links(group)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(find, "a long, b long").distinct()
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(find, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,12 +193,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     signed = stored(signatures(docs, shingle_words), "signatures")
     usable = signed.where("size > 0 AND doc_id IS NOT NULL")
     classes = usable.groupBy("size", "low", "high").agg(F.min("doc_id").alias("id"))
-    ones = usable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "marks", "keys")
+    ones = usable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "size", "marks", "keys")
     placed = ones.select("id", F.explode("keys").alias("key"))
     buckets = placed.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stored(placed.join(buckets, "key"), "buckets")
     involved = shared.select(F.col("id").alias("of")).distinct()
-    marks = stored(ones.join(involved, F.col("id") == F.col("of"), "left_semi").select("id", "marks"), "marks")
+    marks = stored(ones.join(involved, F.col("id") == F.col("of"), "left_semi").select("id", "size", "marks"), "marks")
     sets = stored(shingle_sets(docs.join(involved, F.col("doc_id") == F.col("of"), "left_semi"), shingle_words), "shingles")
 
     least = least_matches(percent / 100, miss)
@@ -194,11 +206,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     either = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b"), "matches"))
     nearest = either.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
     links = stored(confirmed(nearest, sets, percent), "links")
-    for only_nearest in (True, False):
-        found = components(links)
-        grown = shared.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(marks, "id")
-        links = links.unionByName(stored(confirmed(unconnected_pairs(grown, least, only_nearest), sets, percent), "links"))
-    found = components(links)
+    grown = shared.join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(marks, "id")
+    found = components(links.unionByName(stored(missing_links(grown, sets, least, percent), "links")))
 
     known = signed.select("doc_id", "size", "low", "high").join(classes, ["size", "low", "high"], "left").join(found.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id"))
