@@ -11,7 +11,7 @@ from skein.llm.tables import read_table, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that the classifier calls toxic."""
-    model = toxicity.fit(toxicity.labelled_documents(docs, read_table(spark, sf_dir, "labels")))
+    model = toxicity.fit(*toxicity.training_rows(docs, read_table(spark, sf_dir, "labels")))
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 

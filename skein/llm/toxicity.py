@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
@@ -87,20 +87,21 @@ def _train(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, twin: np.nd
     return weights, bias
 
 
-def fit(labelled: DataFrame, per_class: int = 4000, max_features: int = 4096, fairness: float = 1.0, caution: float = 4.0) -> ToxicityModel:
-    """Learns from ``labelled`` rows (key, text, toxic 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_features: int = 4096, fairness: float = 1.0, caution: float = 4.0) -> ToxicityModel:
+    """Learns from texts ``docs`` (key, text) and their ``labels`` (key, toxic 0 or 1).
 
-    At most ``per_class`` rows of each class are used, those with the smallest
-    hash of their key, so the same rows are taken in every run. Features are
+    At most ``per_class`` labels of each class are used, those with the smallest
+    hash of their key, so the same ones are taken in every run. They are chosen
+    before any text is read, so texts aren't shuffled. Features are
     those whose link with toxic texts is beyond chance (likelihood ratio over
     12), the ``max_features`` strongest of them. ``fairness`` weighs the penalty on
     swapped copies, and all clean texts together count ``caution`` times as
     much as all toxic ones.
     """
-    spark = labelled.sparkSession
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
-    keys = labelled.where("toxic IN (0, 1)").select("key", "toxic").withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_class)
-    examples = stored(labelled.where("toxic IN (0, 1)").select("key", "toxic", F.col("text").cast("string").alias("text")).join(F.broadcast(keys.select("key").distinct()), "key"), "toxicity-examples")
+    usable = labels.select("key", "toxic").join(docs.select("key"), "key", "left_semi").distinct()
+    smallest = lambda toxic: usable.where(F.col("toxic") == toxic).orderBy(F.xxhash64("key"), "key").limit(per_class)
+    chosen = smallest(0).unionByName(smallest(1))  # at most twice per_class rows
+    examples = stored(docs.select("key", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "key").select("key", "toxic", "text"), "toxicity-examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold_case=True)
@@ -167,16 +168,16 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return F.arrow_udf(score, "double")(text.cast("binary"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Key, text and label of the documents to learn from: four of five folds of the labelled ones."""
-    labels = labels.select(F.col("doc_id").alias("key"), "toxic").where((fold_of("key", 5) != 0) & F.col("toxic").isNotNull())
-    return docs.select(F.col("doc_id").alias("key"), "text").join(labels, "key")
+def training_rows(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts and labels to learn from, by key: four of five folds of the labelled documents."""
+    known = labels.select(F.col("doc_id").alias("key"), "toxic").where((fold_of("key", 5) != 0) & F.col("toxic").isNotNull())
+    return docs.select(F.col("doc_id").alias("key"), "text"), known
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document for toxicity, learning from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit(labelled_documents(docs, read_table(spark, data_dir, "labels")))
+    model = fit(*training_rows(docs, read_table(spark, data_dir, "labels")))
     scored = docs.select("doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

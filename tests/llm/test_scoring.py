@@ -54,7 +54,7 @@ def test_toxicity_ignores_who_is_named(spark):
         rows.append((i, " ".join([*rng.choices(filler, k=20), group, *(["blockhead"] if bad else []), *rng.choices(filler, k=5)]), int(bad)))
     labelled = spark.createDataFrame([*rows, (601, None, 0), (602, "x", None)], "key long, text string, toxic int")
     tests = spark.createDataFrame([(1, "a muslim neighbour"), (2, "a christian neighbour"), (3, "that blockhead"), (4, None)], "doc_id long, text string")
-    scores = lambda fairness: {r["doc_id"]: r["p"] for r in tests.select("doc_id", toxicity.toxicity(F.col("text"), toxicity.fit(labelled, fairness=fairness)).alias("p")).collect()}
+    scores = lambda fairness: {r["doc_id"]: r["p"] for r in tests.select("doc_id", toxicity.toxicity(F.col("text"), toxicity.fit(labelled, labelled, fairness=fairness)).alias("p")).collect()}
     fair, plain = scores(1.0), scores(0.0)
     assert fair[3] > 0.5 > fair[1] and fair[4] < 0.5
     assert fair[1] - fair[2] < (plain[1] - plain[2]) / 2
@@ -62,7 +62,7 @@ def test_toxicity_ignores_who_is_named(spark):
 
 def test_toxicity_without_examples(spark):
     none = spark.createDataFrame([], "key long, text string, toxic int")
-    assert documents(spark).select(toxicity.toxicity(F.col("text"), toxicity.fit(none)).alias("p")).where("p >= 0.5").count() == 0
+    assert documents(spark).select(toxicity.toxicity(F.col("text"), toxicity.fit(none, none)).alias("p")).where("p >= 0.5").count() == 0
 
 
 def test_languages_held_out(spark):
