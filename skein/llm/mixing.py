@@ -8,8 +8,9 @@ better documents tend to come first, and are taken in that order until the
 budget is spent. The last one is taken only as far as the budget reaches.
 
 The queue of a large source is not sorted as a whole. It is cut into stretches
-of about ``STRETCH`` documents; sums over the stretches tell in which one the
-budget ends, and only that one is sorted.
+of about ``STRETCH`` documents (at most 20 times as many, if all are of one
+quality); sums over the stretches tell in which one the budget ends, and only
+that one is sorted.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.lit(0.1), F.lit(1.0) - 5 * symbols / F.greatest(F.length(text), F.lit(1)))
 
 
+def place_in_queue(turn: Column) -> Column:
+    """Where a turn lies among all possible ones, from 0 to 1: the share of smaller turns if all qualities are as frequent."""
+    return 1 - sum((F.exp(-turn * k / 10) for k in range(1, 11)), F.lit(0.0)) / 10
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, epochs: float) -> DataFrame:
     """Adds each source's ``target``.
 
@@ -71,13 +77,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1
         "mix-queue",
     )
     sizes = queued.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    # In whole words, so that a target of exactly some epochs isn't taken for slightly less.
+    words = F.round("target").cast("long")
+    whole = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     plan = (
         source_targets(sizes, weights, budget, epochs).withColumn("whole", whole)
-        .withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
+        .withColumn("rest", words - F.col("whole") * F.col("source_size"))
         .withColumn("stretches", F.ceil(F.col("n") / STRETCH)).select(F.col("source").alias("of"), "source_size", "target", "whole", "rest", "stretches")
     )
-    placed = queued.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("stretch", F.floor((1 - F.exp(-F.col("turn"))) * F.col("stretches")))
+    placed = queued.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("stretch", F.floor(place_in_queue(F.col("turn")) * F.col("stretches")))
     ahead = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     last = (
         placed.groupBy("source", "stretch", "rest").agg(F.sum("size").alias("words"))

@@ -55,6 +55,19 @@ def test_mix_meets_targets(spark):
     assert sum(len(words_of(r["text"])) for r in mixed.collect()) == sum(taken.values())
 
 
+@pytest.mark.parametrize("epochs", [1, 2])
+def test_budget_of_complete_epochs(spark, epochs):
+    docs = documents(spark).withColumn("source", F.lit("only"))
+    rows = mixing.mix(docs, weights=(49,), budget=float(epochs), epochs=3.0).collect()  # 1 / 49 * 49 < 1
+    assert all(r["taken"] == epochs * r["size"] for r in rows)
+
+
+def test_markup_does_not_crowd_one_stretch(spark):
+    turns = spark.range(100_000).select((-F.log((F.col("id") + 0.5) / 100_000) / 0.1).alias("turn"))
+    places = turns.groupBy(F.floor(mixing.place_in_queue(F.col("turn")) * 100)).count()
+    assert places.agg(F.max("count")).first()[0] <= 20 * 1000
+
+
 def pieces():
     return piece_sampling.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL_FILE))
 
