@@ -14,6 +14,7 @@ holds a whole matrix.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -224,7 +225,6 @@ def multiply_cells(
     keys: Sequence[str],
     drop_zeros: bool = True,
     work_per_task: int = 4_000_000,
-    max_salt: int = 256,
 ) -> DataFrame:
     """Product of cell tables: left (keys, row, col, val) times right (keys, row, col, val).
 
@@ -234,9 +234,11 @@ def multiply_cells(
 
     An inner index shared by many cells on both sides (say a column filled
     in every row) makes left count x right count partial products under one
-    join key. Such keys are salted: their left cells are spread over up to
-    ``max_salt`` buckets and their right cells copied to each bucket, so each
-    task does at most about ``work_per_task`` multiplications for them.
+    join key. Such keys are cut into a grid: left cells into stripes by row,
+    right cells into stripes by column, each side by its own count. A stripe is
+    copied once for each stripe of the other side, so a side with few cells
+    causes no copies of the other, and a field of the grid takes about
+    ``work_per_task`` multiplications.
     """
     keys = list(keys)
     a = left.select(*keys, F.col("row").alias("_i"), F.col("col").alias("_k"), F.col("val").alias("_a"))
@@ -245,25 +247,21 @@ def multiply_cells(
     left_n = a.groupBy(*inner).agg(F.count(F.lit(1)).alias("_nl"))
     right_n = b.groupBy(*inner).agg(F.count(F.lit(1)).alias("_nr"))
     work = F.col("_nl") * F.col("_nr")
-    heavy = (
-        left_n.join(right_n, inner)
-        .where(work > work_per_task)
-        .select(*inner, F.least(F.ceil(work / work_per_task), F.lit(max_salt)).cast("int").alias("_salts"))
+    # Stripes of as many cells on either side; a side with fewer cells than that leaves its share of the work to the other.
+    side = math.isqrt(work_per_task)
+    left_size = F.greatest(F.lit(side), F.lit(work_per_task) / F.col("_nr"))
+    right_size = F.greatest(F.lit(side), F.lit(work_per_task) / F.col("_nl"))
+    heavy = left_n.join(right_n, inner).where(work > work_per_task).select(
+        *inner,
+        F.ceil(F.col("_nl") / left_size).cast("int").alias("_across"),
+        F.ceil(F.col("_nr") / right_size).cast("int").alias("_down"),
     )
-    a = a.join(heavy, inner, "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("_i"), F.col("_salts"))).cast("int"),
-    ).drop("_salts")
-    b = b.join(heavy, inner, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col("_salts") - 1)
-            )
-        ),
-    ).drop("_salts")
+    stripe = lambda index, n: F.pmod(F.xxhash64(index), F.coalesce(n, F.lit(1))).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.coalesce(n, F.lit(1)) - 1))
+    a = a.join(heavy, inner, "left").select(*inner, "_i", "_a", stripe("_i", "_across").alias("_x"), every("_down").alias("_y"))
+    b = b.join(heavy, inner, "left").select(*inner, "_j", "_b", stripe("_j", "_down").alias("_y"), every("_across").alias("_x"))
     term = F.col("_a") * F.col("_b")
-    summed = a.join(b, [*inner, "_salt"]).groupBy(*keys, "_i", "_j").agg(F.sum(term).alias("val"))
+    summed = a.join(b, [*inner, "_x", "_y"]).groupBy(*keys, "_i", "_j").agg(F.sum(term).alias("val"))
     if drop_zeros:
         summed = summed.where(F.col("val") != 0)
     return summed.select(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.functions.time import epoch_seconds
+from skein.functions.time import epoch_seconds, utc_date
 
 
 def latest_by_key(
@@ -56,3 +56,16 @@ def timed_comments(comments: DataFrame, columns: Sequence[str] = ()) -> DataFram
 def dated_comments(comments: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Latest version per id, keeping only comments with a usable time."""
     return timed_comments(comments, columns).where(F.col("epoch").isNotNull())
+
+
+def bodies_of_days(comments: DataFrame, days: Sequence[str]) -> DataFrame:
+    """(id, day, body) of the current comments written on the given UTC days.
+
+    A line's own time tells whether its body can be needed, so bodies of other
+    days are left out before the shuffle that finds the latest versions.
+    """
+    day = utc_date(epoch_seconds("created_utc"))
+    wanted = F.when(day.isin(*[F.to_date(F.lit(d)) for d in days]), day)
+    lines = comments.select("id", "retrieved_on", "body", wanted.alias("day"))
+    lines = lines.withColumn("body", F.when(F.col("day").isNotNull(), F.col("body")))
+    return latest_by_key(lines, ["id"], "retrieved_on", ["day", "body"]).where(F.col("day").isNotNull()).select("id", "day", "body")

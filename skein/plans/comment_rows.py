@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.time import calendar_parts, epoch_seconds, to_timestamp, utc_date, utc_time_text
-from skein.operators.versions import dated_comments, latest_comments
+from skein.operators.versions import bodies_of_days, dated_comments, latest_comments
 from skein.plans.common_sql import LATEST_TIMED_COMMENTS_CTE
 from skein.plans.ingest import ingest
 from skein.sources.tables import COMMENT_COLUMNS, read_comments
@@ -69,9 +69,7 @@ def comments_on_days(
     spark: SparkSession, data_dir: str, days: Sequence[str] = VOCABULARY_DAYS
 ) -> DataFrame:
     """Comments of the chosen UTC days, with the day kept as a grouping column."""
-    dated = dated_comments(read_comments(spark, data_dir), ["body"])
-    wanted = [F.to_date(F.lit(d)) for d in days]
-    return dated.select("id", utc_date("epoch").alias("day"), "body").where(F.col("day").isin(*wanted))
+    return bodies_of_days(read_comments(spark, data_dir), days)
 
 
 COMMENT_LATEST_VERSIONS_SQL = r"""

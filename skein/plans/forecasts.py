@@ -92,14 +92,14 @@ def latest_city_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listed city: its coordinates and the hourly table of its latest forecast.
 
-    The latest response is chosen per city first (one response per city
-    survives each task's partial aggregate), and only that response is
-    flattened.
+    Responses of other cities are left out first. Then the latest response is
+    chosen per city (one response per city survives each task's partial
+    aggregate), and only that response is flattened.
     """
     cities = read_table(spark, data_dir, "cities").select(trimmed_key("city").alias("city")).distinct()
     locations = latest_locations(read_table(spark, data_dir, "locations"))
     forecasts = read_table(spark, data_dir, "forecasts").withColumn("city", trimmed_key("city"))
-    latest = latest_by_key(forecasts, ["city"], "fetched_at", ["hourly"])
+    latest = latest_by_key(forecasts.join(cities, "city", "left_semi"), ["city"], "fetched_at", ["hourly"])
     records = explode_hourly(latest, ["city"])
     joined = (
         cities.join(locations.select("city", "latitude", "longitude"), "city")

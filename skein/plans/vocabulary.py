@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import clean_words, normalized_term, word_tokens
 from skein.functions.time import utc_date
-from skein.operators.versions import dated_comments, latest_comments
+from skein.operators.versions import bodies_of_days, dated_comments, latest_comments
 from skein.plans.comment_rows import VOCABULARY_DAYS
 from skein.plans.common_sql import CLEAN_WORDS_EXPR, LATEST_TIMED_COMMENTS_CTE, STOP_WORDS_CTE
 from skein.sources.tables import read_comments, read_table
@@ -41,11 +41,11 @@ def remove_stop_words(freqs: DataFrame, stops: DataFrame, col: str = "word") ->
 
 def daily_body_copies(comments: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
     """(day, body, copies): current comments with a time and a body, per UTC day."""
-    dated = dated_comments(comments, ["body"]).where(F.col("body").isNotNull())
-    dated = dated.select(utc_date("epoch").alias("day"), "body")
-    if days is not None:
-        dated = dated.where(F.col("day").isin(*[F.to_date(F.lit(d)) for d in days]))
-    return dated.groupBy("day", "body").agg(F.count(F.lit(1)).alias("copies"))
+    if days is None:
+        dated = dated_comments(comments, ["body"]).select(utc_date("epoch").alias("day"), "body")
+    else:
+        dated = bodies_of_days(comments, days)
+    return dated.where(F.col("body").isNotNull()).groupBy("day", "body").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def daily_word_counts(

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from skein.plans import activity, communities, ingest, vocabulary
+from skein.plans import activity, comment_rows as row_jobs, communities, ingest, vocabulary
 from tables import comment_rows, write_tables
 
 
@@ -129,3 +129,23 @@ def test_ingest_of_bad_comments_only(spark):
     data = write_tables(spark, {"comments": comment_rows([{"id": "a", "created_utc": "n/a", "subreddit": "x"}])})
     assert ingest.comment_ingest(spark, data).count() == 0
     assert [r.reason for r in ingest.comment_quarantine(spark, data).collect()] == ["bad_time"]
+
+
+def test_vocabulary_of_chosen_days(spark):
+    day, next_day = epoch("2015-02-02 10:00:00"), epoch("2015-02-03 00:00:00")
+    rows = [
+        {"id": "a", "created_utc": day, "body": "Apple apple banana banana banana"},
+        {"id": "b", "created_utc": day, "body": "apple grape grape cherry"},
+        {"id": "c", "created_utc": day, "body": "apple grape grape cherry"},
+        {"id": "d", "created_utc": day, "body": "grape"},
+        {"id": "e", "created_utc": day, "body": "stale stale stale", "retrieved_on": 1},
+        {"id": "e", "created_utc": next_day, "body": "moved moved moved", "retrieved_on": 2},
+        {"id": "f", "created_utc": next_day, "body": "early early early", "retrieved_on": 1},
+        {"id": "f", "created_utc": day, "body": None, "retrieved_on": 2},
+        {"id": "g", "created_utc": "n/a", "body": "undated undated undated"},
+    ]
+    data = write_tables(spark, {"comments": comment_rows(rows), "stop_terms": [(" Banana", "own")]})
+    found = vocabulary.daily_vocabulary(spark, data, days=["2015-02-02"], min_freq=2).collect()
+    assert sorted((str(r["day"]), r["rank"], r["word"], r["freq"]) for r in found) == [("2015-02-02", 1, "apple", 3), ("2015-02-02", 2, "grape", 3)]
+    on_day = row_jobs.comments_on_days(spark, data, days=["2015-02-02"]).collect()
+    assert {r["id"]: r["body"] for r in on_day} == {r["id"]: r["body"] for r in rows[:4]} | {"f": None}
