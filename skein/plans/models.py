@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import clean_words
 from skein.functions.time import iso_weekday, utc_date, utc_hour
-from skein.operators.versions import dated_comments, latest_comments
+from skein.operators.versions import latest_comments, timed_comments
 from skein.operators.forecast import current_hourly_records
 from skein.plans.vocabulary import remove_stop_words, stopword_set
 from skein.session import checkpoint_dir
@@ -35,8 +35,8 @@ def comment_features(dated: DataFrame, num_features: int = 1 << 18) -> DataFrame
         F.coalesce(clean_words("body"), F.array().cast("array<string>")),
         F.array(
             F.concat(F.lit("community="), F.lower(F.coalesce("subreddit", F.lit("")))),
-            F.concat(F.lit("hour="), utc_hour("epoch").cast("string")),
-            F.concat(F.lit("weekday="), iso_weekday(utc_date("epoch")).cast("string")),
+            F.concat(F.lit("hour="), F.coalesce(utc_hour("epoch").cast("string"), F.lit("none"))),
+            F.concat(F.lit("weekday="), F.coalesce(iso_weekday(utc_date("epoch")).cast("string"), F.lit("none"))),
         ),
     )
     with_tokens = dated.withColumn("_tokens", tokens)
@@ -47,14 +47,14 @@ def gilded_comment_model(spark: SparkSession, data_dir: str, reg: float = 0.01)
     """Score every comment with the probability of being gilded, learnt from body, community and time.
 
     Logistic regression on hashed features, with positives up-weighted to
-    balance the rare class. One row per current comment with a time: id,
+    balance the rare class. One row per current comment: id,
     subreddit, gilded (the label: gilded at least once), score, held_out.
     """
     checkpoint_dir(spark)
-    dated = dated_comments(read_comments(spark, data_dir), ["subreddit", "gilded", "body"])
+    comments = timed_comments(read_comments(spark, data_dir), ["subreddit", "gilded", "body"])
     # The optimiser passes over the training rows many times; a checkpoint
     # cuts the dedupe shuffle out of every pass.
-    data = comment_features(dated).select(
+    data = comment_features(comments).select(
         "id",
         "subreddit",
         (F.coalesce(F.col("gilded"), F.lit(0)) >= 1).alias("gilded"),

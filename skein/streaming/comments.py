@@ -12,6 +12,7 @@ from every count.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from skein.operators.versions import latest_by_key, latest_comments
 from skein.plans.activity import is_gilded_once
 from skein.plans.common_sql import CLEAN_WORDS_EXPR, LATEST_TIMED_COMMENTS_CTE, STOP_WORDS_CTE
 from skein.plans.communities import COMMUNITY_MONTH_COUNTS_SQL
-from skein.plans.ingest import classify_versions
+from skein.plans.ingest import COMMENT_QUARANTINE_SQL, classify_versions
 from skein.plans.vocabulary import remove_stop_words, stop_words
 from skein.session import checkpoint_dir
 from skein.sources.tables import COMMENT_SCHEMA, read_table, table_path
@@ -52,9 +53,8 @@ def _newest_per_id(batch: DataFrame) -> DataFrame:
     return latest_comments(batch, [c for c in VERSION_FIELDS if c != "id"])
 
 
-def _latest_versions(logged: DataFrame) -> DataFrame:
-    latest = latest_by_key(logged, ["id"], "retrieved_on", [c for c in VERSION_FIELDS if c != "id"])
-    return latest.select(*VERSION_FIELDS)
+def _latest_versions(logged: DataFrame, columns: Sequence[str] = VERSION_FIELDS) -> DataFrame:
+    return latest_by_key(logged, ["id"], "retrieved_on", [c for c in columns if c != "id"]).select(*columns)
 
 
 class CommentVersionStream:
@@ -73,9 +73,14 @@ class CommentVersionStream:
             self.log.compact(self.spark, last, _latest_versions)
         return self
 
-    def current(self) -> DataFrame:
-        """Current version of each id seen so far, with parsed time and rejection reason."""
-        return classify_versions(self.log.current(self.spark, _latest_versions))
+    def current(self, columns: Sequence[str] = VERSION_FIELDS) -> DataFrame:
+        """Current version of each id seen so far, with parsed time and rejection reason.
+
+        Of the logged fields, only ``columns`` and those that these results need
+        are read and shuffled.
+        """
+        needed = [c for c in VERSION_FIELDS if c in {"id", "subreddit", "created_utc", *columns}]
+        return classify_versions(self.log.current(self.spark, lambda logged: _latest_versions(logged, needed)))
 
 
 def version_stream(spark: SparkSession, data_dir: str) -> CommentVersionStream:
@@ -92,6 +97,10 @@ def ingested(current: DataFrame) -> DataFrame:
     )
 
 
+def rejected(current: DataFrame) -> DataFrame:
+    return current.where(F.col("reason").isNotNull()).select("id", "batch_month", "created_utc", "reason")
+
+
 def hourly(current: DataFrame) -> DataFrame:
     dated = current.where(F.col("created_at").isNotNull()).withColumn(
         "_e", F.unix_seconds("created_at")
@@ -123,20 +132,25 @@ def streaming_comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested(version_stream(spark, data_dir).current())
 
 
+def streaming_comment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments that the stream sets aside, with the reason, until a better version of them arrives."""
+    return rejected(version_stream(spark, data_dir).current(["batch_month"]))
+
+
 def streaming_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running comment counts per UTC hour from the comment stream, all and gilded-once."""
-    return hourly(version_stream(spark, data_dir).current())
+    return hourly(version_stream(spark, data_dir).current(["gilded"]))
 
 
 def streaming_community_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running comment counts per community and UTC month from the comment stream."""
-    return community_months(version_stream(spark, data_dir).current()).select("month", "subreddit", "count")
+    return community_months(version_stream(spark, data_dir).current([])).select("month", "subreddit", "count")
 
 
 def streaming_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running non-stop word counts per UTC day from the comment stream, every comment counting."""
     stops = stop_words(read_table(spark, data_dir, "stop_terms"))
-    return word_counts(version_stream(spark, data_dir).current(), stops).select("day", "word", "freq")
+    return word_counts(version_stream(spark, data_dir).current(["body"]), stops).select("day", "word", "freq")
 
 
 # Once the whole table has arrived, the streamed tables equal these batch
@@ -150,6 +164,8 @@ FROM dated WHERE subreddit IS NOT NULL
 """
 )
 
+STREAMING_COMMENT_QUARANTINE_SQL = COMMENT_QUARANTINE_SQL
+
 STREAMING_HOURLY_COUNTS_SQL = (
     "WITH "
     + LATEST_TIMED_COMMENTS_CTE

@@ -241,7 +241,7 @@ def test_salted_product_of_a_hot_inner_index(spark):
 
     schema = "k long, row int, col int, val double"
     left, right = spark.createDataFrame(cells(a), schema), spark.createDataFrame(cells(b), schema)
-    out = multiply_cells(left, right, ["k"], work_per_task=100, max_salt=8).collect()
+    out = multiply_cells(left, right, ["k"], work_per_task=100).collect()
     got = np.zeros((60, 40))
     for r in out:
         got[r["row"] - 1, r["col"] - 1] = r["val"]
@@ -282,3 +282,12 @@ def test_power_iteration_says_if_it_does_not_settle(spark):
     dims = spark.createDataFrame([(1, 2)], "matrix_id int, dim int")
     with pytest.raises(RuntimeError):
         matrices.power_iteration_norms(cells, dims, max_iter=4, check_every=2)
+
+
+def test_one_left_cell_against_many_right_cells(spark):
+    from skein.operators.matrix import multiply_cells
+
+    left = spark.createDataFrame([(1, 1, 1, 2.0)], "k int, row int, col int, val double")
+    right = spark.createDataFrame([(1, 1, j, float(j)) for j in range(1, 501)], "k int, row int, col int, val double")
+    out = multiply_cells(left, right, ["k"], work_per_task=100).collect()
+    assert sorted((r["row"], r["col"], r["val"]) for r in out) == [(1, j, 2.0 * j) for j in range(1, 501)]

@@ -28,9 +28,10 @@ def test_gilded_model_finds_a_planted_signal(spark):
                 "gilded": 1 if praised else 0,
             }
         )
+    rows += [{"created_utc": "n/a", "body": "river"}, {"created_utc": None, "body": None}]
     data = write_tables(spark, {"comments": comment_rows(rows)})
     scored = models.gilded_comment_model(spark, data)
-    assert scored.count() == 1500
+    assert scored.count() == 1502
     held = scored.where("held_out").select(
         F.col("gilded").cast("double").alias("label"), F.col("score").alias("rawPrediction")
     )

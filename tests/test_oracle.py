@@ -20,6 +20,7 @@ CASES = [
 
 STREAM_CASES = [
     (comment_streams, "streaming_comment_ingest"),
+    (comment_streams, "streaming_comment_quarantine"),
     (comment_streams, "streaming_hourly_counts"),
     (comment_streams, "streaming_community_month_counts"),
     (comment_streams, "streaming_daily_word_counts"),
