@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     signed = stored(signatures(docs, shingle_words), "signatures")
     usable = signed.where("size > 0 AND doc_id IS NOT NULL")
-    classes = usable.groupBy("size", "low", "high").agg(F.min("doc_id").alias("id"))
+    classes = usable.groupBy("size", "low", "high").agg(F.min("doc_id").alias("id"), (F.count("*") > 1).alias("several"))
     ones = usable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "size", "marks", "keys")
     placed = ones.select("id", F.explode("keys").alias("key"))
     buckets = placed.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -209,8 +209,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     grown = shared.join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(marks, "id")
     found = components(links.unionByName(stored(missing_links(grown, sets, least, percent), "links")))
 
-    known = signed.select("doc_id", "size", "low", "high").join(classes, ["size", "low", "high"], "left").join(found.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id"))
+    # One row for each class that has several texts or links. Kept as a table, so that Spark can split the join where a class is very large.
+    linked = classes.join(found.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left").where("several OR component IS NOT NULL")
+    answers = stored(linked.select("size", "low", "high", F.coalesce("component", "id").alias("component")), "classes")
+    known = signed.select("doc_id", "size", "low", "high").join(answers, ["size", "low", "high"], "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return known.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
