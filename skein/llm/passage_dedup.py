@@ -7,6 +7,9 @@ starts in a document with a smaller doc_id. To find such windows everywhere:
   the same for several windows in a row; those travel together, packed as one
   string of word hashes, to the bucket of their minimiser. Equal windows have
   equal minimisers, so they meet there, and sorting brings them together.
+* Word pairs that occur often are counted first and can't be minimisers, as all
+  windows around them would fill one bucket. A window of such pairs only goes by
+  the sum of all its pairs, which equal windows share too.
 * Of equal strings that start out in the same task, only those of the smallest
   doc_id travel; for the others the answer is known. A passage that a third of
   all documents share therefore reaches its bucket a few times only.
@@ -30,24 +33,56 @@ from skein.llm.words import WordReader, member_of, mixed, ngram_hashes, stretch,
 WINDOW = 13
 TASK_BYTES = 16 << 20  # text whose windows one task sorts, about
 PACKED = "bucket int, runs int, words int, packed binary"
+NEVER = np.uint64(2**64 - 1)  # stands for a pair that can't be a minimiser
 
 
-def window_runs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def common_pairs(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Which word pairs are too common for a minimiser, by the last bits of their hashes.
+
+    A pair is in at most 12 windows for each time it occurs. All pairs whose
+    windows could fill a quarter of a bucket are found; some rarer ones that
+    share their last bits, or come near that, count as common too.
+    """
+    slots, share = 1 << max(16, (256 * buckets).bit_length()), 1 / (4 * (WINDOW - 1) * buckets)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, counts = WordReader(fold_case=False), np.zeros(slots, np.int64)
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0), 4 << 20):
+                pairs = ngram_hashes(reader.read(data, offsets).hashes, 2)
+                counts += np.bincount((pairs & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+        # What tasks leave out adds up to half the share at most, so the other half decides.
+        often = np.flatnonzero(counts > share / 2 * counts.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, often]), pa.array(np.r_[counts.sum(), counts[often]])], ["slot", "n"])
+
+    counted = docs.where("doc_id IS NOT NULL").select(F.col("text").cast("binary")).mapInArrow(count, "slot long, n long")
+    found = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    slot, n = (found.column(k).to_numpy() for k in (0, 1))
+    common = np.zeros(slots, bool)
+    common[slot[(slot >= 0) & (n > share / 2 * n[slot < 0].sum())]] = True
+    return common
+
+
+def window_runs(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that share a minimiser: first word, number of words, minimiser."""
     pairs = ngram_hashes(hashes, 2)
-    low, span = pairs, 1
+    low, span = np.where(common[(pairs & np.uint64(len(common) - 1)).astype(np.int64)], NEVER, pairs), 1
     for step in (1, 2, 4, 4):  # the smallest of 2, 4, 8 and at last 12 pairs
         low, span = np.minimum(low[:-step], low[step:]), span + step
     starts = stretch(bounds[:-1], np.maximum(np.diff(bounds) - WINDOW + 1, 0))
     if not len(starts):
         return starts, starts, low[:0]
     low = low[starts]
+    without = np.flatnonzero(low == NEVER)
+    sums = np.r_[np.uint64(0), np.cumsum(pairs, dtype=np.uint64)]
+    low[without] = mixed(sums[starts[without] + WINDOW - 1] - sums[starts[without]])
     first = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (starts[1:] != starts[:-1] + 1)])
     return starts[first], np.diff(np.r_[first, len(low)]) + WINDOW - 1, low[first]
 
 
 def pack(docs: DataFrame, buckets: int) -> DataFrame:
     """Packs the windows of all documents into rows for each bucket; rows without words hold what is known already."""
+    common = common_pairs(docs, buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold_case=False)
@@ -55,7 +90,7 @@ def pack(docs: DataFrame, buckets: int) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for rows, data, offsets in text_slices(batch.column(1), 4 << 20):
                 words = reader.read(data, offsets)
-                starts, sizes, low = window_runs(words.hashes, words.bounds)
+                starts, sizes, low = window_runs(words.hashes, words.bounds, common)
                 if not len(starts):
                     continue
                 row = np.searchsorted(words.bounds, starts, "right") - 1

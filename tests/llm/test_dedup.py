@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import numpy as np
 import pytest
 from llm_corpus import SCHEMA, documents, rows_by_id, words_of
 
 from skein.llm.components import components
 from skein.llm.line_dedup import without_repeated_lines
 from skein.llm.near_dedup import near_duplicates
-from skein.llm.passage_dedup import without_repeated_passages
+from skein.llm.passage_dedup import pack, without_repeated_passages
+from skein.llm.words import WordReader, ngram_hashes
 
 
 def shingle_set(text, n):
@@ -63,6 +66,20 @@ def test_passages_match_brute_force(spark):
         assert (r["n_words"], r["n_removed"], bytes(r["kept"]).decode()) == (len(stays), stays.count(False), kept)
 
 
+def test_windows_around_a_common_word_pair_are_spread(spark):
+    rng = random.Random(3)
+
+    def pair_hash(pair):
+        text = " ".join(pair).encode()
+        return ngram_hashes(WordReader(fold_case=False).read(np.frombuffer(text, np.uint8), np.array([0, len(text)])).hashes, 2)[0]
+
+    common = min(((f"of{k}", "the") for k in range(2000)), key=pair_hash)  # the minimiser of most windows it is in
+    text = lambda: " ".join(w for _ in range(100) for w in (*common, *(f"w{rng.randrange(10**6)}" for _ in range(8))))
+    docs = spark.createDataFrame([(i, text()) for i in range(60)], "doc_id long, text string")
+    words = [r["n"] for r in pack(docs, 16).groupBy("bucket").agg({"words": "sum"}).toDF("bucket", "n").collect()]
+    assert max(words) < 2 * sum(words) / 16
+
+
 def test_lines_seen_before_go(spark):
     passage = "first line\nsecond line\n\n  third line\nfourth line"
     texts = {1: f"start\n{passage}\nend", 2: f"{passage}\nown end", 3: "first line\nsecond line", 4: None, 5: "\n".join(["same"] * 5), 6: ""}
