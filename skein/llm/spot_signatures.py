@@ -10,6 +10,11 @@ two sets alone bound it, so only sets whose sizes lie near each other can be
 alike: ``length_partition`` cuts sizes so that a set's likes are in its own
 partition or the next ones, and ``similar`` gives up as soon as the words left
 to compare can't reach the threshold.
+
+Likes are searched among all fingerprints. Two sets that are alike have one of
+their rarest signatures in common, so only sets of near sizes that share such a
+one are compared. Signatures that no other text has come first among the rare
+ones; most texts have so many of them that they are compared with nothing.
 """
 
 from __future__ import annotations
@@ -26,9 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
+from skein.llm.components import components
 from skein.llm.function_words import FUNCTION_WORDS
-from skein.llm.tables import read_table
-from skein.llm.words import HashIndex, WordReader, ngram_hashes, text_slices
+from skein.llm.near_dedup import BLOCK, confirmed, missing_links
+from skein.llm.tables import read_table, stored
+from skein.llm.words import HashIndex, WordReader, ngram_hashes, stretch, text_slices
 
 CHAIN = 2  # content words in a signature
 TASK_BYTES = 16 << 20  # text that one task compares, about
@@ -80,7 +87,101 @@ def to_text(signatures: np.ndarray) -> str:
 
 def length_partition(size: int, threshold: float) -> int:
     """Sets at least ``threshold`` alike are in the same partition or in neighbouring ones."""
-    return int(math.log(max(size, 1)) / -math.log(threshold)) if 0 < threshold < 1 else 0
+    # Partitions are a little wider than needed, so that rounding can't put a like two further on.
+    return int(math.log(max(size, 1)) / (1e-9 - math.log(threshold))) if 0 < threshold < 1 else 0
+
+
+def set_id(signatures: np.ndarray) -> int:
+    """A number that texts with equal fingerprints share."""
+    return int.from_bytes(hashlib.sha256(signatures.tobytes()).digest()[:8], "little", signed=True)
+
+
+def distinct_sets(docs: DataFrame, percent: int) -> DataFrame:
+    """Each fingerprint once, if not empty: id, signatures, length partition, smallest doc_id and number of texts."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spotter = Spotter()
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                sets = spotter.sets(part.column(1))
+                ends = np.r_[0, np.cumsum([len(x) for x in sets])]
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), pa.array([set_id(x) for x in sets], pa.int64()),
+                    pa.array([length_partition(len(x), percent / 100) for x in sets], pa.int32()), lists,
+                ], ["doc_id", "id", "part", "shingles"])
+
+    found = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(collect, "doc_id long, id long, part int, shingles array<long>")
+    return found.where(F.size("shingles") > 0).groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.any_value("part").alias("part"), F.any_value("shingles").alias("shingles"))
+
+
+def rare_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """Keys (key, id) of which sets at least ``percent`` alike share one: rare signatures with the own and the next length partition."""
+    spots = sets.select("id", F.explode("shingles").alias("spot"))
+    known = spots.join(spots.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1"), "spot")
+    shared = known.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("shared"))
+    size = F.size("shingles")
+    # The rarest ones, one more than may be missing in a like; those that are in no other set count first.
+    rarest = size - F.ceil(size * percent / 100).cast("int") + 1 - (size - F.size("shared"))
+    keys = sets.select("id", "part", size.alias("size"), "shingles").join(shared, "id").withColumn("take", rarest).where("take > 0")
+    spot = keys.select("id", "part", F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("rare"))
+    return spot.select("id", F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("at"), "rare.spot").select(F.xxhash64("spot", "at").alias("key"), "id")
+
+
+def link_counts(members: DataFrame, percent: int) -> DataFrame:
+    """For each of the members (component, id, copies, shingles): how many texts of other members are at least ``percent`` alike.
+
+    A large component is cut into blocks, and every two blocks meet in a cell.
+    """
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    cells = (
+        members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "copies", (F.col("own") > F.col("other")).alias("second"), "shingles")
+    )
+
+    def count(cell: pa.Table) -> pa.Table:
+        within = cell.column("x")[0] == cell.column("y")[0]
+        copies, second = cell.column("copies").to_numpy(), cell.column("second").to_numpy()
+        lists = cell.column("shingles").combine_chunks()
+        found, bounds = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+        size, links = np.diff(bounds), np.zeros(len(cell), np.int64)
+        for k in range(len(cell)) if within else np.flatnonzero(~second):
+            others = np.arange(k + 1, len(cell)) if within else np.flatnonzero(second)
+            others = others[100 * np.minimum(size[others], size[k]) >= percent * np.maximum(size[others], size[k])]
+            if len(others):
+                mine, theirs = found[bounds[k] : bounds[k + 1]], found[stretch(bounds[others], size[others])]
+                same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                both = np.add.reduceat(same.astype(np.int64), np.r_[0, np.cumsum(size[others])[:-1]])
+                alike = others[100 * both >= percent * (size[k] + size[others] - both)]
+                links[k] += copies[alike].sum()
+                links[alike] += copies[k]
+        return pa.table({"id": cell.column("id"), "links": links})
+
+    return cells.groupBy("component", "x", "y").applyInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+
+def alike(docs: DataFrame, percent: int) -> DataFrame:
+    """For each fingerprint (set_id) that is like another text's: its class and the number of other texts at least ``percent`` alike.
+
+    Links are followed: a class has all texts that they lead to, and is known by their smallest doc_id.
+    """
+    sets = stored(distinct_sets(docs, percent), "fingerprints")
+    placed = stored(rare_keys(sets, percent), "rare")
+    shared = placed.join(placed.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n"), "key")
+    # Most links show when each set is compared with the one that it shares most keys with; what is still apart is compared in full.
+    near = shared.where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("b"))
+    links = stored(confirmed(near.select(F.col("id").alias("a"), "b"), sets, percent), "links")
+    sizes = sets.select("id", F.size("shingles").alias("size"), F.lit(b"\0").alias("marks"))
+    grown = shared.select("key", "id").join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(sizes, "id")
+    found = components(links.unionByName(stored(missing_links(grown, sets.select("id", "shingles"), {}, percent), "links")))
+    found = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())  # the smallest id isn't in it yet
+    members = found.join(sets, "id")
+    classes = members.groupBy("component").agg(F.min("first").alias("class_id"))
+    linked = found.join(classes, "component").join(link_counts(members.select("component", "id", "copies", "shingles"), percent), "id")
+    every = sets.select("id", "first", "copies").join(linked, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    return stored(every.select(F.col("id").alias("set_id"), F.coalesce("class_id", "first").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "classes")
 
 
 def similar(left: np.ndarray, right: np.ndarray, threshold: float = 0.0) -> float:
@@ -131,8 +232,12 @@ def with_next(docs: DataFrame) -> DataFrame:
     return dealt.repartitionById(max(1, len(borders) - 1), "range").sortWithinPartitions("spare", F.desc("place"), "text").select("doc_id", "text", "spare")
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """For each row: its fingerprint, that of an edited copy, and how alike it is to that copy and to the next document.
+def fingerprints(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """For each row: its fingerprint, that of an edited copy, how alike it is to that copy and to the next document, and its likes among all.
+
+    ``links`` is the number of other rows whose fingerprints are at least
+    ``percent`` alike; ``class_id`` is the smallest doc_id that links lead to. A
+    text without words has no links.
 
     The edited copy has the second half of its characters replaced by the first
     ones of the next document (the next smaller doc_id; after the smallest comes
@@ -153,8 +258,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 pa.array([to_text(x) for x in own[:-1]]), pa.array([to_text(x) for x in changed]),
                 pa.array([similar(x, y) for x, y in zip(own, changed, strict=False)], pa.float64()),
                 pa.array([similar(x, y) for x, y in zip(own, own[1:], strict=False)], pa.float64()),
+                pa.array([set_id(x) for x in own[:-1]], pa.int64()),
             ]
-            return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+            return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "set_id"])
 
         ended = False
         for batch in batches:
@@ -172,8 +278,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 if len(ids) > 1:
                     yield rows(ids, texts)
 
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return with_next(docs).mapInArrow(compare, schema)
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, set_id long"
+    found = with_next(docs).mapInArrow(compare, schema).join(alike(docs, percent), "set_id", "left").drop("set_id")
+    return found.withColumns({"class_id": F.coalesce("class_id", "doc_id"), "links": F.coalesce("links", F.lit(0))})
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

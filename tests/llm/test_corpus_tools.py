@@ -116,6 +116,18 @@ def test_fingerprints_match_their_sets(spark):
         assert math.isclose(x["near_edited"], likeness(signatures(x["fingerprint"]), signatures(x["edited_fingerprint"])))
 
 
+def test_likes_are_found_among_all_fingerprints(spark, monkeypatch):
+    monkeypatch.setattr(spot_signatures, "BLOCK", 2)  # so that classes are cut into blocks
+    found = rows_by_id(spot_signatures.fingerprints(documents(spark), 60))
+    sets = {i: {x["fingerprint"][k : k + 8] for k in range(0, len(x["fingerprint"]), 8)} for i, x in found.items()}
+    likes = {i: [j for j, b in sets.items() if i != j and a and 100 * len(a & b) >= 60 * len(a | b)] for i, a in sets.items()}
+    least = {i: i for i in sets}
+    for _ in sets:
+        least = {i: min([least[i], *(least[j] for j in likes[i])]) for i in sets}
+    assert {i: (x["class_id"], x["links"]) for i, x in found.items()} == {i: (least[i], len(likes[i])) for i in sets}
+    assert max(map(len, likes.values())) > 2
+
+
 def test_pruned_similarity():
     rng = np.random.default_rng(1)
     for _ in range(200):
