@@ -18,15 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
 from skein.llm.tables import read_table
-from skein.llm.words import ByteHasher, HashIndex, by_level, mixed, text_slices
+from skein.llm.words import ByteHasher, HashIndex, by_level, mixed, row_sums, stretch, text_slices
 
 SPACE = "▁"  # how pieces write a space
 MODEL_FILE = "piece_bpe_32k.model"
+LATTICE_BYTES = 1 << 20  # of words whose lattices are in memory together
 
 
 def model_path() -> str:
@@ -139,13 +141,22 @@ class Sampler:
         new[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(new)
         ends, row = np.r_[starts[1:], len(data)], np.searchsorted(offsets, starts, "right") - 1
-        _, sample, which = np.unique(self.hasher.between(self.hasher.sums(data), starts, ends), return_index=True, return_inverse=True)
-        sizes = (ends - starts)[sample]
-        until = np.cumsum(sizes)
-        shares, pieces, levels, rank = self.lattice(data[np.repeat(starts[sample] - until + sizes, sizes) + np.arange(until[-1])], until)
-
         place = np.arange(len(starts)) - np.searchsorted(starts, offsets)[row]
         seeds = mixed(keys[row] + place.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+        # Some words at a time, so that a very long text takes no more memory than a short one.
+        cuts, found = [0], []
+        while cuts[-1] < len(starts):
+            cuts.append(max(cuts[-1] + 1, int(np.searchsorted(ends, starts[cuts[-1]] + LATTICE_BYTES, "right"))))
+            a, b = cuts[-2:]
+            found.append(self.draw_words(data[starts[a] : ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a], seeds[a:b]))
+        counts = np.concatenate([n for _, n in found])
+        return np.concatenate([ids for ids, _ in found]), np.bincount(row, counts, minlength=len(keys)).astype(np.int64)
+
+    def draw_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sampled pieces of each word, end to end, and how many each word has."""
+        _, sample, which = np.unique(self.hasher.between(self.hasher.sums(data), starts, ends), return_index=True, return_inverse=True)
+        sizes = (ends - starts)[sample]
+        shares, pieces, levels, rank = self.lattice(data[stretch(starts[sample], sizes)], np.cumsum(sizes))
         left, at, rank, steps = np.arange(len(starts)), sizes[which] - 1, rank[which], []
         while len(left):
             seeds = mixed(seeds + np.uint64(0x9E3779B97F4A7C15))
@@ -161,7 +172,7 @@ class Sampler:
         last, out = np.cumsum(counts) - 1, np.empty(counts.sum(), np.int32)
         for k, (word, found) in enumerate(steps):
             out[last[word] - k] = found
-        return out, np.bincount(row, counts, minlength=len(keys)).astype(np.int64)
+        return out, counts
 
 
 def encode(text: Column, key: Column, pieces: Pieces) -> Column:
@@ -187,12 +198,23 @@ def encode(text: Column, key: Column, pieces: Pieces) -> Column:
 
 def decode(ids: Column, pieces: Pieces) -> Column:
     """The text that a segmentation stands for."""
-    raw = pieces.raw
+    sizes = np.array([len(x) for x in pieces.raw])
+    starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pieces.raw), np.uint8)
 
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            values, offsets, empty = lists.values.to_numpy().tolist(), lists.offsets.to_numpy(), lists.is_null().to_numpy(zero_copy_only=False)
-            yield pa.array([None if empty[k] else b"".join([raw[i] for i in values[offsets[k] : offsets[k + 1]]])[1:] for k in range(len(lists))], pa.binary())
+            parts = [pa.array([], pa.binary())]
+            for at in range(0, len(lists), 250):
+                part = lists.slice(at, 250)
+                found, lengths = part.flatten().to_numpy(), part.value_lengths().fill_null(0).to_numpy()
+                text = letters[stretch(starts[found], sizes[found])]
+                size = row_sums(sizes[found], np.r_[0, np.cumsum(lengths)])
+                kept = np.ones(len(text), bool)
+                kept[(np.cumsum(size) - size)[size > 0]] = False  # the space before the first word
+                ends = np.r_[0, np.cumsum(np.maximum(size - 1, 0))].astype(np.int32)
+                texts = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(text[kept])])
+                parts.append(pc.if_else(part.is_null(), None, texts))
+            yield pa.concat_arrays(parts)
 
     return F.arrow_udf(join, "binary")(ids).cast("string")
 
