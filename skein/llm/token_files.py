@@ -33,7 +33,7 @@ from skein.llm.words import WordReader, row_sums, stretch, text_slices
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK = 256  # documents in a block
 SHARD_BYTES = 128 << 20  # of ids before coding, about
-KNOWN_WORDS = 300_000  # whose ids a task remembers
+KNOWN_PARTS = 300_000  # parts of words whose ids a task remembers
 
 # Control byte -> the lengths of its four ids, the first in the lowest bits.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2)) % 4 + 1
@@ -41,12 +41,12 @@ MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 # How a tokenizer file says that white space only parts words and that letters come in lower case.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Words in which that is easy to follow: ASCII without apostrophes, and the letters of Latin-1.
-PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
+# That is easy to follow in words of ASCII without apostrophes (or <, which opens special tokens) and of Latin-1 letters.
 PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|\n|[^a-z0-9ß-öø-ÿ\n]+")
 # Byte-level vocabularies write bytes that don't print as characters from 256 on.
 UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_NAMES = {b: 256 + k for k, b in enumerate(UNSEEN)}
+WORD_END = 0xFFFFFFFF  # no id
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -56,58 +56,65 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes many texts as the tokenizer does, each different word only once."""
+    """Encodes many texts as the tokenizer does, the different words of a slice once and each new part of a word once."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer, self.reader = Tokenizer.from_str(definition), WordReader(fold_case=False)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         rules = json.loads(definition)
         steps = (rules["normalizer"] or {}).get("normalizers", []), (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
-        self.by_word = [s["type"] for s in steps[0]] == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in steps[1]] == ["Split", "ByteLevel"] and steps[1][0]["pattern"] == {"Regex": SPLIT}
-        self.words: dict[int, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
-
-    def part(self, part: str) -> tuple[int, ...]:
-        found = self.parts.get(part)
-        if found is None:
-            written = part.encode().decode("latin-1").translate(BYTE_NAMES)
-            found = self.parts[part] = tuple([t.id for t in self.tokenizer.model.tokenize(written)])
-        return found
-
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        plain = [PLAIN.fullmatch(w) is not None and not any(s in w for s in self.special) for w in words]
-        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False))
-        easy, held = [], ()
-        for part in PARTS.findall("".join([w + "\n" for w, p in zip(words, plain, strict=True) if p]).lower()):
-            if part == "\n":
-                easy.append(held)
-                held = ()
-            else:
-                held += self.part(part)
-        quick = iter(easy)
-        return [next(quick) if p else tuple(next(others).ids) for p in plain]
+        self.by_word = (
+            [s["type"] for s in steps[0]] == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in steps[1]] == ["Split", "ByteLevel"]
+            and steps[1][0]["pattern"] == {"Regex": SPLIT} and all(t["content"].startswith("<") for t in rules["added_tokens"])
+        )
+        self.odd = np.ones(256, bool)
+        self.odd[33:127] = self.odd[0xC3] = False
+        self.odd[[39, 60]] = True
+        self.parts = {"\n": (WORD_END,)}
+
+    def odd_bytes(self, data: np.ndarray) -> np.ndarray:
+        """Marks what isn't ASCII or a letter of Latin-1, which are two bytes, the first 0xC3."""
+        odd, second = self.odd[data], np.flatnonzero(data[:-1] == 0xC3) + 1
+        odd[second] = (data[second] == 0x97) | (data[second] == 0xB7)  # the signs for times and divided by
+        return odd
+
+    def encode_plain(self, words: str) -> np.ndarray:
+        """The ids of words without odd bytes, with WORD_END after each, as the line feed after it says."""
+        parts = PARTS.findall(words.lower())
+        if len(self.parts) > KNOWN_PARTS:
+            self.parts = {"\n": (WORD_END,)}
+        tokenize = self.tokenizer.model.tokenize
+        for part in set(parts) - self.parts.keys():
+            self.parts[part] = tuple([t.id for t in tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES))])
+        return np.array(list(chain.from_iterable(map(self.parts.__getitem__, parts))), np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that lie end to end in ``data``, and how many each text has."""
-        raw = data.tobytes()
+        whole = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if not self.by_word:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
-        if len(self.words) > KNOWN_WORDS:
-            self.words, self.parts = {}, {}
+            raw = data.tobytes()
+            found = whole([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+            return np.array(list(chain.from_iterable(found)), np.uint32), np.array([len(x) for x in found], np.int64)
         words = self.reader.read(data, offsets)
-        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.words]
-        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-        self.words.update(zip([keys[k] for k in new], self.encode_words([raw[a:b].decode() for a, b in spans]), strict=True))
-        found = [self.words[key] for key in keys]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids, starts = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), np.cumsum(sizes) - sizes
-        return ids[stretch(starts[which], sizes[which])], row_sums(sizes[which], words.bounds)
+        if not len(words.hashes):
+            return np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        starts, ends = words.starts[first], words.ends[first]
+        before = np.r_[0, np.cumsum(self.odd_bytes(data))]
+        odd = before[ends] > before[starts]
+        sizes = ends[~odd] - starts[~odd] + 1
+        text = data[np.minimum(stretch(starts[~odd], sizes), len(data) - 1)]
+        text[np.cumsum(sizes) - 1] = 10
+        others = whole([data[a:b].tobytes().decode() for a, b in zip(starts[odd].tolist(), ends[odd].tolist(), strict=True)])
+        ids = np.concatenate([self.encode_plain(text.tobytes().decode()), np.array([i for found in others for i in (*found, WORD_END)], np.uint32)])
+        until = np.flatnonzero(ids == WORD_END)
+        place = np.empty(len(first), np.int64)
+        place[np.r_[np.flatnonzero(~odd), np.flatnonzero(odd)]] = np.arange(len(first))
+        begins = np.r_[0, until[:-1] + 1][place[which]]
+        counts = until[place[which]] - begins
+        return ids[stretch(begins, counts)], row_sums(counts, words.bounds)
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -225,7 +232,8 @@ def read_tokens(files: DataFrame, by_rank: np.ndarray) -> DataFrame:
     whole = files.groupBy("shard").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
     before = whole.select(F.col("shard").alias("of"), (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
     found = files.select("shard", "start", "doc_ids", "sizes", "control", "data").mapInArrow(decode, "shard int, doc_id long, start long, ids binary")
-    return found.join(before, F.col("shard") == F.col("of")).select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    # One number for each 128 MB of ids: ten megabytes for a hundred terabytes.
+    return found.join(F.broadcast(before), F.col("shard") == F.col("of")).select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
