@@ -24,24 +24,80 @@ from pyspark.sql import functions as F
 
 from skein.functions.python_tasks import ship_by_value
 from skein.llm.tables import read_table, stored
+from skein.llm.words import WordReader, mixed, stretch, text_slices
 
 TOP = 200
 LEAST_DOCUMENTS = 3
 CHUNK = 50_000  # words that a task compares at a time
-NOT_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+HELD = 1 << 20  # different words that a task gathers before it passes them on
+
+
+class TermReader(WordReader):
+    """Reads runs of ASCII letters and of characters beyond ASCII, with A to Z in lower case."""
+
+    def __init__(self) -> None:
+        super().__init__(fold_case=True)
+        byte = np.arange(256)
+        self.small = np.where((byte >= 65) & (byte <= 90), byte + 32, byte).astype(np.uint8)
+        self.space = ~((self.small >= 97) & (self.small <= 122) | (byte >= 128))
+        self.value[self.space] = 0
+
+
+class Gathered:
+    """Counts of words, each known by a hash of the word and its group."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, ...]] = []
+        self.size = 0
+
+    def add(self, keys: np.ndarray, groups: np.ndarray, n: np.ndarray, docs: np.ndarray, sizes: np.ndarray, letters: np.ndarray) -> None:
+        self.parts.append((keys, groups, n, docs, sizes, letters))
+        self.size += len(keys)
+
+    def merge(self) -> None:
+        keys, groups, n, docs, sizes, letters = map(np.concatenate, zip(*self.parts, strict=True))
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        starts = (np.cumsum(sizes) - sizes)[first]
+        total = lambda x: np.bincount(which, x, len(keys)).astype(np.int64)
+        self.parts, self.size = [(keys, groups[first], total(n), total(docs), sizes[first], letters[stretch(starts, sizes[first])])], len(keys)
+
+    def table(self, names: list[tuple[str, str]]) -> pa.RecordBatch:
+        _, groups, n, docs, sizes, letters = self.parts[0]
+        ends = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+        terms = pa.Array.from_buffers(pa.string(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+        langs, sources = (pa.array(x, pa.string()).take(pa.array(groups)) for x in zip(*names, strict=True))
+        self.parts, self.size = [], 0
+        return pa.RecordBatch.from_arrays([langs, sources, terms, pa.array(n), pa.array(docs)], ["lang", "source", "term", "n", "docs"])
 
 
 def term_counts(docs: DataFrame, least: int) -> DataFrame:
-    """Words that at least ``least`` documents of a language have: lang, term, n, and ``counts`` for each source that has it.
+    """Words that at least ``least`` documents of a language have: lang, term, n, and ``counts`` for each source that has it."""
 
-    A word is a run of ASCII letters and characters beyond ASCII; only A to Z are lower-cased.
-    """
-    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select("lang", "source", F.array_remove(F.split(small, NOT_LETTERS), "").alias("words"))
-    # Each word once for every occurrence, and once more for the document.
-    one = words.select("lang", "source", F.explode("words").alias("term"), F.lit(1).alias("n"), F.lit(0).alias("docs"))
-    once = words.select("lang", "source", F.explode(F.array_distinct("words")).alias("term"), F.lit(0).alias("n"), F.lit(1).alias("docs"))
-    by_source = one.unionByName(once).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, found, names = TermReader(), Gathered(), {}
+        for batch in batches:
+            pairs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            group_of = np.array([names.setdefault(pair, len(names)) for pair in pairs], np.int64)
+            for rows, data, offsets in text_slices(batch.column(2)):
+                words = reader.read(data, offsets)
+                row = words.rows()
+                groups = group_of[rows][row]
+                keys = words.hashes ^ mixed(groups.astype(np.uint64) + np.uint64(1))
+                _, place, times = np.unique(keys ^ mixed(~row.astype(np.uint64)), return_index=True, return_counts=True)  # once for each document
+                keys, first, which = np.unique(keys[place], return_index=True, return_inverse=True)
+                one = place[first]
+                sizes = words.ends[one] - words.starts[one]
+                found.add(keys, groups[one], np.bincount(which, times, len(keys)).astype(np.int64), np.bincount(which, minlength=len(keys)), sizes, reader.small[data[stretch(words.starts[one], sizes)]])
+                if found.size > HELD:
+                    found.merge()
+                    if found.size > HELD // 2:
+                        yield found.table(list(names))
+        if found.size:
+            found.merge()
+            yield found.table(list(names))
+
+    texts = docs.select("lang", "source", F.col("text").cast("binary"))
+    by_source = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     whole = by_source.groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
     return whole.where(F.col("docs") >= least).drop("docs")
 
