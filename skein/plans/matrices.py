@@ -248,6 +248,29 @@ def matrix_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def matrix_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ok request: non-zero cells of its result, and multiplications of two non-zero values that it takes.
+
+    Multiplications are counted from how many cells share each inner index, and
+    pairs of matrices that several requests name are looked at once.
+    """
+    shapes, cells, _ = validated_matrices(spark, data_dir)
+    ok = request_status(spark, data_dir, shapes).where(F.col("status") == "ok").select("request_id", "left_id", "right_id")
+    pairs = ok.select("left_id", "right_id").distinct()
+    ids = ["left_id", "right_id"]
+
+    def inner(side: str, index: str, count: str) -> DataFrame:
+        per_index = cells.groupBy(F.col("matrix_id").alias(side), F.col(index).alias("_k")).agg(F.count(F.lit(1)).alias(count))
+        return pairs.join(per_index, side)
+
+    work = inner("left_id", "col", "_nl").join(inner("right_id", "row", "_nr"), [*ids, "_k"]).groupBy(*ids).agg(F.sum(F.col("_nl") * F.col("_nr")).alias("partial_products"))
+    left = pairs.join(cells.withColumnRenamed("matrix_id", "left_id"), "left_id")
+    right = pairs.join(cells.withColumnRenamed("matrix_id", "right_id"), "right_id")
+    filled = multiply_cells(left, right, ids).groupBy(*ids).agg(F.count(F.lit(1)).alias("nonzero_cells"))
+    found = ok.join(filled, ids, "left").join(work, ids, "left")
+    return found.select("request_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("nonzero_cells", "partial_products")])
+
+
 def sparse_sparse_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse x sparse requests as non-zero result cells."""
     _, product = product_cells(spark, data_dir, "sparse", "sparse")
@@ -610,6 +633,21 @@ FROM nzprod p JOIN ok o USING (request_id)
 """
 )
 
+MATRIX_PRODUCT_REPORT_SQL = (
+    "WITH "
+    + _MATRIX_CTE
+    + """,
+filled AS (SELECT request_id, count(*) AS nonzero_cells FROM nzprod GROUP BY request_id),
+work AS (
+    SELECT o.request_id, count(*) AS partial_products
+    FROM ok o JOIN cells a ON a.matrix_id = o.left_id JOIN cells b ON b.matrix_id = o.right_id AND b.row = a.col
+    GROUP BY o.request_id
+)
+SELECT request_id, coalesce(nonzero_cells, 0) AS nonzero_cells, coalesce(partial_products, 0) AS partial_products
+FROM ok LEFT JOIN filled USING (request_id) LEFT JOIN work USING (request_id)
+"""
+)
+
 SPARSE_SPARSE_PRODUCT_SQL = (
     "WITH "
     + _MATRIX_CTE

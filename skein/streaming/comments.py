@@ -83,6 +83,24 @@ class CommentVersionStream:
         return classify_versions(self.log.current(self.spark, lambda logged: _latest_versions(logged, needed)))
 
 
+    def rejects(self) -> DataFrame:
+        """The rejected comments as a table of their own, written once for each state of the log.
+
+        A table counts only when its marker is there, so one that was cut off is
+        written anew. It follows from the current versions alone, so no comment
+        is lost or listed twice, however often the stream stops.
+        """
+        last = self.log.last_batch(self.spark)
+        path = f"{self.state_dir}/rejected/upto={last}"
+        fields = ["id", "retrieved_on", "batch_month", "created_utc", "reason"]
+        if last not in self.log.marked(self.spark, f"{self.state_dir}/rejected_done"):
+            table = self.current(["retrieved_on", "batch_month"]).where(F.col("reason").isNotNull()).select(*fields)
+            table.write.mode("overwrite").parquet(path)
+            self.log.mark(self.spark, f"{self.state_dir}/rejected_done", last)
+        types = {f.name: f.dataType for f in VERSION_SCHEMA.fields}
+        return self.spark.read.schema(T.StructType([T.StructField(f, types.get(f, T.StringType())) for f in fields])).parquet(path)
+
+
 def version_stream(spark: SparkSession, data_dir: str) -> CommentVersionStream:
     """Run (or resume) the version stream over the comments of ``data_dir``."""
     source = stream_path(table_path(data_dir, "comments"))
@@ -137,6 +155,11 @@ def streaming_comment_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     return rejected(version_stream(spark, data_dir).current(["batch_month"]))
 
 
+def comment_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side table of the streamed comments: those without a usable time or a community, and why."""
+    return version_stream(spark, data_dir).rejects()
+
+
 def streaming_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running comment counts per UTC hour from the comment stream, all and gilded-once."""
     return hourly(version_stream(spark, data_dir).current(["gilded"]))
@@ -166,6 +189,15 @@ FROM dated WHERE subreddit IS NOT NULL
 
 STREAMING_COMMENT_QUARANTINE_SQL = COMMENT_QUARANTINE_SQL
 
+COMMENT_QUARANTINE_STREAM_SQL = (
+    "WITH "
+    + LATEST_TIMED_COMMENTS_CTE
+    + """
+SELECT id, retrieved_on, batch_month, created_utc, CASE WHEN epoch IS NULL THEN 'bad_time' ELSE 'no_community' END AS reason
+FROM timed WHERE epoch IS NULL OR subreddit IS NULL
+"""
+)
+
 STREAMING_HOURLY_COUNTS_SQL = (
     "WITH "
     + LATEST_TIMED_COMMENTS_CTE

@@ -53,11 +53,25 @@ class BatchLog:
 
     def compacted_upto(self, spark: SparkSession) -> int:
         """Last batch folded into a compaction, or -1."""
+        return max(self.marked(spark, f"{self.compacted_path}/_done"), default=-1)
+
+    @staticmethod
+    def marked(spark: SparkSession, path: str) -> set[int]:
+        """The batches up to which a derived table is complete, by the markers in ``path``."""
         try:
-            rows = spark.read.schema("upto long").json(f"{self.compacted_path}/_done").collect()
+            rows = spark.read.schema("upto long").json(path).collect()
         except AnalysisException:
-            return -1
-        return max((r.upto for r in rows if r.upto is not None), default=-1)
+            return set()
+        return {r.upto for r in rows if r.upto is not None}
+
+    @staticmethod
+    def mark(spark: SparkSession, path: str, upto: int) -> None:
+        spark.createDataFrame([(upto,)], "upto long").write.mode("append").json(path)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The last batch in the log, or -1."""
+        last = self.read(spark).agg(F.max("batch_id")).first()[0]
+        return -1 if last is None else last
 
     def current(self, spark: SparkSession, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``reduce`` over the newest compaction plus the batches logged after it.
@@ -82,9 +96,7 @@ class BatchLog:
             return
         table = self.current(spark, reduce).select(*[f.name for f in self.schema.fields])
         table.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={last_batch}")
-        spark.createDataFrame([(last_batch,)], "upto long").write.mode("append").json(
-            f"{self.compacted_path}/_done"
-        )
+        self.mark(spark, f"{self.compacted_path}/_done", last_batch)
 
 
 def run_available(

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from skein.plans import activity, comment_rows, communities, forecasts, ingest, matrices, vocabulary
+from skein.plans import activity, comment_rows, communities, discussions, forecast_quality, forecasts, ingest, matrices, phrases, vocabulary
 from skein.streaming import comments as comment_streams
 from skein.streaming import forecasts as forecast_streams
 
-MODULES = [communities, activity, comment_rows, vocabulary, matrices, forecasts, ingest]
+MODULES = [communities, activity, comment_rows, discussions, vocabulary, phrases, matrices, forecasts, forecast_quality, ingest]
 
 CASES = [
     (mod, name)
@@ -21,6 +21,7 @@ CASES = [
 STREAM_CASES = [
     (comment_streams, "streaming_comment_ingest"),
     (comment_streams, "streaming_comment_quarantine"),
+    (comment_streams, "comment_quarantine_stream"),
     (comment_streams, "streaming_hourly_counts"),
     (comment_streams, "streaming_community_month_counts"),
     (comment_streams, "streaming_daily_word_counts"),
