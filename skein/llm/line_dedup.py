@@ -20,14 +20,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each text with lines to remove: ``row`` (a hash of doc_id and text) and their numbers, from 0."""
     numbered = F.transform(F.split("text", "\n"), lambda line, n: F.struct(n.alias("n"), F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "").alias("line")))
     lines = F.filter(numbered, lambda x: x["line"] != "")
+    line = lambda place, part: F.element_at("lines", place)[part]
+    places = lambda k: [k + j for j in range(WINDOW)]
     windows = F.transform(
         F.sequence(F.lit(1), F.size("lines") - (WINDOW - 1)),
-        lambda k: F.struct(k.alias("place"), F.xxhash64(*[F.element_at("lines", k + j)["line"] for j in range(WINDOW)]).alias("window")),
+        lambda k: F.struct(k.alias("place"), F.xxhash64(*[line(p, "line") for p in places(k)]).alias("window"), F.array(*[line(p, "n") for p in places(k)]).alias("numbers")),
     )
     found = (
         docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), lines.alias("lines")).where(F.size("lines") >= WINDOW)
-        .select("doc_id", "row", F.transform("lines", lambda x: x["n"]).alias("numbers"), F.explode(windows).alias("w"))
-        .select("w.window", F.struct("doc_id", "row", "w.place").alias("at"), F.slice("numbers", F.col("w.place"), F.lit(WINDOW)).alias("numbers"))
+        .select("doc_id", "row", F.explode(windows).alias("w"))
+        .select("w.window", F.struct("doc_id", "row", "w.place").alias("at"), "w.numbers")
     )
     first = found.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last").drop("last")
     # Where a window overlaps its own first occurrence, the lines of that one stay.
@@ -49,12 +51,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = repeated_lines(docs).select(F.col("row").alias("__row"), F.col("numbers").alias("__numbers"))
     joined = docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(gone, F.col("__key") == F.col("__row"), "left")
     lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, n: ~F.array_contains("__numbers", n)), "\n")
-    return joined.withColumns({
+    split = joined.withColumn("__lines", F.when(F.col("__numbers").isNotNull(), lines))
+    left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__numbers")
+    kept = F.array_join(F.transform(left, lambda n: F.get("__lines", n)), "\n")
+    return split.withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
         "n_removed": F.coalesce(F.size("__numbers"), F.lit(0)),
         "text": F.when(F.col("__numbers").isNull(), F.col("text")).otherwise(kept),
-    }).drop("__key", "__row", "__numbers")
+    }).drop("__key", "__row", "__numbers", "__lines")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
