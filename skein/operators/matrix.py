@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Positions of one matrix whose order is checked in one task.
+ORDER_STRIPE = 1_000_000
+
+
 def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
@@ -33,8 +37,8 @@ def sparse_validation(matrices: DataFrame, entries: DataFrame) -> DataFrame:
     the previous one in row-major order. A matrix without entries is valid.
 
     Entries are aggregated once per cell (spreading a large matrix over all
-    tasks) and the cell counts rolled up per matrix; the ordering check joins
-    each entry to the one at ``pos - 1``.
+    tasks) and the cell counts rolled up per matrix; the ordering check cuts a
+    large matrix into stripes.
     """
     sparse = matrices.where(F.col("layout") == "sparse").select("matrix_id", "nrow", "ncol")
     e = entries.join(sparse, "matrix_id").select("matrix_id", "pos", "row", "col", "val", "nrow", "ncol")
@@ -50,8 +54,6 @@ def sparse_validation(matrices: DataFrame, entries: DataFrame) -> DataFrame:
         F.count_if(out_of_bounds).alias("_oob"),
         F.count_if(F.col("val") == 0).alias("_zeros"),
         F.count_if(~is_finite(F.col("val"))).alias("_nonfinite"),
-        F.min("pos").alias("_min_pos"),
-        F.max("pos").alias("_max_pos"),
     )
     per_matrix = per_cell.groupBy("matrix_id").agg(
         F.sum("_n").alias("entries"),
@@ -59,9 +61,8 @@ def sparse_validation(matrices: DataFrame, entries: DataFrame) -> DataFrame:
         F.sum("_zeros").alias("zeros"),
         F.sum("_nonfinite").alias("nonfinite"),
         F.sum(F.col("_n") - 1).alias("duplicates"),
-        ((F.max("_max_pos") - F.min("_min_pos") + 1) == F.sum("_n")).alias("_contiguous"),
     )
-    unordered = unordered_entries(e.select("matrix_id", "pos", "row", "col"), per_matrix)
+    unordered = unordered_entries(e.select("matrix_id", "pos", "row", "col"))
     counts = ["entries", "out_of_bounds", "zeros", "nonfinite", "duplicates", "unordered"]
     report = sparse.join(per_matrix, "matrix_id", "left").join(unordered, "matrix_id", "left")
     bad_shape = (
@@ -85,46 +86,23 @@ def _not_after(row: Column, col: Column, prev_row: Column, prev_col: Column) ->
     return ~((row > prev_row) | ((row == prev_row) & (col > prev_col)))
 
 
-def unordered_entries(e: DataFrame, per_matrix: DataFrame) -> DataFrame:
+def unordered_entries(e: DataFrame, stripe: int = ORDER_STRIPE) -> DataFrame:
     """(matrix_id, unordered): entries not strictly after their predecessor in ``pos`` order.
 
-    ``pos`` is unique within a matrix. For matrices whose positions are
-    contiguous (``per_matrix._contiguous``) the predecessor is found by an
-    equi-join on ``pos - 1``, which spreads even a very large matrix over all
-    tasks. Matrices with gaps fall back to a ``lag`` window over that matrix.
+    Positions may have gaps. Each matrix is cut into stripes of ``stripe``
+    positions, which are checked on their own; then the first entry of a stripe
+    is compared with the last one before it. So no task sorts a whole matrix.
     """
-    prev = e.select(
-        "matrix_id",
-        (F.col("pos") + 1).alias("pos"),
-        F.col("row").alias("_prev_row"),
-        F.col("col").alias("_prev_col"),
-    )
-    by_join = (
-        e.join(prev, ["matrix_id", "pos"])
-        .where(_not_after(F.col("row"), F.col("col"), F.col("_prev_row"), F.col("_prev_col")))
-        .groupBy("matrix_id")
-        .agg(F.count(F.lit(1)).alias("_by_join"))
-    )
-    gapped = per_matrix.where(~F.col("_contiguous")).select("matrix_id")
-    w = Window.partitionBy("matrix_id").orderBy("pos")
-    by_window = (
-        e.join(gapped, "matrix_id", "left_semi")
-        .select("row", "col", "matrix_id", F.lag("row").over(w).alias("pr"), F.lag("col").over(w).alias("pc"))
-        .where(F.col("pr").isNotNull() & _not_after(F.col("row"), F.col("col"), F.col("pr"), F.col("pc")))
-        .groupBy("matrix_id")
-        .agg(F.count(F.lit(1)).alias("_by_window"))
-    )
-    return (
-        per_matrix.select("matrix_id", "_contiguous")
-        .join(by_join, "matrix_id", "left")
-        .join(by_window, "matrix_id", "left")
-        .select(
-            "matrix_id",
-            F.when(F.col("_contiguous"), F.coalesce("_by_join", F.lit(0)))
-            .otherwise(F.coalesce("_by_window", F.lit(0)))
-            .alias("unordered"),
-        )
-    )
+    cell = F.struct("row", "col")
+    before = F.lag(cell).over(Window.partitionBy("matrix_id", "_stripe").orderBy("pos"))
+    late = lambda now, then: F.coalesce(_not_after(now["row"], now["col"], then["row"], then["col"]), F.lit(False))
+    stripes = (
+        e.select("matrix_id", "pos", cell.alias("_cell"), "row", "col", F.floor(F.col("pos") / stripe).alias("_stripe")).withColumn("_before", before)
+        .groupBy("matrix_id", "_stripe")
+        .agg(F.count_if(late(F.col("_cell"), F.col("_before"))).alias("_within"), F.min_by("_cell", "pos").alias("_first"), F.max_by("_cell", "pos").alias("_last"))
+    )
+    joint = late(F.col("_first"), F.lag("_last").over(Window.partitionBy("matrix_id").orderBy("_stripe")))
+    return stripes.select("matrix_id", (F.col("_within") + joint.cast("int")).alias("_n")).groupBy("matrix_id").agg(F.sum("_n").alias("unordered"))
 
 
 def dense_validation(matrices: DataFrame, rows: DataFrame) -> DataFrame:

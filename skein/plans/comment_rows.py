@@ -7,16 +7,18 @@ gilding, month or day.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.time import calendar_parts, epoch_seconds, to_timestamp, utc_date, utc_time_text
+from skein.operators.keyed_table import KeyedTable, key_range
 from skein.operators.versions import bodies_of_days, dated_comments, latest_comments
 from skein.plans.common_sql import LATEST_TIMED_COMMENTS_CTE
-from skein.plans.ingest import ingest
-from skein.sources.tables import COMMENT_COLUMNS, read_comments
+from skein.session import checkpoint_dir
+from skein.sources.tables import COMMENT_SCHEMA, read_comments
 
 # The three days the vocabulary job looks at.
 VOCABULARY_DAYS = ("2015-02-02", "2015-02-14", "2015-02-27")
@@ -25,11 +27,14 @@ VOCABULARY_DAYS = ("2015-02-02", "2015-02-14", "2015-02-27")
 def comment_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per comment id: its most recently retrieved line, all columns unchanged.
 
-    The table is the ingest store's versions table: batches are upserted by
-    id (newer ``retrieved_on`` wins) and loading a batch again changes
-    nothing.
+    The lines are put into a stored table by id, where a newer ``retrieved_on``
+    wins. Applying them again changes nothing, and a load of a few new lines
+    rewrites only the ranges of ids that they fall in.
     """
-    return ingest(spark, data_dir).versions().select(*COMMENT_COLUMNS)
+    name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    table = KeyedTable(spark, f"{checkpoint_dir(spark)}/comment_versions/{name}", COMMENT_SCHEMA, "id", "retrieved_on", key_range("id"))
+    table.upsert(read_comments(spark, data_dir))
+    return table.read()
 
 
 def comment_time_strings(spark: SparkSession, data_dir: str) -> DataFrame:

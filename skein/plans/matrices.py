@@ -313,13 +313,15 @@ def sparse_matrix_power(spark: SparkSession, data_dir: str, power: int = 4) -> D
     shapes, cells = valid_sparse(spark, data_dir)
     square = shapes.where(F.col("nrow") == F.col("ncol")).select("matrix_id")
     base = cells.join(square, "matrix_id", "left_semi")
+    checkpoint_dir(spark)
     result, factor, p = None, base, power
     while p:
         if p & 1:
             result = factor if result is None else multiply_cells(result, factor, ["matrix_id"])
         p >>= 1
         if p:
-            factor = multiply_cells(factor, factor, ["matrix_id"])
+            # Stored, as both sides of the next product read it.
+            factor = multiply_cells(factor, factor, ["matrix_id"]).checkpoint()
     return result.select("matrix_id", "row", "col", "val")
 
 

@@ -28,7 +28,7 @@ from skein.plans.ingest import COMMENT_QUARANTINE_SQL, classify_versions
 from skein.plans.vocabulary import remove_stop_words, stop_words
 from skein.session import checkpoint_dir
 from skein.sources.tables import COMMENT_SCHEMA, read_table, table_path
-from skein.streaming.sink import BatchLog, run_available, stream_path
+from skein.streaming.sink import BATCH_BYTES, BatchLog, run_available, stream_path
 
 # Fields kept for every comment version in the stream's log.
 VERSION_FIELDS = ["id", "subreddit", "created_utc", "gilded", "body", "retrieved_on", "batch_month"]
@@ -36,11 +36,11 @@ VERSION_FIELDS = ["id", "subreddit", "created_utc", "gilded", "body", "retrieved
 VERSION_SCHEMA = T.StructType([f for f in COMMENT_SCHEMA.fields if f.name in VERSION_FIELDS])
 
 
-def comment_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def comment_line_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Comment lines as a stream, read with the declared schema, oldest files first."""
     return (
         spark.readStream.schema(COMMENT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source)
     )
 
@@ -66,8 +66,8 @@ class CommentVersionStream:
         self.state_dir = state_dir.rstrip("/")
         self.log = BatchLog(f"{self.state_dir}/versions", VERSION_SCHEMA)
 
-    def run(self, files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> CommentVersionStream:
-        stream = comment_line_stream(self.spark, self.source, files_per_batch)
+    def run(self, batch_bytes: int = BATCH_BYTES, compact_every: int = COMPACT_EVERY) -> CommentVersionStream:
+        stream = comment_line_stream(self.spark, self.source, batch_bytes)
         last = run_available(stream, self.log, _newest_per_id, f"{self.state_dir}/checkpoint")
         if last >= 0 and last - self.log.compacted_upto(self.spark) >= compact_every:
             self.log.compact(self.spark, last, _latest_versions)

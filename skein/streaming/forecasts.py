@@ -20,7 +20,7 @@ from skein.operators.forecast import current_hourly_records
 from skein.plans.common_sql import CELSIUS_SQL, CURRENT_RECORDS_CTE
 from skein.session import checkpoint_dir
 from skein.sources.tables import FORECAST_SCHEMA, HOURLY_RECORD_SCHEMA, table_path
-from skein.streaming.sink import BatchLog, run_available, stream_path
+from skein.streaming.sink import BATCH_BYTES, BatchLog, run_available, stream_path
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -49,10 +49,10 @@ def _latest_records(logged: DataFrame) -> DataFrame:
     )
 
 
-def forecast_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def forecast_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (
         spark.readStream.schema(FORECAST_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source)
     )
 
@@ -64,8 +64,8 @@ class ForecastUpsertStream:
         self.state_dir = state_dir.rstrip("/")
         self.log = BatchLog(f"{self.state_dir}/records", RECORD_SCHEMA)
 
-    def run(self, files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> ForecastUpsertStream:
-        stream = forecast_stream(self.spark, self.source, files_per_batch)
+    def run(self, batch_bytes: int = BATCH_BYTES, compact_every: int = COMPACT_EVERY) -> ForecastUpsertStream:
+        stream = forecast_stream(self.spark, self.source, batch_bytes)
         last = run_available(stream, self.log, _newest_per_hour, f"{self.state_dir}/checkpoint")
         if last >= 0 and last - self.log.compacted_upto(self.spark) >= compact_every:
             self.log.compact(self.spark, last, _latest_records)

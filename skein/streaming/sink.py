@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Input of one micro-batch: many small files go into few batches.
+BATCH_BYTES = 10 << 30
+
+
 def stream_path(table: str) -> str:
     """A file-source path for a stored table, whether it is one file or a folder of parts.
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skein.operators.matrix import unordered_entries
 from skein.plans import matrices
 from tables import write_tables
 
@@ -122,11 +123,11 @@ def test_request_status(spark, example_dir):
 
 VALIDATION_CASES = {
     # name: (nrow, ncol, [(row, col, val)], valid)
-    "well_formed": (4, 3, [(1, 1, 1.0), (2, 1, 2.0), (3, 2, 3.0), (4, 3, 4.0)], True),
-    "column_out_of_bounds": (4, 3, [(1, 2, 1.0), (2, 3, 2.0), (3, 4, 3.0), (4, 5, 4.0)], False),
-    "row_out_of_bounds": (3, 3, [(1, 1, 1.0), (2, 1, 2.0), (3, 2, 3.0), (4, 3, 4.0)], False),
-    "unordered": (4, 3, [(2, 1, 1.0), (1, 2, 2.0), (3, 1, 3.0), (4, 3, 4.0)], False),
-    "stored_zeros": (4, 3, [(1, 1, 0.0), (2, 1, 0.0), (3, 2, 0.0), (4, 3, 1.0)], False),
+    "well_formed": (2, 5, [(1, 2, 7.0), (1, 5, -1.0), (2, 1, 0.5)], True),
+    "column_out_of_bounds": (6, 2, [(3, 1, 7.0), (3, 3, 1.0)], False),
+    "row_out_of_bounds": (2, 9, [(2, 8, 4.0), (3, 1, 4.0)], False),
+    "unordered": (5, 5, [(1, 1, 6.0), (4, 2, 6.0), (4, 1, 6.0), (5, 5, 6.0)], False),
+    "stored_zeros": (2, 2, [(1, 1, 3.0), (2, 2, 0.0)], False),
     "index_zero": (4, 3, [(0, 1, 1.0), (2, 1, 2.0)], False),
     "duplicate_cell": (4, 3, [(1, 1, 1.0), (1, 1, 2.0)], False),
     "null_value": (4, 3, [(1, 1, None)], False),
@@ -152,6 +153,25 @@ def test_sparse_validation_cases(spark):
     assert report[names.index("unordered")]["unordered"] == 1
 
 
+def test_order_across_stripes_and_gaps(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for matrix in range(6):
+        places = np.sort(rng.choice(200, 60, replace=False))  # positions with gaps
+        cells = sorted({(int(r), int(c)) for r, c in rng.integers(1, 20, (60, 2))})
+        for _ in range(matrix):
+            i, j = rng.integers(0, len(cells), 2)
+            cells[i], cells[j] = cells[j], cells[i]
+        rows += [(matrix, int(p), r, c) for p, (r, c) in zip(places, cells, strict=False)]
+    want = {m: 0 for m in range(6)}
+    for (m, _, *a), (n, _, *b) in zip(rows, rows[1:], strict=False):
+        want[m] += m == n and b <= a
+    df = spark.createDataFrame(rows, "matrix_id long, pos long, row int, col int").repartition(4)
+    for stripe in (1, 7, 1000):
+        assert {r.matrix_id: r.unordered for r in unordered_entries(df, stripe).collect()} == want
+    assert max(want.values()) > 1
+
+
 def test_dense_validation_cases(spark):
     mats = [(1, "dense", 2, 2, NOW), (2, "dense", 3, 2, NOW), (3, "dense", 2, 2, NOW), (4, "dense", 2, 2, NOW)]
     rows = [
