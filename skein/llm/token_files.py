@@ -33,7 +33,7 @@ from skein.llm.words import WordReader, row_sums, stretch, text_slices
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK = 256  # documents in a block
 SHARD_BYTES = 128 << 20  # of ids before coding, about
-KNOWN_PARTS = 300_000  # parts of words whose ids a task remembers
+KNOWN_PARTS = 1_000_000  # parts of words whose ids a task remembers
 
 # Control byte -> the lengths of its four ids, the first in the lowest bits.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2)) % 4 + 1
@@ -153,7 +153,7 @@ def encode_texts(docs: DataFrame, definition: str, end: int) -> Tokens:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
         for batch in batches:
-            for rows, data, offsets in text_slices(batch.column(1)):
+            for rows, data, offsets in text_slices(batch.column(1), 1 << 21):
                 ids, counts = encoder.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(counts), end).astype(f"<u{width}")
                 ends = np.r_[0, np.cumsum(counts + 1)] * width
