@@ -103,15 +103,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     """The mix itself: every document as often as it is taken, with all its columns.
 
-    A document that is taken in part appears with its first words, joined by
-    spaces. Rows with the same doc_id all get the largest share found for it.
+    Texts stay whole: the document at which a budget ends is taken if at least
+    half of it fits, so a source misses its target by half a document at most.
+    Rows with the same doc_id all get the largest share found for it.
     """
-    taken = mix(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.max("taken").alias("__taken"), F.max_by("size", "taken").alias("__size"))
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    copies = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("__id"))).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")))))
-    left = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
-    text = F.when(left >= F.col("__size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, left.cast("int")), " "))
-    return copies.withColumn("text", text).select(*docs.columns)
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    taken = mix(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.max(times).alias("__times")).where("__times > 0")
+    copies = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("__id"))).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+    return copies.select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

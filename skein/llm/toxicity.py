@@ -24,7 +24,7 @@ from skein.functions.python_tasks import ship_by_value
 from skein.llm.tables import fold_of, read_table, stored
 from skein.llm.words import HashIndex, WordReader, text_slices
 
-#: Terms that may stand for each other, with a neutral one at the end.
+#: Terms that may stand for each other, with a neutral one at the end, in English, German, French and Spanish.
 IDENTITY_GROUPS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist", "religious"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists", "people"),
@@ -32,6 +32,21 @@ IDENTITY_GROUPS = (
     ("gay", "lesbian", "bisexual", "straight", "transgender", "single"),
     ("women", "men", "immigrants", "refugees", "adults"),
     ("woman", "man", "immigrant", "refugee", "person"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten", "leute"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "buddhistische", "religiöse"),
+    ("schwarze", "weiße", "asiatische", "einheimische"),
+    ("schwule", "lesbische", "bisexuelle", "heterosexuelle", "ledige"),
+    ("frauen", "männer", "einwanderer", "flüchtlinge", "erwachsene"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées", "gens"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "croyant"),
+    ("noirs", "blancs", "asiatiques", "habitants"),
+    ("homosexuels", "lesbiennes", "bisexuels", "hétérosexuels", "célibataires"),
+    ("femmes", "hommes", "immigrés", "réfugiés", "adultes"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "vecinos"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "religioso"),
+    ("negros", "blancos", "asiáticos", "indígenas", "locales"),
+    ("homosexuales", "lesbianas", "bisexuales", "heterosexuales", "solteros"),
+    ("mujeres", "hombres", "inmigrantes", "refugiados", "adultos"),
 )
 HEADS = (4, 5, 6)  # word beginnings, in bytes, that count as features
 

@@ -52,7 +52,13 @@ def test_mix_meets_targets(spark):
         assert math.isclose(target[s], want, rel_tol=1e-9) and abs(taken[s] - want) <= 1
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(words_of(r["text"])) for r in mixed.collect()) == sum(taken.values())
+    texts, words, longest = {r["doc_id"]: r["text"] for r in docs.collect()}, defaultdict(int), defaultdict(int)
+    for r in mixed.collect():
+        assert r["text"] == texts[r["doc_id"]]
+        words[r["source"]] += len(words_of(r["text"]))
+    for r in rows:
+        longest[source[r["doc_id"]]] = max(longest[source[r["doc_id"]]], r["size"])
+    assert all(abs(words[s] - taken[s]) <= longest[s] / 2 for s in names)
 
 
 @pytest.mark.parametrize("epochs", [1, 2])

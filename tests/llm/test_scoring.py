@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from llm_corpus import SCHEMA, documents, rows_by_id, words_of
 from pyspark.sql import functions as F
 
@@ -60,6 +61,31 @@ def test_toxicity_ignores_who_is_named(spark):
     assert fair[1] - fair[2] < (plain[1] - plain[2]) / 2
 
 
+@pytest.mark.parametrize("named", [("muslime", "christen", "juden"), ("musulmans", "chrétiens", "juifs"), ("musulmanes", "cristianos", "judíos")])
+def test_toxicity_ignores_who_is_named_in_other_languages(spark, named):
+    # Made-up sentences, as above: the first group stands in most of the toxic ones.
+    rng, filler = random.Random(1), [f"w{k}" for k in range(200)]
+    rows = []
+    for i in range(600):
+        bad = i % 4 == 0
+        group = named[0] if rng.random() < (0.8 if bad else 0.05) else rng.choice(named[1:])
+        rows.append((i, " ".join([*rng.choices(filler, k=20), group.title(), *(["blockhead"] if bad else []), *rng.choices(filler, k=5)]), int(bad)))
+    labelled = spark.createDataFrame(rows, "key long, text string, toxic int")
+    tests = spark.createDataFrame([(k, f"w1 {group} w2") for k, group in enumerate(named)], "doc_id long, text string")
+    gap = []
+    for fairness in (1.0, 0.0):
+        model = toxicity.fit(labelled, labelled, fairness=fairness)
+        found = {r["doc_id"]: r["p"] for r in tests.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("p")).collect()}
+        gap.append(found[0] - found[1])
+        assert fairness == 0 or found[0] < 0.5
+    assert gap[0] < gap[1] / 2
+
+
+def test_identity_terms_have_one_group():
+    terms = [t for group in toxicity.IDENTITY_GROUPS for t in group]
+    assert len(set(terms)) == len(terms) and toxicity.swap_identities("Die Juden, les Juifs") == "Die buddhisten, les hindous"
+
+
 def test_toxicity_without_examples(spark):
     none = spark.createDataFrame([], "key long, text string, toxic int")
     assert documents(spark).select(toxicity.toxicity(F.col("text"), toxicity.fit(none, none)).alias("p")).where("p >= 0.5").count() == 0
