@@ -7,14 +7,16 @@ is of fixed size although the vocabulary grows with the corpus, and the chance
 of a text is exact.
 
 Training runs Baum-Welch: every task sums expected counts over its texts, Spark
-adds them up, and the sums give the next model. Scoring runs the scaled forward
-recursion over each whole text.
+adds them up, and the sums give the next model. The first states come from the
+whole corpus, too: symbols with like neighbours start in the same one. Only sums of
+fixed size reach the driver, never texts. Scoring runs the scaled forward recursion
+over each whole text.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +28,12 @@ from skein.functions.python_tasks import ship_by_value
 from skein.llm.tables import fold_of, read_table, stored
 from skein.llm.words import HashIndex, WordReader, by_level, mixed, row_sums, stretch, text_slices
 
-OWN = 4096  # words with a symbol of their own
+OWN = 1 << 15  # words with a symbol of their own
 CLASSES = 1024
 END = 0x5851F42D4C957F2D  # stands for the end of a text among word hashes
-SEGMENT = 64  # words trained on as one sequence
+SEGMENT = 64  # words trained on as one sequence; one within a text starts in any state, as often as the text is in it
+TRAITS = 8  # numbers that describe the neighbours of a symbol
+REACH = 20  # how far off neighbours are
 
 
 class Model(NamedTuple):
@@ -114,18 +118,26 @@ def vocabulary(counts: DataFrame, known: int = 1 << 17) -> Vocabulary:
     return Vocabulary(words[order], top["n"].to_numpy()[order], symbols[order], class_words, int(total[0]), int(total[1]))
 
 
+def settled(move: np.ndarray) -> np.ndarray:
+    """How often a long text is in each state."""
+    return np.linalg.matrix_power(move, 256).mean(0)
+
+
 def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
     """Expected starts, moves and emissions over all texts, as one vector; long texts count in segments."""
     pieces = -(-np.diff(bounds) // SEGMENT)
-    starts = np.repeat(bounds[:-1], pieces) + stretch(np.zeros(len(pieces), np.int64), pieces) * SEGMENT
+    part = stretch(np.zeros(len(pieces), np.int64), pieces)
+    starts = np.repeat(bounds[:-1], pieces) + part * SEGMENT
     lengths = np.minimum(np.repeat(bounds[1:], pieces) - starts, SEGMENT)
     rank, levels, active = by_level(lengths)
     slot = levels[stretch(np.zeros(len(lengths), np.int64), lengths)] + np.repeat(rank, lengths)
     placed = np.empty(len(symbols), np.int64)
     placed[slot] = symbols
+    opens = np.empty(len(part), bool)
+    opens[rank] = part == 0
     chance, ahead, scale = model.emit[placed], np.empty((len(symbols), len(model.start))), np.empty(len(symbols))
     for t, (a, n) in enumerate(zip(levels, active, strict=False)):
-        now = (model.start if t == 0 else ahead[levels[t - 1] : levels[t - 1] + n] @ model.move) * chance[a : a + n]
+        now = (np.where(opens[:, None], model.start, settled(model.move)) if t == 0 else ahead[levels[t - 1] : levels[t - 1] + n] @ model.move) * chance[a : a + n]
         scale[a : a + n] = now.sum(1)
         ahead[a : a + n] = now / scale[a : a + n, None]
     moves, behind = np.zeros_like(model.move), np.ones((0, len(model.start)))
@@ -135,14 +147,43 @@ def expected_counts(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np
         if len(behind):
             moves += ahead[a : a + len(behind)].T @ behind
             back[: len(behind)] = behind @ model.move.T
-        if t == 0:
-            first = (ahead[:n] * back).sum(0)
         behind = back * chance[a : a + n] / scale[a : a + n, None]
         ahead[a : a + n] *= back
+    first = ahead[: len(opens)][opens].sum(0)
     emitted = np.stack([np.bincount(placed, weights, minlength=len(model.emit)) for weights in ahead.T], 1)
     return np.concatenate([first, (moves * model.move).ravel(), emitted.ravel()])
 
 
+def neighbour_sums(symbols: np.ndarray, bounds: np.ndarray, traits: np.ndarray) -> np.ndarray:
+    """For each symbol the sum of the traits of its neighbours, and how often it occurs."""
+    own = traits[symbols]
+    before = np.concatenate([np.zeros((1, traits.shape[1])), np.cumsum(own, 0)])
+    at, size = np.arange(len(symbols)), np.diff(bounds)
+    near = before[np.minimum(at + REACH + 1, np.repeat(bounds[1:], size))] - before[np.maximum(at - REACH, np.repeat(bounds[:-1], size))] - own
+    return np.stack([np.bincount(symbols, x, minlength=len(traits)) for x in (*near.T, np.ones(len(symbols)))], 1).ravel()
+
+
+def first_states(sums: np.ndarray, states: int) -> np.ndarray:
+    """Groups symbols by the direction in which their neighbours differ from the average; returns each one's group.
+
+    The groups are those of the commonest symbols (k-means on the sphere, the best
+    of some starts); all others join the nearest.
+    """
+    times, rng = sums[:, -1], np.random.default_rng(0)
+    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1), 1e-12)[:, None]
+    mean = sums[:, :-1] / np.maximum(times, 1)[:, None]
+    points = unit(mean - np.average(mean, axis=0, weights=times + 1e-9))
+    common = np.argsort(-times, kind="stable")[:2000]
+    some, weight, tries = points[common], np.sqrt(times[common]), []
+    for _ in range(8):
+        centres = some[rng.choice(len(some), states, replace=False)]
+        for _ in range(25):
+            near = (some @ centres.T).argmax(1)
+            centres = unit(np.stack([np.bincount(near, weight * x, minlength=states) for x in some.T], 1))
+        tries.append((float(((some @ centres.T).max(1) * weight).sum()), centres))
+    return (points @ max(tries, key=lambda t: t[0])[1].T).argmax(1)
+
+
 def updated(sums: np.ndarray, prior: np.ndarray, states: int) -> Model:
     """The next model from expected counts; each state emits one symbol in 20 by its prior chance, so all stay possible."""
     start, move, emit = np.split(sums, [states, states + states**2])
@@ -158,38 +199,34 @@ def to_symbols(known: HashIndex, of_known: np.ndarray, words: np.ndarray, classe
     return symbols, at, place
 
 
-def train(training: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int = 3, start_texts: int = 1000) -> Model:
-    """Baum-Welch over all training texts, ``passes`` times.
-
-    The first pass needs states that already differ. They come from the
-    beginnings of ``start_texts`` texts, those with the smallest hash; this
-    choice has no other use, as each pass counts anew over all texts.
-    """
+def train(training: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int = 2) -> Model:
+    """Baum-Welch over all training texts, ``passes`` times, from states that group symbols by their neighbours."""
     prior, mine = vocabulary.prior(), vocabulary.symbols < OWN
     words, symbols = vocabulary.words[mine], vocabulary.symbols[mine]
-    first = training.where("text <> ''").select(F.substring("text", 1, 2000).alias("text")).orderBy(F.xxhash64("text"), "text").limit(start_texts)
-    rng = np.random.default_rng(0)
-    model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), prior[:, None] * rng.uniform(0.5, 1.5, (len(prior), states)))
-    texts = pa.array([r.text for r in first.collect()], pa.string())
-    index, reader = HashIndex(words), WordReader(fold_case=True)
-    parts = [read_tokens(reader, data, offsets) for _, data, offsets in text_slices(texts)]
-    for _ in range(15):
-        sums = [expected_counts(to_symbols(index, symbols, w, c)[0], b, model) for w, c, b in parts]
-        model = updated(sum(sums), prior, states) if sums else model
 
-    for _ in range(passes):
-        def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            reader, index, sums = WordReader(fold_case=True), HashIndex(words), 0
+    def summed(sums_of: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader, index, sums = WordReader(fold_case=True), HashIndex(words), np.zeros(size)
             for batch in batches:
                 for _, data, offsets in text_slices(batch.column(0)):
                     tokens, classes, bounds = read_tokens(reader, data, offsets)
-                    sums = sums + expected_counts(to_symbols(index, symbols, tokens, classes)[0], bounds, model)
-            if not isinstance(sums, int):
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)], ["at", "n"])
-
-        found = training.select(F.col("text").cast("binary")).mapInArrow(count, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-        sums = np.zeros(states + states**2 + len(prior) * states)
-        sums[found["at"]] = found["n"]
+                    sums += sums_of(to_symbols(index, symbols, tokens, classes)[0], bounds)
+            some = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(sums[some])], ["at", "n"])
+
+        found = training.select(F.col("text").cast("binary")).mapInArrow(count, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(size)
+        total[found.column("at").to_numpy()] = found.column("n").to_numpy()
+        return total
+
+    traits = np.random.default_rng(0).choice([-1.0, 1.0], (len(prior), TRAITS))
+    traits -= prior @ traits
+    near = summed(lambda found, bounds: neighbour_sums(found, bounds, traits), len(prior) * (TRAITS + 1))
+    group = first_states(near.reshape(len(prior), -1), states)
+    emit = prior[:, None] * np.where(group[:, None] == np.arange(states), 1.0, 0.1)
+    model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(0))
+    for _ in range(passes):
+        sums = summed(lambda found, bounds, model=model: expected_counts(found, bounds, model), states + states**2 + len(prior) * states)
         model = updated(sums, prior, states)
     return model
 

@@ -29,6 +29,47 @@ def test_forward_recursion_sums_over_all_paths():
         assert math.isclose(value, math.log10(total), rel_tol=1e-5)
 
 
+def test_expected_counts_sum_over_all_paths(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "SEGMENT", 4)
+    rng = np.random.default_rng(5)
+    share = lambda *shape: (lambda x: x / x.sum(-1, keepdims=True))(rng.random(shape))
+    model = hidden_markov.Model(share(2), share(2, 2), share(2, 5).T)
+    texts = [[0, 1, 4, 2, 3, 3], [4], [2, 0]]
+    start, move, emit = np.zeros(2), np.zeros((2, 2)), np.zeros((5, 2))
+    for text, own in [(texts[0][:4], True), (texts[0][4:], False), (texts[1], True), (texts[2], True)]:
+        first = model.start if own else hidden_markov.settled(model.move)
+        paths = list(itertools.product(range(2), repeat=len(text)))
+        chance = np.array([first[p[0]] * math.prod(model.move[a, b] for a, b in itertools.pairwise(p)) * math.prod(model.emit[s, k] for s, k in zip(text, p, strict=True)) for p in paths])
+        for p, c in zip(paths, chance / chance.sum(), strict=True):
+            start[p[0]] += c * own
+            for a, b in itertools.pairwise(p):
+                move[a, b] += c
+            for s, k in zip(text, p, strict=True):
+                emit[s, k] += c
+    found = hidden_markov.expected_counts(np.array(sum(texts, [])), np.array([0, 6, 7, 9]), model)
+    assert np.allclose(found, np.concatenate([start, move.ravel(), emit.ravel()]))
+
+
+def test_sums_over_neighbours(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "REACH", 2)
+    rng = np.random.default_rng(6)
+    texts, traits = [rng.integers(0, 6, n).tolist() for n in (1, 9, 3)], rng.random((6, 3))
+    want = np.zeros((6, 4))
+    for text in texts:
+        for i, s in enumerate(text):
+            want[s] += [*sum((traits[x] for j, x in enumerate(text) if 0 < abs(i - j) <= 2), np.zeros(3)), 1]
+    assert np.allclose(hidden_markov.neighbour_sums(np.array(sum(texts, [])), np.array([0, 1, 10, 13]), traits), want.ravel())
+
+
+def test_language_model_of_no_texts(spark):
+    training = spark.createDataFrame([], SCHEMA)
+    counts = hidden_markov.count_words(training)
+    known = hidden_markov.vocabulary(counts)
+    model = hidden_markov.train(training, known, states=3)
+    rows = hidden_markov.score(documents(spark, ["a b", None]).select("doc_id", "text"), counts, known, model).collect()
+    assert sorted(r["n_tokens"] for r in rows) == [1, 3] and all(r["score"] < 0 and r["n_known"] == 0 for r in rows)
+
+
 def test_scores_of_texts(spark):
     docs = documents(spark).select("doc_id", "text")
     training = docs.where("doc_id % 3 <> 0")
