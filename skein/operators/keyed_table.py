@@ -41,36 +41,41 @@ class KeyedTable:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.key, self.order, self.part = key, order, part
 
-    def places(self) -> dict[str, tuple[int, str]]:
-        """For each part, the newest load that wrote it and its folder."""
+    def places(self, before: int | None = None) -> dict[str, tuple[int, str]]:
+        """For each part, the newest load that wrote it and its folder; with ``before``, of the loads before that one."""
         try:
             rows = self.spark.read.schema(LEDGER).json(f"{self.root}/ledger").collect()
         except AnalysisException:
             return {}
         newest: dict[str, tuple[int, str]] = {}
-        for r in rows:
+        for r in (r for r in rows if before is None or r.place < before):
             newest[r.part] = max(newest.get(r.part, (-1, "")), (r.place, r.folder))
         return newest
 
-    def read(self, parts: set[str] | None = None) -> DataFrame:
-        """The table, or only some of its parts."""
-        paths = [f"{self.root}/{folder}/part={part}" for part, (_, folder) in sorted(self.places().items()) if parts is None or part in parts]
+    def read(self, parts: set[str] | None = None, before: int | None = None) -> DataFrame:
+        """The table, or only some of its parts, now or as it was before a load."""
+        paths = [f"{self.root}/{folder}/part={part}" for part, (_, folder) in sorted(self.places(before).items()) if parts is None or part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def upsert(self, rows: DataFrame) -> list[str]:
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {r.part for r in rows.where(F.col(self.key).isNotNull()).select(self.part.alias("part")).distinct().collect()}
+
+    def upsert(self, rows: DataFrame, place: int | None = None) -> list[str]:
         """Puts the newest version of each key in place; returns the parts that were written.
 
         Applying the same rows again, or loads in another order, gives the same
-        table. Rows without a key are left out.
+        table. Rows without a key are left out. A load that may be repeated
+        after a stop has a number, ``place``, larger than those before it; its
+        repetition starts from the table before it and replaces it.
         """
-        new = latest_by_key(rows.where(F.col(self.key).isNotNull()), [self.key], self.order)
-        touched = {r.part for r in rows.where(F.col(self.key).isNotNull()).select(self.part.alias("part")).distinct().collect()}
+        touched = self.parts_of(rows)
         if not touched:
             return []
-        before = self.read(touched)
-        merged = latest_by_key(before.unionByName(new.select(*self.schema.names)), [self.key], self.order).select(*self.schema.names)
+        if place is None:
+            place = 1 + max((place for place, _ in self.places().values()), default=-1)
+        new = latest_by_key(rows.where(F.col(self.key).isNotNull()), [self.key], self.order)
+        merged = latest_by_key(self.read(touched, place).unionByName(new.select(*self.schema.names)), [self.key], self.order).select(*self.schema.names)
         folder = f"load-{uuid.uuid4().hex}"
         merged.withColumn("part", self.part).repartition("part", F.pmod(F.xxhash64(self.key), F.lit(8))).write.partitionBy("part").parquet(f"{self.root}/{folder}")
-        place = 1 + max((place for place, _ in self.places().values()), default=-1)
         self.spark.createDataFrame([(place, folder, part) for part in sorted(touched)], LEDGER).coalesce(1).write.mode("append").json(f"{self.root}/ledger")
         return sorted(touched)

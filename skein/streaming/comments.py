@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.text import clean_words
-from skein.functions.time import month_start, utc_date, utc_hour
+from skein.functions.time import utc_date
 from skein.operators.versions import latest_by_key, latest_comments
-from skein.plans.activity import is_gilded_once
 from skein.plans.common_sql import CLEAN_WORDS_EXPR, LATEST_TIMED_COMMENTS_CTE, STOP_WORDS_CTE
-from skein.plans.communities import COMMUNITY_MONTH_COUNTS_SQL
 from skein.plans.ingest import COMMENT_QUARANTINE_SQL, classify_versions
 from skein.plans.vocabulary import remove_stop_words, stop_words
 from skein.session import checkpoint_dir
@@ -68,7 +66,7 @@ class CommentVersionStream:
 
     def run(self, batch_bytes: int = BATCH_BYTES, compact_every: int = COMPACT_EVERY) -> CommentVersionStream:
         stream = comment_line_stream(self.spark, self.source, batch_bytes)
-        last = run_available(stream, self.log, _newest_per_id, f"{self.state_dir}/checkpoint")
+        last = run_available(stream, self.log.writer(_newest_per_id), f"{self.state_dir}/checkpoint")
         if last >= 0 and last - self.log.compacted_upto(self.spark) >= compact_every:
             self.log.compact(self.spark, last, _latest_versions)
         return self
@@ -119,22 +117,6 @@ def rejected(current: DataFrame) -> DataFrame:
     return current.where(F.col("reason").isNotNull()).select("id", "batch_month", "created_utc", "reason")
 
 
-def hourly(current: DataFrame) -> DataFrame:
-    dated = current.where(F.col("created_at").isNotNull()).withColumn(
-        "_e", F.unix_seconds("created_at")
-    )
-    return dated.groupBy(utc_date("_e").alias("day"), utc_hour("_e").alias("hour")).agg(
-        F.count(F.lit(1)).alias("total_count"), F.count_if(is_gilded_once()).alias("gilded_count")
-    )
-
-
-def community_months(current: DataFrame) -> DataFrame:
-    dated = current.where(F.col("created_at").isNotNull() & F.col("subreddit").isNotNull())
-    return dated.groupBy(
-        month_start(utc_date(F.unix_seconds("created_at"))).alias("month"), "subreddit"
-    ).agg(F.count(F.lit(1)).alias("count"))
-
-
 def word_counts(current: DataFrame, stops: DataFrame) -> DataFrame:
     dated = current.where(F.col("created_at").isNotNull() & F.col("body").isNotNull())
     bodies = dated.groupBy(utc_date(F.unix_seconds("created_at")).alias("day"), "body").agg(
@@ -160,16 +142,6 @@ def comment_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_stream(spark, data_dir).rejects()
 
 
-def streaming_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running comment counts per UTC hour from the comment stream, all and gilded-once."""
-    return hourly(version_stream(spark, data_dir).current(["gilded"]))
-
-
-def streaming_community_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running comment counts per community and UTC month from the comment stream."""
-    return community_months(version_stream(spark, data_dir).current([])).select("month", "subreddit", "count")
-
-
 def streaming_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running non-stop word counts per UTC day from the comment stream, every comment counting."""
     stops = stop_words(read_table(spark, data_dir, "stop_terms"))
@@ -198,18 +170,6 @@ FROM timed WHERE epoch IS NULL OR subreddit IS NULL
 """
 )
 
-STREAMING_HOURLY_COUNTS_SQL = (
-    "WITH "
-    + LATEST_TIMED_COMMENTS_CTE
-    + """
-SELECT day, hour, CAST(count(*) AS BIGINT) AS total_count,
-    CAST(count(*) FILTER (WHERE gilded = 1) AS BIGINT) AS gilded_count
-FROM dated GROUP BY day, hour
-"""
-)
-
-STREAMING_COMMUNITY_MONTH_COUNTS_SQL = COMMUNITY_MONTH_COUNTS_SQL
-
 STREAMING_DAILY_WORD_COUNTS_SQL = (
     "WITH "
     + LATEST_TIMED_COMMENTS_CTE

@@ -66,7 +66,7 @@ class ForecastUpsertStream:
 
     def run(self, batch_bytes: int = BATCH_BYTES, compact_every: int = COMPACT_EVERY) -> ForecastUpsertStream:
         stream = forecast_stream(self.spark, self.source, batch_bytes)
-        last = run_available(stream, self.log, _newest_per_hour, f"{self.state_dir}/checkpoint")
+        last = run_available(stream, self.log.writer(_newest_per_hour), f"{self.state_dir}/checkpoint")
         if last >= 0 and last - self.log.compacted_upto(self.spark) >= compact_every:
             self.log.compact(self.spark, last, _latest_records)
         return self

@@ -103,22 +103,13 @@ class BatchLog:
         self.mark(spark, f"{self.compacted_path}/_done", last_batch)
 
 
-def run_available(
-    stream: DataFrame,
-    log: BatchLog,
-    transform: Callable[[DataFrame], DataFrame],
-    checkpoint: str,
-    name: str | None = None,
-) -> int:
+def run_available(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> int:
     """Process everything the source holds now, in micro-batches, then stop.
 
     Calling it again resumes from the checkpoint and only reads new input.
     Returns the id of the last batch this run processed, or -1.
     """
-    writer = stream.writeStream.foreachBatch(log.writer(transform)).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -7,6 +7,7 @@ import pytest
 from oracle import assert_same
 from skein.plans import activity, comment_rows, communities, discussions, forecast_quality, forecasts, ingest, matrices, phrases, vocabulary
 from skein.streaming import comments as comment_streams
+from skein.streaming import counts as count_streams
 from skein.streaming import forecasts as forecast_streams
 
 MODULES = [communities, activity, comment_rows, discussions, vocabulary, phrases, matrices, forecasts, forecast_quality, ingest]
@@ -22,8 +23,8 @@ STREAM_CASES = [
     (comment_streams, "streaming_comment_ingest"),
     (comment_streams, "streaming_comment_quarantine"),
     (comment_streams, "comment_quarantine_stream"),
-    (comment_streams, "streaming_hourly_counts"),
-    (comment_streams, "streaming_community_month_counts"),
+    (count_streams, "streaming_hourly_counts"),
+    (count_streams, "streaming_community_month_counts"),
     (comment_streams, "streaming_daily_word_counts"),
     (forecast_streams, "streaming_forecast_upsert"),
 ]

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skein.operators.sketches import heavy_hitters
-from skein.plans import approx, communities, forecasts, vocabulary
+from skein.plans import approx, communities, forecasts, ingest, vocabulary
 from skein.sources.tables import COMMENT_SCHEMA, read_comments, read_table
 from skein.streaming import comments as comment_streams
+from skein.streaming import counts as count_streams
 from skein.streaming import forecasts as forecast_streams
+from tables import comment_rows
 
 
 def sorted_rows(df):
@@ -27,15 +29,15 @@ def test_comment_stream_survives_restart(spark, sf_small):
     months = sorted(r.batch_month for r in lines.select("batch_month").distinct().collect())
     # First run sees the first two monthly batches only.
     lines.where(F.col("batch_month").isin(months[:2])).write.parquet(table)
-    first = comment_streams.streaming_community_month_counts(spark, source).count()
+    first = count_streams.streaming_community_month_counts(spark, source).count()
     assert first > 0
     # The remaining batches arrive; the restarted stream reads only them.
     lines.where(~F.col("batch_month").isin(months[:2])).write.mode("append").parquet(table)
-    streamed = comment_streams.streaming_community_month_counts(spark, source)
+    streamed = count_streams.streaming_community_month_counts(spark, source)
     batch = communities.community_month_counts(spark, sf_small)
     assert sorted_rows(streamed) == sorted_rows(batch)
     # Running again with no new input changes nothing.
-    again = comment_streams.streaming_community_month_counts(spark, source)
+    again = count_streams.streaming_community_month_counts(spark, source)
     assert sorted_rows(again) == sorted_rows(batch)
     ingested = comment_streams.streaming_comment_ingest(spark, source)
     assert ingested.count() == ingested.select("id").distinct().count()
@@ -53,9 +55,29 @@ def test_compacted_log_gives_the_same_table(spark, sf_small):
         # Compact after every second batch, so reads mix a compaction and a tail.
         stream.run(compact_every=2)
     assert stream.log.compacted_upto(spark) >= 1
-    streamed = comment_streams.community_months(stream.current())
-    batch = communities.community_month_counts(spark, sf_small)
-    assert sorted_rows(streamed.select(*batch.columns)) == sorted_rows(batch)
+    streamed = comment_streams.ingested(stream.current())
+    batch = ingest.comment_ingest(spark, sf_small).select(*streamed.columns)
+    assert sorted_rows(streamed) == sorted_rows(batch)
+
+
+def test_counts_follow_new_versions_and_repeated_batches(spark):
+    source, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    counts = count_streams.RunningCounts(spark, f"{source}/comments*", state)
+    january, february = "1420070400", "1422748800"
+    comment = lambda i, t, when, community, gilded=0: {"id": i, "retrieved_on": t, "created_utc": when, "subreddit": community, "gilded": gilded}
+    batches = [
+        [comment("a", 5, january, "x"), comment("b", 5, january, "x", 1), comment("c", 5, "n/a", "x")],
+        # A later version moves one comment, spoils another and mends a third; an older one of the first changes nothing.
+        [comment("a", 6, february, "y"), comment("b", 6, None, "x", 1), comment("c", 6, january, None), comment("a", 4, january, "z")],
+    ]
+    want = [{("2015-01-01", "x"): (2, 1)}, {("2015-02-01", "y"): (1, 0), ("2015-01-01", None): (1, 0)}]
+    found = lambda: {(str(r.day), r.subreddit): (r.total_count, r.gilded_count) for r in counts.by("day", "subreddit").collect()}
+    for rows, expected in zip(batches, want, strict=True):
+        spark.createDataFrame(comment_rows(rows), COMMENT_SCHEMA).write.mode("append").parquet(f"{source}/comments.parquet")
+        assert counts.run() and found() == expected
+    # As after a stop between writing a batch and noting it down.
+    counts.update(spark.createDataFrame(comment_rows(batches[1]), COMMENT_SCHEMA), counts.log.last_batch(spark))
+    assert found() == want[1]
 
 
 def test_forecast_stream_matches_batch_upsert(spark, odd_dir):
