@@ -1,13 +1,11 @@
 """Block (tiled) product of dense matrices held as row arrays.
 
-Each matrix is cut into square tiles of at most ``block`` x ``block``
-values. Left tile (i-block, k-block) meets right tile (k-block, j-block) in
-an equi-join on the inner tile index; one grouped task per output tile
-(i-block, j-block) multiplies and sums its tile pairs with NumPy, and the
-output tiles are stitched back into rows. Every group holds tiles of one
-output tile only, so its size is bounded by ``block`` and the inner
-dimension, never by the whole matrix. This avoids the n^3 partial-product
-rows a cell join would produce for full matrices.
+Each matrix is cut into square tiles of at most ``block`` x ``block`` values.
+Left tile (i-block, k-block) meets right tile (k-block, j-block) in an equi-join
+on the inner tile index. Every such pair is multiplied on its own with NumPy, and
+the products are summed cell by cell, so a task holds three tiles, whatever the
+size of the matrices. This avoids most of the n^3 partial products that a cell
+join would make for full matrices: one in ``block`` is left.
 """
 
 from __future__ import annotations
@@ -47,64 +45,29 @@ def _tiles(slices: DataFrame, keys: list[str], row_block: str, col_block: str, n
     )
 
 
-def _tile_product(keys: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        mag = None
-        rows_out = None
-        for left, right in zip(pdf["left"], pdf["right"]):
-            lrows = sorted(left, key=lambda s: s["row"])
-            rrows = sorted(right, key=lambda s: s["row"])
-            lmat = np.array([list(s["slice"]) for s in lrows], dtype=float)
-            rmat = np.array([list(s["slice"]) for s in rrows], dtype=float)
-            part = lmat @ rmat
-            part_mag = np.abs(lmat) @ np.abs(rmat)
-            acc = part if acc is None else acc + part
-            mag = part_mag if mag is None else mag + part_mag
-            rows_out = [int(s["row"]) for s in lrows]
-        first = pdf.iloc[0]
-        out = {k: [first[k]] * len(rows_out) for k in keys}
-        out["row"] = rows_out
-        out["jb"] = [int(first["jb"])] * len(rows_out)
-        out["slice"] = [list(r) for r in acc]
-        out["mag"] = [list(r) for r in mag]
-        return pd.DataFrame(out)
+def _tile_product(pair: pd.DataFrame) -> pd.DataFrame:
+    """The product of one left and one right tile, as row pieces."""
+    one = pair.iloc[0]
+    left, right = (sorted(one[side], key=lambda s: s["row"]) for side in ("left", "right"))
+    product = np.array([s["slice"] for s in left], dtype=float) @ np.array([s["slice"] for s in right], dtype=float)
+    same = pair.drop(columns=["left", "right", "ib", "kb"]).loc[pair.index.repeat(len(left))].reset_index(drop=True)
+    return same.assign(row=[s["row"] for s in left], slice=list(product))
 
-    return run
 
-
-def multiply_dense_blocks(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = 128
-) -> DataFrame:
-    """(keys, row, values, magnitudes) rows of left x right for every key.
+def multiply_dense_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = 128) -> DataFrame:
+    """(keys, row, col, val) cells of left x right for every key, without zeros.
 
     ``left`` and ``right`` hold (keys, row, values); within a key, left rows
-    have as many values as right has rows. ``magnitudes`` holds, per cell,
-    the sum of the absolute values of its terms.
+    have as many values as right has rows.
     """
     keys = list(keys)
     lt = _tiles(_row_slices(left, keys, block, "ib", "kb"), keys, "ib", "kb", "left")
     # Right rows are indexed by the inner dimension: their row block is kb.
     rt = _tiles(_row_slices(right, keys, block, "kb", "jb"), keys, "kb", "jb", "right")
-    pairs = lt.join(rt, [*keys, "kb"])
     key_fields = [f for f in left.schema.fields if f.name in keys]
-    slice_type = T.ArrayType(T.DoubleType())
-    schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("row", T.IntegerType()),
-            T.StructField("jb", T.IntegerType()),
-            T.StructField("slice", slice_type),
-            T.StructField("mag", slice_type),
-        ]
-    )
-    tiles = pairs.groupBy(*keys, "ib", "jb").applyInPandas(_tile_product(keys), schema)
-    parts = tiles.groupBy(*keys, "row").agg(
-        F.sort_array(F.collect_list(F.struct("jb", "slice", "mag"))).alias("_parts")
-    )
-    return parts.select(
-        *keys,
-        "row",
-        F.flatten(F.transform("_parts", lambda p: p["slice"])).alias("values"),
-        F.flatten(F.transform("_parts", lambda p: p["mag"])).alias("magnitudes"),
-    )
+    schema = T.StructType([*key_fields, T.StructField("jb", T.IntegerType()), T.StructField("row", T.IntegerType()), T.StructField("slice", T.ArrayType(T.DoubleType()))])
+    pairs = lt.join(rt, [*keys, "kb"]).select(*keys, "ib", "kb", "jb", "left", "right")
+    parts = pairs.groupBy(*keys, "ib", "kb", "jb").applyInPandas(_tile_product, schema)
+    cells = parts.select(*keys, "row", "jb", F.posexplode("slice").alias("_p", "_v"))
+    summed = cells.groupBy(*keys, "row", (F.col("jb") * block + F.col("_p") + 1).cast("int").alias("col")).agg(F.sum("_v").alias("val"))
+    return summed.where(F.col("val") != 0)

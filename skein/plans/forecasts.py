@@ -10,6 +10,8 @@ are compared after trimming white space, so ``London,UK\t`` and
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from skein.operators.forecast import (
     explode_hourly,
     latest_locations,
 )
+from skein.operators.keyed_table import KeyedTable
 from skein.operators.versions import latest_by_key
 from skein.plans.common_sql import CELSIUS_SQL, CURRENT_RECORDS_CTE
+from skein.session import checkpoint_dir
 from skein.sources.tables import read_table
 from skein.streaming.forecasts import forecast_upsert_table
 
@@ -85,8 +89,13 @@ def location_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_city_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current coordinates of each city: its latest successful geocoding response."""
-    return latest_locations(read_table(spark, data_dir, "locations"))
+    """Current coordinates of each city, kept in a stored table that newer successful responses update."""
+    found = latest_locations(read_table(spark, data_dir, "locations"))
+    name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    part = F.pmod(F.xxhash64("city"), F.lit(16)).cast("string")
+    table = KeyedTable(spark, f"{checkpoint_dir(spark)}/city_locations/{name}", found.schema, "city", "fetched_at", part)
+    table.upsert(found)
+    return table.read()
 
 
 def city_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ rows, and product requests are checked before they are served.
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from skein.operators.matrix import (
     transpose_cells,
     valid_shapes,
 )
-from skein.session import checkpoint_dir
+from skein.session import checkpoint_dir, new_folder
 from skein.sources.tables import read_table
 
 ship_by_value(sys.modules[__name__])
@@ -100,18 +101,16 @@ def validated_matrices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def sparse_matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored sparse matrix: entry count, each kind of violation and validity."""
+    return write_validation_report(spark, data_dir, new_folder(spark, "matrix-validation"))
+
+
+def write_validation_report(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Writes the validation report to the new folder ``target`` and reads it from there."""
     matrices, entries, _ = _tables(spark, data_dir)
-    return sparse_validation(matrices, entries).select(
-        "matrix_id",
-        "entries",
-        "bad_shape",
-        "out_of_bounds",
-        "zeros",
-        "nonfinite",
-        "duplicates",
-        "unordered",
-        "is_valid",
-    )
+    fields = ["matrix_id", "entries", "bad_shape", "out_of_bounds", "zeros", "nonfinite", "duplicates", "unordered", "is_valid"]
+    report = sparse_validation(matrices, entries).select(*fields)
+    report.write.parquet(target)
+    return spark.read.schema(report.schema).parquet(target)
 
 
 def dense_matrix_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,14 +197,15 @@ def product_cells(
     left_layout: str | None = None,
     right_layout: str | None = None,
     block_work: int = BLOCK_PRODUCT_WORK,
+    validated: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(ok requests, non-zero product cells) for ok requests with the given layouts.
 
     Large dense x dense pairs (more than ``block_work`` multiply-adds) go
     through the block product; every other pair joins non-zero cells on the
-    inner index.
+    inner index. ``validated`` is the result of ``validated_matrices``, if known.
     """
-    shapes, cells, dense_rows = validated_matrices(spark, data_dir)
+    shapes, cells, dense_rows = validated or validated_matrices(spark, data_dir)
     ok = request_status(spark, data_dir, shapes).where(F.col("status") == "ok")
     if left_layout is not None:
         ok = ok.where(F.col("left_layout") == left_layout)
@@ -219,22 +219,11 @@ def product_cells(
     product = multiply_cells(left.drop("matrix_id"), right.drop("matrix_id"), ["request_id"])
     if ok.where(by_blocks).isEmpty():
         return ok, product
-    blocks = dense_block_product(ok.where(by_blocks), dense_rows)
-    block_cells = blocks.select(
-        "request_id", "row", F.posexplode(F.arrays_zip("values", "magnitudes")).alias("_p", "_v")
-    ).select(
-        "request_id",
-        "row",
-        (F.col("_p") + 1).cast("int").alias("col"),
-        F.col("_v.values").alias("val"),
-        F.col("_v.magnitudes").alias("_mag"),
-    )
-    block_cells = block_cells.where(F.col("val") != 0).drop("_mag")
-    return ok, product.unionByName(block_cells)
+    return ok, product.unionByName(dense_block_product(ok.where(by_blocks), dense_rows))
 
 
 def dense_block_product(ok: DataFrame, dense_rows: DataFrame) -> DataFrame:
-    """Block product of the dense x dense requests in ``ok``: (request_id, row, values, magnitudes)."""
+    """Non-zero cells of the dense x dense requests in ``ok``, by tiles: (request_id, row, col, val)."""
     left = ok.select("request_id", F.col("left_id").alias("matrix_id")).join(dense_rows, "matrix_id")
     right = ok.select("request_id", F.col("right_id").alias("matrix_id")).join(dense_rows, "matrix_id")
     return multiply_dense_blocks(left.drop("matrix_id"), right.drop("matrix_id"), ["request_id"])
@@ -242,10 +231,25 @@ def dense_block_product(ok: DataFrame, dense_rows: DataFrame) -> DataFrame:
 
 def matrix_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero result cells of every ok request, whatever the layouts of its matrices."""
-    ok, product = product_cells(spark, data_dir)
-    return product.join(ok.select("request_id", "result_layout"), "request_id").select(
-        "request_id", "row", "col", "val", "result_layout"
-    )
+    return serve_requests(spark, data_dir, new_folder(spark, "matrix-products")).results
+
+
+class ServedRequests(NamedTuple):
+    """What was written for a set of multiplication requests."""
+
+    results: DataFrame  # non-zero cells, those of a request next to each other
+    refused: DataFrame  # requests that can't run, and why
+
+
+def serve_requests(spark: SparkSession, data_dir: str, target: str) -> ServedRequests:
+    """Multiplies for every request that can run and writes results and refusals below the new folder ``target``."""
+    validated = validated_matrices(spark, data_dir)
+    ok, product = product_cells(spark, data_dir, validated=validated)
+    results = product.join(ok.select("request_id", "result_layout"), "request_id").select("request_id", "row", "col", "val", "result_layout")
+    refused = request_status(spark, data_dir, validated[0]).where(F.col("status") != "ok").select("request_id", "left_id", "right_id", "status")
+    results.sortWithinPartitions("request_id", "row", "col").write.parquet(f"{target}/results")
+    refused.write.parquet(f"{target}/refused")
+    return ServedRequests(spark.read.schema(results.schema).parquet(f"{target}/results"), spark.read.schema(refused.schema).parquet(f"{target}/refused"))
 
 
 def matrix_product_report(spark: SparkSession, data_dir: str) -> DataFrame:

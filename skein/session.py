@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for the tables that one run of a job writes."""
+    return f"{checkpoint_dir(spark)}/{name}/{uuid.uuid4().hex}"

@@ -121,6 +121,15 @@ def test_request_status(spark, example_dir):
     assert status[103] == ("ok", "dense")
 
 
+def test_results_and_refusals_are_written(spark, example_dir, tmp_path):
+    served = matrices.serve_requests(spark, example_dir, str(tmp_path / "served"))
+    assert {r["request_id"] for r in spark.read.parquet(str(tmp_path / "served" / "results")).collect()} == {100, 101, 102, 103}
+    refused = {r["request_id"]: r["status"] for r in spark.read.parquet(str(tmp_path / "served" / "refused")).collect()}
+    assert refused == {104: "shape_mismatch", 105: "invalid_input"} and served.refused.count() == 2
+    report = matrices.write_validation_report(spark, example_dir, str(tmp_path / "report"))
+    assert sorted(report.collect()) == sorted(spark.read.parquet(str(tmp_path / "report")).collect()) != []
+
+
 VALIDATION_CASES = {
     # name: (nrow, ncol, [(row, col, val)], valid)
     "well_formed": (2, 5, [(1, 2, 7.0), (1, 5, -1.0), (2, 1, 0.5)], True),

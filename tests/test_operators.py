@@ -90,9 +90,8 @@ def test_block_product_with_ragged_tiles(spark):
     out = multiply_dense_blocks(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), ["k"], block=4)
     got = {}
     for r in out.collect():
-        got.setdefault(r["k"], {})[r["row"]] = (r["values"], r["magnitudes"])
+        assert got.setdefault((r["k"], r["row"], r["col"]), r["val"]) == r["val"]
     for k, (a, b) in mats.items():
-        prod = np.array([got[k][i][0] for i in range(1, a.shape[0] + 1)])
-        mag = np.array([got[k][i][1] for i in range(1, a.shape[0] + 1)])
-        assert np.allclose(prod, a @ b, rtol=1e-12, atol=1e-12)
-        assert np.allclose(mag, np.abs(a) @ np.abs(b), rtol=1e-12)
+        product = np.array([[got.pop((k, i + 1, j + 1), 0.0) for j in range(b.shape[1])] for i in range(a.shape[0])])
+        assert np.allclose(product, a @ b, rtol=1e-12, atol=1e-12)
+    assert not got

@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skein.operators.sketches import heavy_hitters
 from skein.plans import approx, communities, forecasts, ingest, vocabulary
 from skein.sources.tables import COMMENT_SCHEMA, read_comments, read_table
 from skein.streaming import comments as comment_streams
@@ -86,18 +85,16 @@ def test_forecast_stream_matches_batch_upsert(spark, odd_dir):
     assert sorted_rows(streamed) == sorted_rows(batch)
 
 
-def test_heavy_hitters_bound_with_a_hot_key(spark):
+def test_top_items_bound_with_a_hot_key(spark):
     # One key holds a third of all rows; the rest is a long tail.
     n = 30000
     keys = ["hot"] * (n // 3) + [f"k{i % 5000}" for i in range(n - n // 3)]
     df = spark.createDataFrame(pd.DataFrame({"g": ["x"] * n, "item": keys})).repartition(8)
-    k = 100
-    est = {r["item"]: r["count_est"] for r in heavy_hitters(df, "g", "item", k).collect()}
-    exact = pd.Series(keys).value_counts()
-    assert len(est) <= k
-    for item, v in est.items():
-        assert 0 <= exact[item] - v <= n / (k + 1)
-    assert est["hot"] >= n // 3 - n / (k + 1)
+    for tracked, size in ((96, 128), (approx.TRACKED, 16384)):
+        est = {r["item"]: r["estimate"] for r in approx.top_items(df, "g", "item", 20, tracked).collect()}
+        exact = pd.Series(keys).value_counts()
+        assert 1 <= len(est) <= 20 and max(est, key=est.get) == "hot"
+        assert all(abs(exact[item] - v) <= n * 3.5 / size for item, v in est.items())
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
@@ -119,6 +116,18 @@ def test_approximate_reports_within_bounds(spark, request, which):
         total = sum(counts.values())
         assert all(s in got for s, c in counts.items() if c > c25 + 0.002 * total)
 
+    exact_words = {}
+    for r in vocabulary.remove_stop_words(vocabulary.daily_word_frequencies_every_copy(spark, sf_small), vocabulary.stopword_set(spark, sf_small)).collect():
+        exact_words.setdefault(r["day"], {})[r["word"]] = r["freq"]
+    found = {}
+    for r in approx.approx_frequent_words(spark, sf_small).collect():
+        found.setdefault(r["day"], {})[r["word"]] = r["freq_est"]
+    for day, counts in exact_words.items():
+        total, least = sum(counts.values()), sorted(counts.values(), reverse=True)[:20][-1]
+        got = found.get(day, {})
+        assert len(got) <= 20 and all(abs(counts[w] - n) <= 0.001 * total for w, n in got.items())
+        assert all(w in got for w, n in counts.items() if n > least + 0.002 * total)
+
     distinct = {r["day"]: r["distinct_est"] for r in approx.approx_distinct_bodies_per_day(spark, sf_small).collect()}
     copies = vocabulary.identical_body_counts(spark, sf_small).groupBy("day").count().collect()
     for r in copies:
