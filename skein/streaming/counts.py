@@ -51,10 +51,9 @@ class RunningCounts:
         self.versions = KeyedTable(spark, f"{self.state_dir}/versions", COUNTED, "id", "retrieved_on", key_range("id"))
         self.log = BatchLog(f"{self.state_dir}/differences", DIFFERENCES)
 
-    def differences(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What the batch adds to each hour and community, and takes away where it replaces a version."""
-        new = latest_by_key(batch.select(*COUNTED.names), ["id"], "retrieved_on")
-        old = self.versions.read(self.versions.parts_of(batch), batch_id).select(F.col("id").alias("_id"), F.struct(*COUNTED.names).alias("_old"))
+    def differences(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch, one row per comment, adds to each hour and community, and takes away where it replaces a version."""
+        old = self.versions.read(self.versions.parts_of(new), batch_id).select(F.col("id").alias("_id"), F.struct(*COUNTED.names).alias("_old"))
         newer = new.join(old, F.col("id") == F.col("_id"), "left").where("_old IS NULL OR retrieved_on > _old.retrieved_on")
         sides = F.array(F.struct(F.lit(1).alias("sign"), F.struct(*COUNTED.names).alias("c")), F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("c")))
         both = newer.select(F.inline(sides)).where("c IS NOT NULL").select("sign", "c.*").withColumn("_e", epoch_seconds("created_utc"))
@@ -62,8 +61,10 @@ class RunningCounts:
         return counted.agg(F.sum("sign").alias("total"), F.sum(F.when(is_gilded_once(), F.col("sign")).otherwise(0)).alias("gilded"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.writer(lambda rows: self.differences(rows, batch_id))(batch, batch_id)
-        self.versions.upsert(batch.select(*COUNTED.names), batch_id)
+        new = latest_by_key(batch.select(*COUNTED.names), ["id"], "retrieved_on").persist()  # read by every step below
+        self.log.writer(lambda rows: self.differences(rows, batch_id))(new, batch_id)
+        self.versions.upsert(new, batch_id)
+        new.unpersist()
 
     def run(self, batch_bytes: int = BATCH_BYTES) -> RunningCounts:
         run_available(comment_line_stream(self.spark, self.source, batch_bytes), self.update, f"{self.state_dir}/checkpoint")
