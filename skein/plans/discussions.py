@@ -1,4 +1,4 @@
-"""Who talks to whom: comment threads, communities with the same commenters, and whether commenters stay."""
+"""Who talks to whom: comment threads, influence, communities with the same commenters, and whether commenters stay."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from skein.functions.time import month_start, utc_date
 from skein.operators.forest import tree_positions
+from skein.operators.link_rank import link_rank
 from skein.operators.versions import dated_comments, latest_comments
 from skein.plans.common_sql import LATEST_TIMED_COMMENTS_CTE
+from skein.session import checkpoint_dir
 from skein.sources.tables import read_comments
 
 STRIPE = 1000  # communities of one commenter that meet in a task with as many others
+NEIGHBOURS = 50  # related communities that a community speaks for
 
 
 def known_author(author: str = "author") -> Column:
@@ -46,10 +49,18 @@ def shared_members(members: DataFrame, stripe: int = STRIPE) -> DataFrame:
     return left.join(right, ["member", "x", "y"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
+def community_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who comments where, once each: (group, member), with communities in lower case."""
+    latest = latest_comments(read_comments(spark, data_dir), ["subreddit", "author"])
+    return latest.where(known_author() & F.col("subreddit").isNotNull()).select(F.lower("subreddit").alias("group"), F.col("author").alias("member")).distinct()
+
+
 def related_communities(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each community the ``n`` others that have most of their commenters in common with it."""
-    latest = latest_comments(read_comments(spark, data_dir), ["subreddit", "author"])
-    members = latest.where(known_author() & F.col("subreddit").isNotNull()).select(F.lower("subreddit").alias("group"), F.col("author").alias("member")).distinct()
+    return most_related(community_members(spark, data_dir), n)
+
+
+def most_related(members: DataFrame, n: int) -> DataFrame:
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     pairs = shared_members(members).join(sizes.select(F.col("group").alias("a"), F.col("size").alias("na")), "a").join(sizes.select(F.col("group").alias("b"), F.col("size").alias("nb")), "b")
     overlap = (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("overlap")
@@ -59,6 +70,44 @@ def related_communities(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     return ranked.where(F.col("rank") <= n).select("community", "rank", "related", "shared", "overlap")
 
 
+def community_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each commenter the ``n`` communities that suit them best among those they have not commented in."""
+    checkpoint_dir(spark)
+    return recommended(community_members(spark, data_dir).checkpoint(), n)
+
+
+def recommended(members: DataFrame, n: int, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """What the groups of each member have in common with other groups, added up: (author, rank, community, score).
+
+    A group speaks for the ``neighbours`` others that share most of its members.
+    What it says counts for less the more groups the member is in, so scores of
+    different members can be compared: 1 would mean the very same members. Ties
+    go by name. A member whose groups share no one with others gets nothing.
+    """
+    related = most_related(members, neighbours).select(F.col("community").alias("group"), F.col("related"), "overlap")
+    # A group with very many members meets at most ``neighbours`` rows, so its members can be split over tasks.
+    said = members.join(related, "group").groupBy("member", F.col("related").alias("group")).agg(F.sum("overlap").alias("said"))
+    known = members.groupBy("member").agg(F.count("*").alias("groups"))
+    new = said.join(members, ["member", "group"], "left_anti").join(known, "member").withColumn("score", F.round(F.col("said") / F.col("groups"), 12))
+    ranked = new.withColumn("rank", F.row_number().over(Window.partitionBy("member").orderBy(F.desc("score"), "group")))
+    return ranked.where(F.col("rank") <= n).select(F.col("member").alias("author"), "rank", F.col("group").alias("community"), "score")
+
+
+def influential_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commenter's replies received and influence: replies from influential commenters count for more.
+
+    Answers to oneself don't count. All influence adds up to 1.
+    """
+    checkpoint_dir(spark)
+    latest = latest_comments(read_comments(spark, data_dir), ["author", "parent_id"]).where(known_author()).checkpoint()
+    answered = latest.select(F.concat(F.lit("t1_"), "id").alias("parent_id"), F.col("author").alias("target"))
+    replies = latest.select("parent_id", F.col("author").alias("source")).join(answered, "parent_id").where("source <> target")
+    links = replies.groupBy("source", "target").agg(F.count("*").alias("weight")).checkpoint()
+    received = links.groupBy(F.col("target").alias("id")).agg(F.sum("weight").alias("received"))
+    ranks = link_rank(latest.select(F.col("author").alias("id")).distinct(), links)
+    return ranks.join(received, "id", "left").select(F.col("id").alias("author"), F.coalesce("received", F.lit(0)).alias("replies_received"), F.col("rank").alias("influence"))
+
+
 def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the commenters who first appear in a month, how many comment in each month from then on."""
     dated = dated_comments(read_comments(spark, data_dir), ["author"]).where(known_author())

@@ -6,10 +6,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tables import comment_rows, write_tables
 
 from skein.operators.forest import tree_positions
+from skein.operators.link_rank import link_rank
 from skein.plans import discussions, forecast_quality, phrases
 
 
@@ -105,3 +108,70 @@ def test_retention_by_hand(spark):
     root = write_tables(spark, {"comments": comment_rows([{"subreddit": "s", "author": a, "created_utc": str(t)} for a, ts in times.items() for t in ts])})
     found = sorted((str(r.cohort), str(r.month), r.size, r.active, r.share) for r in discussions.commenter_retention(spark, root).collect())
     assert found == [("2015-01-01", "2015-01-01", 2, 2, 1.0), ("2015-01-01", "2015-02-01", 2, 1, 0.5), ("2015-02-01", "2015-02-01", 1, 1, 1.0)]
+
+
+def solved_ranks(n: int, links: dict) -> np.ndarray:
+    """The ranks as the solution of their equations."""
+    weights = np.zeros((n, n))
+    for (a, b), w in links.items():
+        weights[b, a] = w
+    sent = weights.sum(0)
+    share = np.where(sent > 0, weights / np.where(sent > 0, sent, 1), 1 / n)
+    return np.linalg.solve(np.eye(n) - 0.85 * share, np.full(n, 0.15 / n))
+
+
+def networks() -> dict:
+    rng = random.Random(6)
+    some = {(rng.randrange(60), rng.randrange(60)): rng.randint(1, 5) for _ in range(150)}
+    hub = {(k, 0): 1 for k in range(1, 40)}
+    return {
+        "mixed": (60, {k: w for k, w in some.items() if k[0] != k[1]}),
+        "chain": (30, {(k, k + 1): 1 for k in range(29)}),
+        "to and fro": (42, hub | {(0, 40): 3, (40, 0): 1}),  # what moves never settles down between the two
+        "no links": (3, {}),
+    }
+
+
+@pytest.mark.parametrize("name", list(networks()))
+def test_link_ranks_solve_their_equations(spark, name):
+    n, links = networks()[name]
+    nodes = spark.range(n)
+    found = link_rank(nodes, spark.createDataFrame([(*k, w) for k, w in links.items()], "source long, target long, weight long")).collect()
+    assert len(found) == n and math.isclose(sum(r["rank"] for r in found), 1)
+    want = solved_ranks(n, links)
+    assert all(math.isclose(r["rank"], want[r.id], rel_tol=1e-4) for r in found)
+
+
+def test_influence_by_hand(spark):
+    lines = [
+        ("a1", "ann", "t3_p"), ("b1", "bob", "t1_a1"), ("b2", "bob", "t1_a1"), ("c1", "cid", "t1_b1"), ("a2", "ann", "t1_a1"),
+        ("x1", "[deleted]", "t1_a1"), ("x2", None, "t1_a1"), ("c2", "cid", "t1_x1"), ("c3", "cid", "t3_a1"), ("d1", "dan", "t1_gone"),
+    ]
+    rows = [{"id": i, "author": a, "parent_id": p, "subreddit": "s"} for i, a, p in lines]
+    rows += [{"id": "d2", "author": "dan", "parent_id": "t1_a1", "retrieved_on": 5}, {"id": "d2", "author": "dan", "parent_id": "t1_c1", "retrieved_on": 6}] * 2
+    found = {r.author: r for r in discussions.influential_commenters(spark, write_tables(spark, {"comments": comment_rows(rows)})).collect()}
+    assert {a: r.replies_received for a, r in found.items()} == {"ann": 2, "bob": 1, "cid": 1, "dan": 0}
+    names = ["ann", "bob", "cid", "dan"]
+    want = solved_ranks(4, {(1, 0): 2, (2, 1): 1, (3, 2): 1})
+    assert all(math.isclose(found[a].influence, w, rel_tol=1e-4) for a, w in zip(names, want, strict=True))
+    assert discussions.influential_commenters(spark, write_tables(spark, {"comments": []})).count() == 0
+
+
+def test_recommendations_by_plain_sums(spark):
+    rng = random.Random(8)
+    taste = lambda m: range(0, 8) if m % 2 else range(8, 16)
+    members = {(f"g{g:02}", f"m{m}") for m in range(60) for g in rng.sample(taste(m), 4)} | {(f"g{g:02}", "everywhere") for g in range(16)} | {("alone", "hermit")}
+    groups, mine = defaultdict(set), defaultdict(set)
+    for g, m in members:
+        groups[g].add(m)
+        mine[m].add(g)
+    likeness = lambda a, b: len(groups[a] & groups[b]) / len(groups[a] | groups[b])
+    found = defaultdict(list)
+    for r in discussions.recommended(spark.createDataFrame(sorted(members), "group string, member string"), 3).orderBy("author", "rank").collect():
+        found[r.author].append((r.community, r.score))
+    for m, known in mine.items():
+        scores = {g: round(sum(likeness(g, k) for k in known) / len(known), 12) for g in groups if g not in known}
+        best = sorted(((g, s) for g, s in scores.items() if s > 0), key=lambda x: (-x[1], x[0]))[:3]
+        assert [g for g, _ in found[m]] == [g for g, _ in best] and np.allclose([s for _, s in found[m]], [s for _, s in best])
+        if m.startswith("m"):  # recommended groups are to the member's taste
+            assert all(int(g[1:]) in taste(int(m[1:])) for g, _ in found[m])

@@ -9,6 +9,7 @@ from skein.plans import activity, comment_rows, communities, discussions, foreca
 from skein.streaming import comments as comment_streams
 from skein.streaming import counts as count_streams
 from skein.streaming import forecasts as forecast_streams
+from skein.streaming import notices as notice_streams
 
 MODULES = [communities, activity, comment_rows, discussions, vocabulary, phrases, matrices, forecasts, forecast_quality, ingest]
 
@@ -27,6 +28,7 @@ STREAM_CASES = [
     (count_streams, "streaming_community_month_counts"),
     (comment_streams, "streaming_daily_word_counts"),
     (forecast_streams, "streaming_forecast_upsert"),
+    (notice_streams, "streaming_reply_notices"),
 ]
 
 
