@@ -13,8 +13,8 @@ to compare can't reach the threshold.
 
 Likes are searched among all fingerprints. Two sets that are alike have one of
 their rarest signatures in common, so only sets of near sizes that share such a
-one are compared. Signatures that no other text has come first among the rare
-ones; most texts have so many of them that they are compared with nothing.
+one are compared. The rarest ones of most texts are in no other text, so that
+these are compared with nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,14 @@ from pyspark.sql import functions as F
 from skein.functions.python_tasks import ship_by_value
 from skein.llm.components import components
 from skein.llm.function_words import FUNCTION_WORDS
-from skein.llm.near_dedup import BLOCK, confirmed, missing_links
+from skein.llm.near_dedup import confirmed, missing_links
 from skein.llm.tables import read_table, stored
 from skein.llm.words import HashIndex, WordReader, ngram_hashes, stretch, text_slices
 
 CHAIN = 2  # content words in a signature
 TASK_BYTES = 16 << 20  # text that one task compares, about
+OFTEN = 8  # fingerprints of one batch that have a signature worth counting
+COMMON = 1 << 16  # signatures known to be common
 
 
 class Spotter:
@@ -96,92 +99,112 @@ def set_id(signatures: np.ndarray) -> int:
     return int.from_bytes(hashlib.sha256(signatures.tobytes()).digest()[:8], "little", signed=True)
 
 
-def distinct_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """Each fingerprint once, if not empty: id, signatures, length partition, smallest doc_id and number of texts."""
+def fingerprint_sets(docs: DataFrame) -> DataFrame:
+    """Each row's doc_id and fingerprint, if not empty: id, and the signatures unless the task has given them before."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spotter = Spotter()
+        spotter, given = Spotter(), set()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 sets = spotter.sets(part.column(1))
-                ends = np.r_[0, np.cumsum([len(x) for x in sets])]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([set_id(x) for x in sets], pa.int64()),
-                    pa.array([length_partition(len(x), percent / 100) for x in sets], pa.int32()), lists,
-                ], ["doc_id", "id", "part", "shingles"])
-
-    found = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(collect, "doc_id long, id long, part int, shingles array<long>")
-    return found.where(F.size("shingles") > 0).groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.any_value("part").alias("part"), F.any_value("shingles").alias("shingles"))
-
-
-def rare_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """Keys (key, id) of which sets at least ``percent`` alike share one: rare signatures with the own and the next length partition."""
-    spots = sets.select("id", F.explode("shingles").alias("spot"))
-    known = spots.join(spots.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1"), "spot")
-    shared = known.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("shared"))
-    size = F.size("shingles")
-    # The rarest ones, one more than may be missing in a like; those that are in no other set count first.
-    rarest = size - F.ceil(size * percent / 100).cast("int") + 1 - (size - F.size("shared"))
-    keys = sets.select("id", "part", size.alias("size"), "shingles").join(shared, "id").withColumn("take", rarest).where("take > 0")
-    spot = keys.select("id", "part", F.explode(F.slice("shared", F.lit(1), F.col("take"))).alias("rare"))
-    return spot.select("id", F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("at"), "rare.spot").select(F.xxhash64("spot", "at").alias("key"), "id")
-
-
-def link_counts(members: DataFrame, percent: int) -> DataFrame:
-    """For each of the members (component, id, copies, shingles): how many texts of other members are at least ``percent`` alike.
-
-    A large component is cut into blocks, and every two blocks meet in a cell.
+                ids = [set_id(x) for x in sets]
+                new = [i not in given and not given.add(i) for i in ids]
+                sizes = [len(x) if fresh else 0 for x, fresh in zip(sets, new, strict=True)]
+                some = np.concatenate([np.empty(0, np.uint32), *(x for x, fresh in zip(sets, new, strict=True) if fresh)])
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(some.astype(np.uint32).view(np.int32)))
+                found = pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.int64()), lists], ["doc_id", "id", "spots"])
+                yield found.filter(pa.array([len(x) > 0 for x in sets]))
+
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(collect, "doc_id long, id long, spots array<int>")
+
+
+def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of several fingerprints end to end, and their bounds."""
+    return lists.flatten().to_numpy().view(np.uint32), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+
+
+def common_signatures(sets: DataFrame) -> np.ndarray:
+    """Signatures that very many fingerprints have, the commonest last.
+
+    They only order signatures. Any order gives the same likes, so it does no harm
+    that tasks leave out what they see a few times and that the table is bounded.
     """
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    cells = (
-        members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "copies", (F.col("own") > F.col("other")).alias("second"), "shingles")
-    )
-
-    def count(cell: pa.Table) -> pa.Table:
-        within = cell.column("x")[0] == cell.column("y")[0]
-        copies, second = cell.column("copies").to_numpy(), cell.column("second").to_numpy()
-        lists = cell.column("shingles").combine_chunks()
-        found, bounds = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-        size, links = np.diff(bounds), np.zeros(len(cell), np.int64)
-        for k in range(len(cell)) if within else np.flatnonzero(~second):
-            others = np.arange(k + 1, len(cell)) if within else np.flatnonzero(second)
-            others = others[100 * np.minimum(size[others], size[k]) >= percent * np.maximum(size[others], size[k])]
-            if len(others):
-                mine, theirs = found[bounds[k] : bounds[k + 1]], found[stretch(bounds[others], size[others])]
-                same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
-                both = np.add.reduceat(same.astype(np.int64), np.r_[0, np.cumsum(size[others])[:-1]])
-                alike = others[100 * both >= percent * (size[k] + size[others] - both)]
-                links[k] += copies[alike].sum()
-                links[alike] += copies[k]
-        return pa.table({"id": cell.column("id"), "links": links})
-
-    return cells.groupBy("component", "x", "y").applyInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, counts = np.unique(flat(batch.column(0))[0], return_counts=True)
+            often = counts >= OFTEN
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int32)), pa.array(counts[often])], ["spot", "n"])
+
+    counts = sets.where(F.size("spots") > 0).select("spots").mapInArrow(count, "spot int, n long").groupBy("spot").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "spot").limit(COMMON).toPandas()
+    return top["spot"].to_numpy(np.int32).view(np.uint32)[::-1]
+
+
+def rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
+    """(spot, id, part): for each fingerprint so many of its rarest signatures that any two at least ``percent`` alike share one."""
+    common = common_signatures(sets)
+    order = np.argsort(common)
+    known = common[order]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, bounds = flat(batch.column(1))
+            size = np.diff(bounds)
+            rank = np.zeros(len(found), np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                rank = np.where(known[at] == found, order[at] + 1, 0)
+            row = np.repeat(np.arange(len(size)), size)
+            found = found[np.lexsort((found, rank, row))]
+            take = size - -(-size * percent // 100) + 1
+            first = found[stretch(bounds[:-1], take)]
+            parts = np.array([length_partition(n, percent / 100) for n in size], np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int32)), pa.array(np.repeat(batch.column(0).to_numpy(), take)), pa.array(np.repeat(parts, take))], ["spot", "id", "part"])
+
+    return sets.where(F.size("spots") > 0).select("id", "spots").mapInArrow(choose, "spot int, id long, part int")
 
 
 def alike(docs: DataFrame, percent: int) -> DataFrame:
-    """For each fingerprint (set_id) that is like another text's: its class and the number of other texts at least ``percent`` alike.
+    """For each fingerprint (set_id) that several texts have or that is like another one: its class, the smallest doc_id that links lead to.
 
-    Links are followed: a class has all texts that they lead to, and is known by their smallest doc_id.
+    Only the rarest signatures are shuffled, and only those that several
+    fingerprints have go on, with the own and the next length partition. Whole
+    sets are fetched for these few.
     """
-    sets = stored(distinct_sets(docs, percent), "fingerprints")
-    placed = stored(rare_keys(sets, percent), "rare")
+    sets = stored(fingerprint_sets(docs), "fingerprints")
+    rarest = rarest_signatures(sets, percent)
+    several = stored(rarest.groupBy("spot").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("spot"), "shared-signatures")
+    placed = rarest.join(several, "spot").select(F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("at"), "spot", "id").select(F.xxhash64("spot", "at").alias("key"), "id").distinct()
+    placed = stored(placed, "placed")
     shared = placed.join(placed.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n"), "key")
+    involved = stored(shared.select("id").distinct(), "involved")
+    # As long integers that sort like the signatures.
+    whole = F.transform(F.any_value("spots"), lambda x: x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    full = stored(sets.where(F.size("spots") > 0).join(involved, "id", "left_semi").groupBy("id").agg(whole.alias("shingles")), "sets")
     # Most links show when each set is compared with the one that it shares most keys with; what is still apart is compared in full.
     near = shared.where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("b"))
-    links = stored(confirmed(near.select(F.col("id").alias("a"), "b"), sets, percent), "links")
-    sizes = sets.select("id", F.size("shingles").alias("size"), F.lit(b"\0").alias("marks"))
+    links = stored(confirmed(near.select(F.col("id").alias("a"), "b"), full, percent), "links")
+    sizes = full.select("id", F.size("shingles").alias("size"), F.lit(b"\0").alias("marks"))
     grown = shared.select("key", "id").join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(sizes, "id")
-    found = components(links.unionByName(stored(missing_links(grown, sets.select("id", "shingles"), {}, percent), "links")))
+    found = components(links.unionByName(stored(missing_links(grown, full, {}, percent), "links")))
     found = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())  # the smallest id isn't in it yet
-    members = found.join(sets, "id")
-    classes = members.groupBy("component").agg(F.min("first").alias("class_id"))
-    linked = found.join(classes, "component").join(link_counts(members.select("component", "id", "copies", "shingles"), percent), "id")
-    every = sets.select("id", "first", "copies").join(linked, "id", "left").where("copies > 1 OR component IS NOT NULL")
-    return stored(every.select(F.col("id").alias("set_id"), F.coalesce("class_id", "first").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "classes")
+    texts = sets.groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).join(found, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    classes = texts.groupBy(F.coalesce("component", "id").alias("component")).agg(F.min("first").alias("class_id"))
+    return stored(texts.select(F.col("id").alias("set_id"), F.coalesce("component", "id").alias("component")).join(classes, "component").select("set_id", "class_id"), "classes")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The texts of (doc_id, text, place) compressed, so that less is shuffled."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = [press(x) if x else None for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)], ["doc_id", "text", "place"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), "place").mapInArrow(pack, "doc_id long, text binary, place long")
 
 
 def similar(left: np.ndarray, right: np.ndarray, threshold: float = 0.0) -> float:
@@ -209,7 +232,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     """Deals documents out so that each task has a range of doc_ids, the largest first, and what follows it.
 
     Adds ``spare`` for the document after the range, which belongs to another
-    one. The texts are shuffled once; only range borders reach the driver.
+    one. The texts are compressed and shuffled once; only range borders reach the driver.
     """
     spark = docs.sparkSession
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))  # a null comes last
@@ -223,7 +246,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     order = sorted(tops)
     # The largest doc_id of each range also goes to the end of the range above; that of the highest to the lowest.
     also = spark.createDataFrame([(tops[r], order[(k + 1) % len(order)]) for k, r in enumerate(order) if tops[r] is not None], "top long, above int")
-    base = docs.select("doc_id", "text", place.alias("place"))
+    base = packed(docs.select("doc_id", "text", place.alias("place")))
     base = ranged(base) if len(borders) > 2 else base.withColumn("__range", F.lit(0))
     own = F.struct(F.col("__range").alias("range"), F.lit(False).alias("spare"))
     spare = F.struct(F.col("above").alias("range"), F.lit(True).alias("spare"))
@@ -233,20 +256,20 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """For each row: its fingerprint, that of an edited copy, how alike it is to that copy and to the next document, and its likes among all.
+    """For each row: its fingerprint, that of an edited copy, how alike it is to that copy and to the next document, and its class among all.
 
-    ``links`` is the number of other rows whose fingerprints are at least
-    ``percent`` alike; ``class_id`` is the smallest doc_id that links lead to. A
-    text without words has no links.
+    Texts are linked if their fingerprints are at least ``percent`` alike;
+    ``class_id`` is the smallest doc_id that links lead to. A text without words
+    is linked with nothing.
 
     The edited copy has the second half of its characters replaced by the first
     ones of the next document (the next smaller doc_id; after the smallest comes
     the largest). A null text counts as empty, a null doc_id comes last, and rows
-    with equal doc_id follow each other by text. Other columns are ignored.
+    with equal doc_id follow each other in an order that their texts decide. Other columns are ignored.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spotter, held = Spotter(), None
+        spotter, held, unpack = Spotter(), None, zstandard.ZstdDecompressor().decompress
 
         def rows(ids: list, texts: list[str]) -> pa.RecordBatch:
             halves = [len(x) // 2 for x in texts[:-1]]
@@ -271,7 +294,7 @@ def fingerprints(docs: DataFrame, percent: int = 80) -> DataFrame:
                 if ended:
                     break
                 ended = stop <= len(spare) and True in spare
-                ids, texts = part.column(0).to_pylist()[:stop], [x or "" for x in part.column(1).to_pylist()[:stop]]
+                ids, texts = part.column(0).to_pylist()[:stop], [unpack(x).decode() if x else "" for x in part.column(1).to_pylist()[:stop]]
                 if held:
                     ids, texts = [held[0], *ids], [held[1], *texts]
                 held = ids[-1], texts[-1]
@@ -280,7 +303,7 @@ def fingerprints(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, set_id long"
     found = with_next(docs).mapInArrow(compare, schema).join(alike(docs, percent), "set_id", "left").drop("set_id")
-    return found.withColumns({"class_id": F.coalesce("class_id", "doc_id"), "links": F.coalesce("links", F.lit(0))})
+    return found.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from llm_corpus import SCHEMA, documents, made_up_texts, rows_by_id, words_of
 from pyspark.sql import functions as F
 
-from skein.llm import mixing, piece_sampling, spot_signatures
+from skein.llm import mixing, near_dedup, piece_sampling, spot_signatures
 from skein.llm.words import WordReader, text_slices
 
 
@@ -123,14 +123,15 @@ def test_fingerprints_match_their_sets(spark):
 
 
 def test_likes_are_found_among_all_fingerprints(spark, monkeypatch):
-    monkeypatch.setattr(spot_signatures, "BLOCK", 2)  # so that classes are cut into blocks
+    monkeypatch.setattr(near_dedup, "BLOCK", 2)  # so that groups are cut into blocks
+    monkeypatch.setattr(spot_signatures, "OFTEN", 2)
     found = rows_by_id(spot_signatures.fingerprints(documents(spark), 60))
     sets = {i: {x["fingerprint"][k : k + 8] for k in range(0, len(x["fingerprint"]), 8)} for i, x in found.items()}
     likes = {i: [j for j, b in sets.items() if i != j and a and 100 * len(a & b) >= 60 * len(a | b)] for i, a in sets.items()}
     least = {i: i for i in sets}
     for _ in sets:
         least = {i: min([least[i], *(least[j] for j in likes[i])]) for i in sets}
-    assert {i: (x["class_id"], x["links"]) for i, x in found.items()} == {i: (least[i], len(likes[i])) for i in sets}
+    assert {i: x["class_id"] for i, x in found.items()} == least
     assert max(map(len, likes.values())) > 2
 
 
