@@ -143,14 +143,14 @@ def common_signatures(sets: DataFrame) -> np.ndarray:
 
 
 def rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """(spot, id, part): for each fingerprint so many of its rarest signatures that any two at least ``percent`` alike share one."""
+    """For each row, its length partition and so many of its rarest signatures that any two at least ``percent`` alike share one."""
     common = common_signatures(sets)
     order = np.argsort(common)
     known = common[order]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, bounds = flat(batch.column(1))
+            found, bounds = flat(batch.column(2))
             size = np.diff(bounds)
             rank = np.zeros(len(found), np.int64)
             if len(known):
@@ -158,12 +158,13 @@ def rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
                 rank = np.where(known[at] == found, order[at] + 1, 0)
             row = np.repeat(np.arange(len(size)), size)
             found = found[np.lexsort((found, rank, row))]
-            take = size - -(-size * percent // 100) + 1
+            take = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
             first = found[stretch(bounds[:-1], take)]
             parts = np.array([length_partition(n, percent / 100) for n in size], np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int32)), pa.array(np.repeat(batch.column(0).to_numpy(), take)), pa.array(np.repeat(parts, take))], ["spot", "id", "part"])
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(take)], pa.int32()), pa.array(first.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(parts), lists], ["doc_id", "id", "part", "rarest"])
 
-    return sets.where(F.size("spots") > 0).select("id", "spots").mapInArrow(choose, "spot int, id long, part int")
+    return sets.mapInArrow(choose, "doc_id long, id long, part int, rarest array<int>")
 
 
 def alike(docs: DataFrame, percent: int) -> DataFrame:
@@ -171,18 +172,19 @@ def alike(docs: DataFrame, percent: int) -> DataFrame:
 
     Only the rarest signatures are shuffled, and only those that several
     fingerprints have go on, with the own and the next length partition. Whole
-    sets are fetched for these few.
+    sets are made anew for those, as this takes less than keeping all of them.
     """
-    sets = stored(fingerprint_sets(docs), "fingerprints")
-    rarest = rarest_signatures(sets, percent)
+    sets = fingerprint_sets(docs)
+    chosen = stored(rarest_signatures(sets, percent), "rarest")
+    rarest = chosen.select("id", "part", F.explode("rarest").alias("spot"))
     several = stored(rarest.groupBy("spot").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("spot"), "shared-signatures")
     placed = rarest.join(several, "spot").select(F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("at"), "spot", "id").select(F.xxhash64("spot", "at").alias("key"), "id").distinct()
     placed = stored(placed, "placed")
     shared = placed.join(placed.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n"), "key")
     involved = stored(shared.select("id").distinct(), "involved")
-    # As long integers that sort like the signatures.
-    whole = F.transform(F.any_value("spots"), lambda x: x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
-    full = stored(sets.where(F.size("spots") > 0).join(involved, "id", "left_semi").groupBy("id").agg(whole.alias("shingles")), "sets")
+    whole = stored(sets.where(F.size("spots") > 0).join(involved, "id", "left_semi").groupBy("id").agg(F.any_value("spots").alias("spots")), "sets")
+    # Long integers sort like the signatures.
+    full = whole.select("id", F.transform("spots", lambda x: x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("shingles"))
     # Most links show when each set is compared with the one that it shares most keys with; what is still apart is compared in full.
     near = shared.where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("b"))
     links = stored(confirmed(near.select(F.col("id").alias("a"), "b"), full, percent), "links")
@@ -190,7 +192,7 @@ def alike(docs: DataFrame, percent: int) -> DataFrame:
     grown = shared.select("key", "id").join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")).join(sizes, "id")
     found = components(links.unionByName(stored(missing_links(grown, full, {}, percent), "links")))
     found = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())  # the smallest id isn't in it yet
-    texts = sets.groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).join(found, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    texts = chosen.groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).join(found, "id", "left").where("copies > 1 OR component IS NOT NULL")
     classes = texts.groupBy(F.coalesce("component", "id").alias("component")).agg(F.min("first").alias("class_id"))
     return stored(texts.select(F.col("id").alias("set_id"), F.coalesce("component", "id").alias("component")).join(classes, "component").select("set_id", "class_id"), "classes")
 
