@@ -18,7 +18,8 @@ def tree_positions(nodes: DataFrame) -> DataFrame:
     In pass k every node looks 2**k steps up, at what its ancestor there found in
     the passes before, so a chain of a million takes 20 passes. On the way it
     hands its own count of nodes below to that ancestor. When a pass brings no
-    node to a root, only circles are left.
+    node to a root, only circles are left. Nodes that have no one left to look at
+    take no part in the search; they only take the counts that are handed to them.
     """
     checkpoint_dir(nodes.sparkSession)
     root = F.col("parent").isNull()
@@ -28,10 +29,12 @@ def tree_positions(nodes: DataFrame) -> DataFrame:
     )
     step, waiting = 1, None
     while True:
+        rising = state.where(F.col("up").isNotNull())
         known = state.select(F.col("id").alias("_at"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("root").alias("_root"))
-        below = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("_of")).agg(F.sum("count").alias("_more"))
+        seen = rising.select(F.col("id").alias("_id"), "up").join(known, F.col("up") == F.col("_at")).select("_id", "_up", "_depth", "_root")
+        below = rising.groupBy(F.col("up").alias("_of")).agg(F.sum("count").alias("_more"))
         more = F.coalesce("_more", F.lit(0))
-        state = state.join(known, F.col("up") == F.col("_at"), "left").join(below, F.col("id") == F.col("_of"), "left").select(
+        state = state.join(seen, F.col("id") == F.col("_id"), "left").join(below, F.col("id") == F.col("_of"), "left").select(
             "id", F.col("_up").alias("up"), F.coalesce("depth", F.col("_depth") + step).alias("depth"), F.coalesce("root", "_root").alias("root"),
             (more if step == 1 else F.col("children")).alias("children"), (F.col("count") + more).alias("count"),
         ).checkpoint()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -39,6 +40,15 @@ def test_positions_match_plain_walks(spark):
     assert {r.id: (r.depth, r.root, r.children, r.below) for r in found} == walked(parents)
 
 
+def test_only_nodes_with_a_parent_look_up(spark, monkeypatch):
+    nodes = spark.createDataFrame([("a", None), ("b", None), ("c", "a"), ("d", "c")], "id string, parent string")
+    plans, checkpoint = [], type(nodes).checkpoint
+    monkeypatch.setattr(type(nodes), "checkpoint", lambda df, *args: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df, *args))
+    assert {r.id: r.depth for r in tree_positions(nodes).collect()} == {"a": 1, "b": 1, "c": 2, "d": 3}
+    # Nodes without one would all meet in the task of the null key.
+    assert plans and not any(re.search(r"Join \[up#\d+\], \[_at#\d+\], LeftOuter", p) for p in plans)
+
+
 def test_positions_of_no_nodes(spark):
     assert tree_positions(spark.createDataFrame([], "id string, parent string")).count() == 0
 
