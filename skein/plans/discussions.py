@@ -10,10 +10,12 @@ from skein.operators.forest import tree_positions
 from skein.operators.link_rank import link_rank
 from skein.operators.versions import dated_comments, latest_comments
 from skein.plans.common_sql import LATEST_TIMED_COMMENTS_CTE
-from skein.session import checkpoint_dir
+from skein.session import checkpoint_dir, new_folder
 from skein.sources.tables import read_comments
 
-STRIPE = 1000  # communities of one commenter that meet in a task with as many others
+STRIPE = 500  # communities that meet as many others in one task
+MOST_PARTS = 2000
+MEMBERSHIPS = 40_000  # whose recommendations one task adds up; each brings as many rows as there are neighbours
 NEIGHBOURS = 50  # related communities that a community speaks for
 
 
@@ -37,16 +39,21 @@ def shared_members(members: DataFrame, stripe: int = STRIPE) -> DataFrame:
     """For each two groups (``a`` before ``b``) that share a member, how many they share.
 
     ``members`` has distinct rows (group, member). One who is in very many groups
-    makes a pair for each two of them. Such a member's groups are cut into
-    stripes, and any two stripes meet under a key of their own, so these pairs
-    spread over tasks; each task adds up its pairs before they are shuffled.
+    makes a pair for each two of them. So the groups are dealt into stripes, and a
+    member's groups of any two stripes go as two lists to where these stripes
+    meet. The pairs are made and added up there: what is shuffled grows with the
+    lists and with the number of different pairs, not with all pairs of all members.
     """
-    counted = members.join(members.groupBy("member").agg(F.ceil(F.count("*") / stripe).cast("int").alias("stripes")).where("stripes > 1"), "member", "left")
-    counted = counted.select("group", "member", F.coalesce("stripes", F.lit(1)).alias("stripes"))
-    own, every = F.pmod(F.xxhash64("group"), "stripes").cast("int"), F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
-    left = counted.select("member", F.col("group").alias("a"), own.alias("x"), every.alias("y"))
-    right = counted.select("member", F.col("group").alias("b"), own.alias("y"), every.alias("x"))
-    return left.join(right, ["member", "x", "y"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    stripes = max(1, -(-members.select("group").distinct().count() // stripe))
+    stripe_of = F.pmod(F.xxhash64("group"), F.lit(stripes)).alias("stripe")
+    lists = members.repartition("member").groupBy("member", stripe_of).agg(F.collect_list("group").alias("groups"))
+    left, right = lists.select("member", F.col("stripe").alias("x"), F.col("groups").alias("left")), lists.select("member", F.col("stripe").alias("y"), F.col("groups").alias("right"))
+    # Who is in one group only makes no pair.
+    met = left.join(right, "member").where("x < y OR x = y AND size(left) > 1").select("x", "y", "left", "right")
+    # A number of partitions of its own, as short lists make many pairs.
+    met = met.repartition(min(stripes * (stripes + 1), MOST_PARTS) + 11, "x", "y")
+    pairs = met.select("x", "y", "right", F.explode("left").alias("one")).select("x", "y", "one", F.explode("right").alias("other")).where("x < y OR one < other")
+    return pairs.groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).agg(F.count("*").alias("shared"))
 
 
 def community_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,8 @@ def community_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_communities(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each community the ``n`` others that have most of their commenters in common with it."""
-    return most_related(community_members(spark, data_dir), n)
+    checkpoint_dir(spark)
+    return most_related(community_members(spark, data_dir).checkpoint(), n)
 
 
 def most_related(members: DataFrame, n: int) -> DataFrame:
@@ -84,11 +92,16 @@ def recommended(members: DataFrame, n: int, neighbours: int = NEIGHBOURS) -> Dat
     different members can be compared: 1 would mean the very same members. Ties
     go by name. A member whose groups share no one with others gets nothing.
     """
-    related = most_related(members, neighbours).select(F.col("community").alias("group"), F.col("related"), "overlap")
-    # A group with very many members meets at most ``neighbours`` rows, so its members can be split over tasks.
-    said = members.join(related, "group").groupBy("member", F.col("related").alias("group")).agg(F.sum("overlap").alias("said"))
-    known = members.groupBy("member").agg(F.count("*").alias("groups"))
-    new = said.join(members, ["member", "group"], "left_anti").join(known, "member").withColumn("score", F.round(F.col("said") / F.col("groups"), 12))
+    folder = new_folder(members.sparkSession, "related_groups")
+    most_related(members, neighbours).select(F.col("community").alias("group"), "related", "overlap").write.parquet(folder)
+    # Read back, its size is known: it is small, so it comes to the members and what is said to them isn't shuffled.
+    related = members.sparkSession.read.schema("group string, related string, overlap double").parquet(folder)
+    itself = related.select("group", F.col("group").alias("related"), F.lit(None).cast("double").alias("overlap")).distinct()
+    parts = max(1, -(-members.count() // MEMBERSHIPS))
+    known = members.repartition(parts, "member").groupBy("member").agg(F.collect_list("group").alias("known"))
+    heard = known.select("member", F.size("known").alias("groups"), F.explode("known").alias("group")).join(related.unionByName(itself), "group")
+    said = heard.groupBy("member", F.col("related").alias("group")).agg(F.sum("overlap").alias("said"), F.max("groups").alias("groups"), F.max(F.col("overlap").isNull()).alias("is_known"))
+    new = said.where("NOT is_known").withColumn("score", F.round(F.col("said") / F.col("groups"), 12))
     ranked = new.withColumn("rank", F.row_number().over(Window.partitionBy("member").orderBy(F.desc("score"), "group")))
     return ranked.where(F.col("rank") <= n).select(F.col("member").alias("author"), "rank", F.col("group").alias("community"), "score")
 

@@ -185,3 +185,10 @@ def test_recommendations_by_plain_sums(spark):
         assert [g for g, _ in found[m]] == [g for g, _ in best] and np.allclose([s for _, s in found[m]], [s for _, s in best])
         if m.startswith("m"):  # recommended groups are to the member's taste
             assert all(int(g[1:]) in taste(int(m[1:])) for g, _ in found[m])
+
+
+def test_recommendations_add_up_where_the_members_are(spark, monkeypatch):
+    monkeypatch.setattr(discussions, "MEMBERSHIPS", 9)
+    members = spark.createDataFrame([(f"g{g}", f"m{m}") for m in range(9) for g in range(m % 3, 6)], "group string, member string")
+    plan = discussions.recommended(members, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(member#") == 1  # what groups say to members isn't shuffled
