@@ -2,13 +2,14 @@
 
 Layout under the store folder:
 
-* ``lines/<load>/batch_month=YYYY-MM/`` - the received lines that no earlier
-  load had. A line is known by its comment id and the time it was retrieved,
-  so lines added to a month later on are found, whether the month comes again
-  as a whole or only the new lines do.
+* ``lines/<load>/`` - the received lines that no earlier load had. A line is
+  known by its comment id and the time it was retrieved, so lines added to a
+  month later on are found, whether the month comes again as a whole or only the
+  new lines do.
 * ``_ledger/`` - one small record per load and month, written after the lines.
   Lines of a load that was cut off are not in the ledger and count for
   nothing; the next load brings them again.
+* ``snapshots/<id>/repeated`` - the ids that several of these lines have.
 * ``snapshots/<id>/versions`` - the current line per comment id (newest
   ``retrieved_on``), with its parsed time and a rejection reason; written
   once, so the clean and quarantine tables below are plain scans of it.
@@ -111,7 +112,7 @@ class CommentStore:
             new = new.join(self.lines().select("id", "retrieved_on"), ["id", "retrieved_on"], "left_anti").select(*COMMENT_COLUMNS)
         load = uuid.uuid4().hex
         path = f"{self.lines_path}/{load}"
-        new.write.partitionBy("batch_month").parquet(path)
+        new.write.parquet(path)
         written = self.spark.read.schema(COMMENT_SCHEMA).parquet(path)
         months = sorted(r.batch_month for r in written.select("batch_month").distinct().collect())
         if months:
@@ -136,10 +137,23 @@ class CommentStore:
             return False
         return self.snapshot_id() in {r.snapshot for r in rows}
 
+    def current_lines(self, folder: str) -> DataFrame:
+        """The newest line of each comment; ``folder`` takes the ids that came more than once.
+
+        Only lines with such an id are compared. The others are current as they
+        are, so their texts are neither shuffled nor sorted.
+        """
+        lines = self.lines()
+        lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id").write.mode("overwrite").parquet(folder)
+        repeated = self.spark.read.schema("id string").parquet(folder).withColumnRenamed("id", "_id")
+        same = F.col("id").eqNullSafe(F.col("_id"))
+        newest = latest_comments(lines.join(repeated, same, "left_semi"))
+        return lines.join(repeated, same, "left_anti").unionByName(newest)
+
     def publish(self) -> str:
         """Rebuild current versions, clean and quarantine tables for all stored lines."""
         path = self.snapshot_path()
-        versions = classify_versions(latest_comments(self.lines()))
+        versions = classify_versions(self.current_lines(f"{path}/repeated"))
         versions.write.mode("overwrite").parquet(f"{path}/versions")
         written = self.spark.read.parquet(f"{path}/versions")
         (

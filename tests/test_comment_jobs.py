@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from skein.sources.tables import COMMENT_SCHEMA
 from skein.plans import activity, comment_rows as row_jobs, communities, ingest, vocabulary
 from tables import comment_rows, write_tables
 
@@ -125,6 +126,17 @@ def test_ingest_finds_lines_added_to_a_loaded_month(spark):
     assert store.load(read(first, *later)) == []
 
 
+def test_only_lines_of_repeated_ids_are_compared(spark):
+    import tempfile
+
+    lines = [{"id": "a", "retrieved_on": 1}, {"id": "b", "retrieved_on": 3}, {"id": "b", "retrieved_on": 2}, {"id": "c", "retrieved_on": 4}, {"id": "c", "retrieved_on": 4}]
+    store = ingest.CommentStore(spark, tempfile.mkdtemp(prefix="store-d-"))
+    store.load(spark.createDataFrame(comment_rows(lines), COMMENT_SCHEMA))
+    current = store.current_lines(f"{store.root}/repeated")
+    assert sorted((r.id, r.retrieved_on) for r in current.collect()) == [("a", 1), ("b", 3), ("c", 4)]
+    assert {r.id for r in spark.read.parquet(f"{store.root}/repeated").collect()} == {"b", "c"}
+
+
 def test_ingest_of_bad_comments_only(spark):
     data = write_tables(spark, {"comments": comment_rows([{"id": "a", "created_utc": "n/a", "subreddit": "x"}])})
     assert ingest.comment_ingest(spark, data).count() == 0
