@@ -60,22 +60,27 @@ class KeyedTable:
     def parts_of(self, rows: DataFrame) -> set[str]:
         return {r.part for r in rows.where(F.col(self.key).isNotNull()).select(self.part.alias("part")).distinct().collect()}
 
-    def upsert(self, rows: DataFrame, place: int | None = None) -> list[str]:
+    def upsert(self, rows: DataFrame, place: int | None = None, single: bool = False) -> list[str]:
         """Puts the newest version of each key in place; returns the parts that were written.
 
         Applying the same rows again, or loads in another order, gives the same
         table. Rows without a key are left out. A load that may be repeated
         after a stop has a number, ``place``, larger than those before it; its
-        repetition starts from the table before it and replaces it.
+        repetition starts from the table before it and replaces it. ``single`` says
+        that no key comes twice, so the rows are shuffled only once, to their parts.
         """
         touched = self.parts_of(rows)
         if not touched:
             return []
         if place is None:
             place = 1 + max((place for place, _ in self.places().values()), default=-1)
-        new = latest_by_key(rows.where(F.col(self.key).isNotNull()), [self.key], self.order)
-        merged = latest_by_key(self.read(touched, place).unionByName(new.select(*self.schema.names)), [self.key], self.order).select(*self.schema.names)
+        new = rows.where(F.col(self.key).isNotNull())
+        new = new if single else latest_by_key(new, [self.key], self.order)
+        both = self.read(touched, place).unionByName(new.select(*self.schema.names))
+        # The versions of a key meet in the task that writes its part.
+        dealt = both.withColumn("part", self.part).withColumn("_slot", F.pmod(F.xxhash64(self.key), F.lit(8))).repartition("part", "_slot")
+        merged = latest_by_key(dealt, ["part", "_slot", self.key], self.order).select(*self.schema.names, "part")
         folder = f"load-{uuid.uuid4().hex}"
-        merged.withColumn("part", self.part).repartition("part", F.pmod(F.xxhash64(self.key), F.lit(8))).write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        merged.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         self.spark.createDataFrame([(place, folder, part) for part in sorted(touched)], LEDGER).coalesce(1).write.mode("append").json(f"{self.root}/ledger")
         return sorted(touched)

@@ -43,20 +43,23 @@ class ReplyNotices:
     def update(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long").alias("batch")
         new = latest_by_key(batch.select(*KEPT.names), ["id"], "retrieved_on").persist()  # read by every step below
-        self.comments.upsert(new, batch_id)
+        self.comments.upsert(new, batch_id, single=True)
         answered = F.substring("parent_id", F.lit(4), F.length("parent_id"))
         answers = new.where(F.col("parent_id").startswith("t1_")).withColumn("answered", answered)
-        self.answers.upsert(answers.select(F.concat_ws("/", "answered", "id").alias("link"), "answered", "id", number), batch_id)
+        self.answers.upsert(answers.select(F.concat_ws("/", "answered", "id").alias("link"), "answered", "id", number), batch_id, single=True)
         arrived = new.select(F.col("id").alias("answered"), F.col("id").alias("link"))
         waiting = self.answers.read(self.answers.parts_of(arrived)).join(arrived.select("answered"), "answered", "left_semi")
         touched = new.select("id").unionByName(waiting.select("id")).distinct().persist()
-        changed = self.comments.read(self.comments.parts_of(touched)).join(touched, "id", "left_semi")
+        stored = self.comments.read(self.comments.parts_of(touched))
+        changed = stored.select("id", "author", "parent_id").join(touched, "id", "left_semi")
         changed = changed.withColumn("parent", F.when(F.col("parent_id").startswith("t1_"), answered)).persist()
         above = self.comments.read(self.comments.parts_of(changed.select(F.col("parent").alias("id")))).select(F.col("id").alias("parent"), F.col("author").alias("_to"))
         # One without a recipient takes an earlier notice back.
         told = F.when((F.col("_to") != "[deleted]") & (F.col("author") != "[deleted]") & (F.col("_to") != F.col("author")), F.col("_to"))
-        found = changed.join(above, "parent", "left").select("id", "parent", told.alias("recipient"), F.col("author").alias("sender"), "link_id", "body", number)
-        self.notices.upsert(found, batch_id)
+        found = changed.join(above, "parent", "left").select("id", "parent", told.alias("recipient"), F.col("author").alias("sender"))
+        # Texts join last, and only those of answers.
+        texts = stored.where(F.col("parent_id").startswith("t1_") & (F.col("author") != "[deleted]")).select("id", "link_id", "body")
+        self.notices.upsert(found.join(texts, "id", "left").select("id", "parent", "recipient", "sender", "link_id", "body", number), batch_id, single=True)
         for kept in (new, touched, changed):
             kept.unpersist()
 

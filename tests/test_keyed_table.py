@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tempfile
 
+from skein.operators import keyed_table
 from skein.operators.keyed_table import KeyedTable, key_range
 from skein.sources.tables import COMMENT_SCHEMA
 from tables import comment_rows
@@ -38,3 +39,20 @@ def test_a_small_load_leaves_other_parts_alone(spark):
     assert {p for p in after if after[p] != before.get(p)} == {"3-b"}
     assert sorted((r.id, r.retrieved_on) for r in table.read().collect()) == [("a00", 1), ("a01", 1), ("b00", 2), ("b01", 2), ("c00", 1), ("x", 1)]
     assert table.upsert(df([], 3)) == [] and table.read({"1-"}).count() == 1
+
+
+def test_rows_with_single_keys_are_shuffled_once(spark, monkeypatch):
+    table = table_of(spark)
+    df = lambda rows: spark.createDataFrame(comment_rows([{"id": i, "retrieved_on": t} for i, t in rows]), COMMENT_SCHEMA)
+    table.upsert(df([("a00", 1), ("a01", 5), ("b00", 1)]))
+    plans, latest = [], keyed_table.latest_by_key
+
+    def watched(*args):
+        found = latest(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(keyed_table, "latest_by_key", watched)
+    table.upsert(df([("a00", 2), ("a01", 3), ("c00", 1)]), single=True)
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [1]
+    assert sorted((r.id, r.retrieved_on) for r in table.read().collect()) == [("a00", 2), ("a01", 5), ("b00", 1), ("c00", 1)]
