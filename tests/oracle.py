@@ -21,6 +21,7 @@ TABLES = [
     "matrix_entries",
     "dense_rows",
     "matmul_requests",
+    "documents",
 ]
 
 
