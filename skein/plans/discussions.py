@@ -10,7 +10,7 @@ from skein.operators.forest import tree_positions
 from skein.operators.link_rank import link_rank
 from skein.operators.versions import dated_comments, latest_comments
 from skein.plans.common_sql import LATEST_TIMED_COMMENTS_CTE
-from skein.session import checkpoint_dir, new_folder
+from skein.session import checkpoint_dir, kept, new_folder
 from skein.sources.tables import read_comments
 
 STRIPE = 500  # communities that meet as many others in one task
@@ -111,13 +111,13 @@ def influential_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Answers to oneself don't count. All influence adds up to 1.
     """
-    checkpoint_dir(spark)
-    latest = latest_comments(read_comments(spark, data_dir), ["author", "parent_id"]).where(known_author()).checkpoint()
+    latest = kept(latest_comments(read_comments(spark, data_dir), ["author", "parent_id"]).where(known_author()), "commenters")
     answered = latest.select(F.concat(F.lit("t1_"), "id").alias("parent_id"), F.col("author").alias("target"))
-    replies = latest.select("parent_id", F.col("author").alias("source")).join(answered, "parent_id").where("source <> target")
-    links = replies.groupBy("source", "target").agg(F.count("*").alias("weight")).checkpoint()
+    # Top-level comments name a post, which no comment answers to.
+    replies = latest.where(F.col("parent_id").startswith("t1_")).select("parent_id", F.col("author").alias("source")).join(answered, "parent_id").where("source <> target")
+    links = kept(replies.groupBy("source", "target").agg(F.count("*").alias("weight")), "replies")
     received = links.groupBy(F.col("target").alias("id")).agg(F.sum("weight").alias("received"))
-    ranks = link_rank(latest.select(F.col("author").alias("id")).distinct(), links)
+    ranks = link_rank(kept(latest.select(F.col("author").alias("id")).distinct(), "authors"), links)
     return ranks.join(received, "id", "left").select(F.col("id").alias("author"), F.coalesce("received", F.lit(0)).alias("replies_received"), F.col("rank").alias("influence"))
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tables import comment_rows, write_tables
 
+from skein.operators import link_rank as link_ranks
 from skein.operators.forest import tree_positions
 from skein.operators.link_rank import link_rank
 from skein.plans import discussions, forecast_quality, phrases
@@ -152,6 +153,15 @@ def test_link_ranks_solve_their_equations(spark, name):
     assert all(math.isclose(r["rank"], want[r.id], rel_tol=1e-4) for r in found)
 
 
+def test_passes_run_among_relays_only(spark, monkeypatch):
+    rows, kept = [], link_ranks.kept
+    monkeypatch.setattr(link_ranks, "kept", lambda df, name: rows.append((name, df.count())) or kept(df, name))
+    links = {(k, 0): 1 for k in range(5, 50)} | {(0, 1): 1, (1, 0): 2, (1, 2): 1, (1, 3): 1}
+    found = link_rank(spark.range(60), spark.createDataFrame([(*k, w) for k, w in links.items()], "source long, target long, weight long")).collect()
+    assert np.allclose([r["rank"] for r in sorted(found)], solved_ranks(60, links), rtol=1e-4, atol=0)
+    assert {n for name, n in rows if name == "ranks"} == {2}  # 0 and 1 answer each other
+
+
 def test_influence_by_hand(spark):
     lines = [
         ("a1", "ann", "t3_p"), ("b1", "bob", "t1_a1"), ("b2", "bob", "t1_a1"), ("c1", "cid", "t1_b1"), ("a2", "ann", "t1_a1"),
