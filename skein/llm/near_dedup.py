@@ -103,6 +103,20 @@ def probable_pairs(pairs: DataFrame, marks: DataFrame, least: dict[int, int]) ->
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "marks_a", "marks_b").mapInArrow(prune, "a long, b long, matches long")
 
 
+def dealt_into_blocks(members: DataFrame) -> DataFrame:
+    """Members (key, id, component, size) of buckets with several components; a large bucket is cut into blocks."""
+    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    return members.join(buckets.select("key", blocks.alias("blocks")), "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+
+def in_cells(dealt: DataFrame) -> DataFrame:
+    """Every two blocks of a bucket meet in a cell, on sides 1 and 2; a block meets itself on side 0."""
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("cell", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).withColumn("side", side)
+
+
 def missing_links(members: DataFrame, sets: DataFrame, least: dict[int, int], percent: int) -> DataFrame:
     """True links within buckets (key) between members (id, component, size, marks) of different components.
 
@@ -111,13 +125,7 @@ def missing_links(members: DataFrame, sets: DataFrame, least: dict[int, int], pe
     components, which count as one from then on, so a cell of ``n`` members
     gives less than ``n`` links, however many pairs are alike.
     """
-    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    cells = (
-        members.join(buckets.select("key", blocks.alias("blocks")), "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .join(sets, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"), "marks", "shingles")
-    )
+    cells = in_cells(dealt_into_blocks(members).join(sets, "id")).select("cell", "id", "component", "side", "marks", "shingles")
 
     def links(group: pa.Table) -> Iterator[tuple[int, int]]:
         ids, parts, side = (group.column(k).to_numpy().copy() for k in (1, 2, 3))

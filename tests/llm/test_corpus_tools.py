@@ -135,6 +135,28 @@ def test_likes_are_found_among_all_fingerprints(spark, monkeypatch):
     assert max(map(len, likes.values())) > 2
 
 
+def test_unlike_sets_are_not_compared_in_full(spark, monkeypatch):
+    compared, missing_links = [], spot_signatures.missing_links
+    monkeypatch.setattr(spot_signatures, "missing_links", lambda members, *args: compared.append(members.count()) or missing_links(members, *args))
+    # Made up for the test: each text has one signature of three in common with all others.
+    docs = spark.createDataFrame([(k, f"a{k} b{k} the c{k} d{k} of shared words") for k in range(40)], "doc_id long, text string")
+    assert all(x["class_id"] == i for i, x in rows_by_id(spot_signatures.fingerprints(docs, 60)).items())
+    assert compared == [0]
+
+
+def test_outlines_leave_out_no_like_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 5, 31, 33, 120, 700):
+        one = np.unique(rng.integers(0, 2**32, size, dtype=np.uint32))
+        for new in range(size):
+            other = np.unique(np.r_[one[new // 2 :], rng.integers(0, 2**32, new, dtype=np.uint32)])
+            both = len(np.intersect1d(one, other))
+            shapes = [pa.array([spot_signatures.outline(x)]) for x in (one, other)]
+            likely = spot_signatures.may_be_alike(*shapes, np.array([len(one) + len(other)]), 80)[0]
+            assert likely or 100 * both < 80 * (len(one) + len(other) - both)
+            assert not likely or both > 0
+
+
 def test_pruned_similarity():
     rng = np.random.default_rng(1)
     for _ in range(200):
