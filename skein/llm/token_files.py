@@ -34,10 +34,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK = 256  # documents in a block
 SHARD_BYTES = 128 << 20  # of ids before coding, about
 KNOWN_PARTS = 1_000_000  # parts of words whose ids a task remembers
+KNOWN_IDS = 1 << 23  # ids of whole words that a task remembers, about
+SLOTS = 1 << 20  # for these words; one that takes another's slot displaces it
 
 # Control byte -> the lengths of its four ids, the first in the lowest bits.
-LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2)) % 4 + 1
-MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+LENGTHS = ((np.arange(256)[:, None] >> np.arange(0, 8, 2)) % 4 + 1).astype(np.uint8)
 
 # How a tokenizer file says that white space only parts words and that letters come in lower case.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -56,7 +57,7 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes many texts as the tokenizer does, the different words of a slice once and each new part of a word once."""
+    """Encodes many texts as the tokenizer does, each new word once and each new part of one once."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -72,7 +73,14 @@ class TextEncoder:
         self.odd = np.ones(256, bool)
         self.odd[33:127] = self.odd[0xC3] = False
         self.odd[[39, 60]] = True
+        self.odd[10] = False  # ends each word
         self.parts = {"\n": (WORD_END,)}
+        self.forget()
+
+    def forget(self) -> None:
+        """Clears the memory of words: by slot a word's hash, where its ids begin in ``ids`` and how many they are."""
+        self.hashes, self.ids = np.zeros(SLOTS, np.uint64), np.empty(0, np.uint32)
+        self.begins, self.counts = np.zeros((2, SLOTS), np.int32)
 
     def odd_bytes(self, data: np.ndarray) -> np.ndarray:
         """Marks what isn't ASCII or a letter of Latin-1, which are two bytes, the first 0xC3."""
@@ -86,53 +94,76 @@ class TextEncoder:
         if len(self.parts) > KNOWN_PARTS:
             self.parts = {"\n": (WORD_END,)}
         tokenize = self.tokenizer.model.tokenize
-        for part in set(parts) - self.parts.keys():
+        # Looks up the few parts at hand; taking the keys from the set would go through all that are remembered.
+        for part in set(parts).difference(self.parts):
             self.parts[part] = tuple([t.id for t in tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES))])
         return np.array(list(chain.from_iterable(map(self.parts.__getitem__, parts))), np.uint32)
 
+    def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Adds the ids of words to those remembered; returns where each word's begin and how many it has."""
+        sizes = ends - starts + 1
+        after = np.cumsum(sizes)
+        text = data[np.minimum(stretch(starts, sizes), len(data) - 1)]
+        text[after - 1] = 10
+        odd = np.logical_or.reduceat(self.odd_bytes(text), after - sizes)
+        plain, others = (text[np.repeat(chosen, sizes)].tobytes().decode() for chosen in (~odd, odd))
+        found = [self.encode_plain(plain), np.array([i for ids in self.encode_whole(others.split("\n")[:-1]) for i in (*ids, WORD_END)], np.uint32)]
+        until = np.flatnonzero(np.concatenate(found) == WORD_END)
+        place = np.argsort(np.r_[np.flatnonzero(~odd), np.flatnonzero(odd)])
+        begins = np.r_[0, until[:-1] + 1]
+        self.ids, begins, counts = np.concatenate([self.ids, *found]), begins + len(self.ids), until - begins
+        return begins[place], counts[place]
+
+    def encode_whole(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text as the tokenizer itself finds them."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that lie end to end in ``data``, and how many each text has."""
-        whole = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if not self.by_word:
             raw = data.tobytes()
-            found = whole([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+            found = self.encode_whole([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
             return np.array(list(chain.from_iterable(found)), np.uint32), np.array([len(x) for x in found], np.int64)
         words = self.reader.read(data, offsets)
         if not len(words.hashes):
             return np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        starts, ends = words.starts[first], words.ends[first]
-        before = np.r_[0, np.cumsum(self.odd_bytes(data))]
-        odd = before[ends] > before[starts]
-        sizes = ends[~odd] - starts[~odd] + 1
-        text = data[np.minimum(stretch(starts[~odd], sizes), len(data) - 1)]
-        text[np.cumsum(sizes) - 1] = 10
-        others = whole([data[a:b].tobytes().decode() for a, b in zip(starts[odd].tolist(), ends[odd].tolist(), strict=True)])
-        ids = np.concatenate([self.encode_plain(text.tobytes().decode()), np.array([i for found in others for i in (*found, WORD_END)], np.uint32)])
-        until = np.flatnonzero(ids == WORD_END)
-        place = np.empty(len(first), np.int64)
-        place[np.r_[np.flatnonzero(~odd), np.flatnonzero(odd)]] = np.arange(len(first))
-        begins = np.r_[0, until[:-1] + 1][place[which]]
-        counts = until[place[which]] - begins
-        return ids[stretch(begins, counts)], row_sums(counts, words.bounds)
+        if len(self.ids) > KNOWN_IDS:
+            self.forget()
+        slots = (words.hashes % SLOTS).astype(np.int64)
+        begins, counts = self.begins[slots], self.counts[slots]
+        new = np.flatnonzero(self.hashes[slots] != words.hashes)
+        if len(new):
+            _, first, which = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+            first = new[first]
+            found = self.encode_words(data, words.starts[first], words.ends[first])
+            begins[new], counts[new] = found[0][which], found[1][which]
+            self.hashes[slots[first]], self.begins[slots[first]], self.counts[slots[first]] = words.hashes[first], *found
+        return self.ids[stretch(begins, counts)], row_sums(counts, words.bounds)
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of 32-bit numbers."""
-    numbers = numbers.astype("<u4")
-    sizes = 1 + (numbers > 0xFF) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
-    codes = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    codes[: len(numbers)] = sizes - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    return control.tobytes(), numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) < sizes[:, None]].tobytes()
+    numbers, codes = numbers.astype("<u4"), np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
+    longer = codes[: len(numbers)]
+    for limit in (0xFF, 0xFFFF, 0xFFFFFF):
+        longer += numbers > limit
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    width = (1, 2, 4, 4)[longer.max(initial=0)]
+    used = np.empty((len(numbers), width), bool)
+    for k in range(width):
+        used[:, k] = longer >= k
+    return control.tobytes(), np.compress(used.ravel(), numbers.astype(f"<u{width}").view(np.uint8)).tobytes()
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` numbers that ``pack`` wrote."""
     sizes = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    starts = np.cumsum(sizes) - sizes
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8).astype(np.uint32)
-    return (padded[starts] | padded[starts + 1] << 8 | padded[starts + 2] << 16 | padded[starts + 3] << 24) & MASKS[sizes] if count else np.empty(0, np.uint32)
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
+    numbers = padded[starts].astype(np.uint32)
+    for k in range(1, sizes.max(initial=1)):
+        numbers |= (padded[starts + k] * (sizes > k)).astype(np.uint32) << 8 * k
+    return numbers
 
 
 class Tokens(NamedTuple):
@@ -153,7 +184,7 @@ def encode_texts(docs: DataFrame, definition: str, end: int) -> Tokens:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
         for batch in batches:
-            for rows, data, offsets in text_slices(batch.column(1), 1 << 21):
+            for rows, data, offsets in text_slices(batch.column(1)):
                 ids, counts = encoder.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(counts), end).astype(f"<u{width}")
                 ends = np.r_[0, np.cumsum(counts + 1)] * width

@@ -39,6 +39,39 @@ def test_token_files_hold_what_the_tokenizer_says(spark):
         start += len(ids)
 
 
+class Listening:
+    """A tokenizer that notes which texts it gets."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.model, self.texts = tokenizer, tokenizer.model, []
+
+    def encode_batch_fast(self, texts: list[str], **options: bool) -> list:
+        self.texts += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_words_met_again_are_not_encoded_again():
+    encoder = token_files.TextEncoder(token_files.tokenizer_definition())
+    encoder.tokenizer = Listening(encoder.tokenizer)
+    for text in ("it's 漢字 one", "two 漢字 it's it's"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = encoder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == encoder.tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(encoder.tokenizer.texts) == ["it's", "漢字"]
+
+
+@pytest.mark.parametrize(("slots", "known"), [(1, 1 << 23), (4, 1 << 23), (1 << 21, 5)])
+def test_forgotten_words_are_encoded_anew(monkeypatch, slots, known):
+    monkeypatch.setattr(token_files, "SLOTS", slots)
+    monkeypatch.setattr(token_files, "KNOWN_IDS", known)
+    encoder = token_files.TextEncoder(token_files.tokenizer_definition())
+    for text in [*made_up_texts(), *ODD_TEXTS] * 2:
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        ids, counts = encoder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert counts.tolist() == [len(ids)]
+
+
 @pytest.mark.parametrize("levels", [1, 2, 3, 4, 5])
 def test_every_node_has_a_place_of_its_own(levels):
     places = np.concatenate([merkle_manifest.address(levels, d, np.arange(8**d)) for d in range(levels)])
